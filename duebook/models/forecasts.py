@@ -1,0 +1,126 @@
+"""Outlooks for the coming weeks and quarters: cash receipts and the mix of terms."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from duebook.functions.dates import quarter_number
+from duebook.functions.money import money_sum_if
+from duebook.functions.payments import EXTENDED_TERM, STANDARD_TERM
+from duebook.reports.terms import INACTIVE, term_moves
+from duebook.sources.scratch import materialize
+
+TERM_STATES = (INACTIVE, STANDARD_TERM, EXTENDED_TERM)
+
+_RUN_RATE_WEEKS = 52
+# An order that is still open after this many weeks is not expected to be paid.
+_COLLECTION_WEEKS = 26
+
+
+def cash_receipts_forecast(orders: DataFrame, day: date, weeks: int = 13) -> DataFrame:
+    """Each territory's expected receipts in the ``weeks`` after ``day``, beside the real ones.
+
+    Cash comes from the orders open on ``day``, and from new sales at the last year's weekly rate.
+    Both are spread over the weeks by how quickly orders have been paid so far. Nothing dated
+    after ``day`` enters the forecast.
+    """
+    first_day = day + timedelta(days=1)
+    sold, paid, value = F.col("sold"), F.col("paid"), F.col("value")
+    cohorts = materialize(
+        orders.groupBy(
+            "territory_id",
+            F.floor(F.datediff("order_date", F.lit(first_day)) / 7).cast("int").alias("sold"),
+            F.floor(F.datediff("paid_date", F.lit(first_day)) / 7).cast("int").alias("paid"),
+        ).agg(F.count("*").alias("orders"), F.sum("total_due").alias("value"))
+    )
+    profile = F.lit(_collection_profile(cohorts))
+
+    def collected(age: Column) -> Column:
+        return F.get(profile, F.least(age, F.lit(_COLLECTION_WEEKS)))
+
+    week = F.col("week")
+    is_open = (sold < 0) & (paid.isNull() | (paid >= 0))
+    comes_in = F.try_divide(collected(week - sold) - collected(week - sold - 1), 1 - collected(-sold - 1))
+    from_open = F.coalesce(F.when(is_open, comes_in), F.lit(0))
+    from_new = F.when(sold.between(-_RUN_RATE_WEEKS, -1), collected(week) / _RUN_RATE_WEEKS).otherwise(0)
+    return (
+        cohorts.withColumn("week", F.explode(F.lit(list(range(weeks)))))
+        .groupBy("territory_id", F.date_add(F.lit(first_day), week * 7).alias("week_start"))
+        .agg(
+            money_sum_if(paid == week, value).alias("actual_value"),
+            F.sum(value.cast("double") * (from_open + from_new)).alias("forecast_value"),
+            F.bool_or(sold < 0).alias("has_history"),
+        )
+        .where("has_history")
+        .drop("has_history")
+    )
+
+
+def term_mix_projection(ledger: DataFrame, quarters: int = 8) -> DataFrame:
+    """How many customers to expect on each term, or inactive, for the next ``quarters``.
+
+    A Markov chain starts from the ledger's last quarter and moves customers between states in the
+    shares seen since each one's first order. A state that nobody was seen leaving keeps its own.
+    """
+    observed = _observed_moves(term_moves(ledger))
+    states = range(len(TERM_STATES))
+
+    def share(origin: int, target: int) -> Column:
+        moves = F.col("moves")[origin]
+        observed_share = F.try_divide(moves[target], sum(moves[state] for state in states))
+        return F.coalesce(observed_share, F.lit(float(origin == target)))
+
+    def step(mix: Column, shares: Column) -> Column:
+        return F.array(*(sum(mix[a] * shares[a][b] for a in states) for b in states))
+
+    chain = observed.select(
+        F.col("start").cast("array<double>"),
+        F.array(*(F.array(*(share(a, b) for b in states)) for a in states)).alias("shares"),
+        F.explode(F.sequence(F.lit(0), F.lit(quarters))).alias("quarters_ahead"),
+    )
+    mix = F.aggregate(F.array_repeat("shares", "quarters_ahead"), F.col("start"), step)
+    by_state = F.map_from_arrays(F.lit(list(TERM_STATES)), mix)
+    return chain.select("quarters_ahead", F.explode(by_state).alias("term_state", "expected_customers"))
+
+
+def _collection_profile(cohorts: DataFrame) -> list[float]:
+    """For each age in weeks, the share paid by then among the orders that are already that old."""
+    sold, paid = F.col("sold"), F.col("paid")
+    shares = [
+        F.try_divide(
+            F.sum(F.when((sold + age < 0) & (paid <= sold + age), F.col("orders"))),
+            F.sum(F.when(sold + age < 0, F.col("orders"))),
+        )
+        for age in range(_COLLECTION_WEEKS + 1)
+    ]
+    return list(accumulate((share or 0.0 for share in cohorts.agg(*shares).first()), max))
+
+
+def _observed_moves(moves: DataFrame) -> DataFrame:
+    """One row: ``moves`` counts the steps from state to state, ``start`` the customers in each."""
+    term, next_term, returns = F.col("term_days"), F.col("next_term"), F.col("next_term").isNotNull()
+    resumes = F.coalesce(quarter_number("next_quarter"), quarter_number("last_quarter") + 1)
+    idle = F.col("idle_quarters")
+
+    def steps(origin: int, target: int) -> Column:
+        if origin == target == INACTIVE:
+            return F.greatest(idle - 1, F.lit(0))
+        if origin == INACTIVE:
+            return (idle > 0) & (next_term == target)
+        if target == INACTIVE:
+            return (idle > 0) & (term == origin)
+        return (idle == 0) & (term == origin) & (next_term == target)
+
+    def customers(times: Column) -> Column:
+        return F.coalesce(F.sum(times.cast("int") * F.col("customer_count")), F.lit(0))
+
+    final_state = F.when(~returns, F.when(idle > 0, INACTIVE).otherwise(term))
+    matrix = (F.array(*(customers(steps(a, b)) for b in TERM_STATES)) for a in TERM_STATES)
+    return moves.withColumn("idle_quarters", resumes - quarter_number("quarter_start") - 1).agg(
+        F.array(*matrix).alias("moves"),
+        F.array(*(customers(final_state == state) for state in TERM_STATES)).alias("start"),
+    )
