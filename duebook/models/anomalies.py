@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.payments import days_to_pay, earns_extension, is_unpaid, log_days, order_quarter
+from duebook.functions.payments import (
+    days_to_pay,
+    earns_extension,
+    is_unpaid,
+    log_days,
+    order_quarter,
+)
 from duebook.operators.corrections import changes_paid_date, line_up_corrections
-from duebook.operators.joins import join_lookup
+from duebook.operators.joins import join_skewed
 from duebook.operators.terms import CUSTOMER_QUARTER, qualifying_orders
 from duebook.sources.scratch import materialize
 
@@ -38,7 +44,7 @@ def payment_anomalies(
     )
     deviation = (log_days(days_to_pay()) - log_days(F.col("typical_days"))) / F.col("spread")
     return (
-        join_lookup(events, _habits(stored, fewest_payments), "customer_id", "left")
+        join_skewed(events, _habits(stored, fewest_payments), "customer_id", "left")
         .withColumn("deviation", deviation)
         .select(
             "order_id",
@@ -60,11 +66,11 @@ def payment_anomalies(
 def _effective_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrections that change a paid date, and whether each ``wins_term``."""
     changes = line_up_corrections(ledger, corrections).rows.where(changes_paid_date())
-    earners = qualifying_orders(ledger).groupBy(*CUSTOMER_QUARTER).agg(F.count("*").alias("earners"))
+    earners = qualifying_orders(ledger).groupBy(*CUSTOMER_QUARTER).count()
     earned_itself = earns_extension(paid_date=F.col("original_date")).cast("int")
-    stands_alone = F.coalesce("earners", F.lit(0)) == earned_itself
+    stands_alone = F.coalesce("count", F.lit(0)) == earned_itself
     starts_to_earn = earns_extension() & ~earns_extension(paid_date=F.col("replaced_date"))
-    counted = join_lookup(changes.select("*", order_quarter()), earners, CUSTOMER_QUARTER, "left")
+    counted = join_skewed(changes.select("*", order_quarter()), earners, CUSTOMER_QUARTER, "left")
     return counted.select(
         *ledger.columns,
         "correction_id",

@@ -28,6 +28,7 @@ def cash_receipts_forecast(orders: DataFrame, day: date, weeks: int = 13) -> Dat
     Both are spread over the weeks by how quickly orders have been paid so far. Nothing dated
     after ``day`` enters the forecast.
     """
+    # Weeks are numbered from 0 for the first one forecast, so the known ones are negative.
     first_day = day + timedelta(days=1)
     sold, paid, value = F.col("sold"), F.col("paid"), F.col("value")
     cohorts = materialize(
@@ -44,9 +45,11 @@ def cash_receipts_forecast(orders: DataFrame, day: date, weeks: int = 13) -> Dat
 
     week = F.col("week")
     is_open = (sold < 0) & (paid.isNull() | (paid >= 0))
-    comes_in = F.try_divide(collected(week - sold) - collected(week - sold - 1), 1 - collected(-sold - 1))
-    from_open = F.coalesce(F.when(is_open, comes_in), F.lit(0))
-    from_new = F.when(sold.between(-_RUN_RATE_WEEKS, -1), collected(week) / _RUN_RATE_WEEKS).otherwise(0)
+    comes_in = collected(week - sold) - collected(week - sold - 1)
+    still_out = 1 - collected(-sold - 1)
+    from_open = F.coalesce(F.when(is_open, F.try_divide(comes_in, still_out)), F.lit(0))
+    is_recent = sold.between(-_RUN_RATE_WEEKS, -1)
+    from_new = F.when(is_recent, collected(week) / _RUN_RATE_WEEKS).otherwise(0)
     return (
         cohorts.withColumn("week", F.explode(F.lit(list(range(weeks)))))
         .groupBy("territory_id", F.date_add(F.lit(first_day), week * 7).alias("week_start"))
@@ -83,8 +86,8 @@ def term_mix_projection(ledger: DataFrame, quarters: int = 8) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(quarters))).alias("quarters_ahead"),
     )
     mix = F.aggregate(F.array_repeat("shares", "quarters_ahead"), F.col("start"), step)
-    by_state = F.map_from_arrays(F.lit(list(TERM_STATES)), mix)
-    return chain.select("quarters_ahead", F.explode(by_state).alias("term_state", "expected_customers"))
+    by_state = F.explode(F.map_from_arrays(F.lit(list(TERM_STATES)), mix))
+    return chain.select("quarters_ahead", by_state.alias("term_state", "expected_customers"))
 
 
 def _collection_profile(cohorts: DataFrame) -> list[float]:
@@ -102,9 +105,8 @@ def _collection_profile(cohorts: DataFrame) -> list[float]:
 
 def _observed_moves(moves: DataFrame) -> DataFrame:
     """One row: ``moves`` counts the steps from state to state, ``start`` the customers in each."""
-    term, next_term, returns = F.col("term_days"), F.col("next_term"), F.col("next_term").isNotNull()
+    term, next_term, idle = F.col("term_days"), F.col("next_term"), F.col("idle_quarters")
     resumes = F.coalesce(quarter_number("next_quarter"), quarter_number("last_quarter") + 1)
-    idle = F.col("idle_quarters")
 
     def steps(origin: int, target: int) -> Column:
         if origin == target == INACTIVE:
@@ -118,7 +120,7 @@ def _observed_moves(moves: DataFrame) -> DataFrame:
     def customers(times: Column) -> Column:
         return F.coalesce(F.sum(times.cast("int") * F.col("customer_count")), F.lit(0))
 
-    final_state = F.when(~returns, F.when(idle > 0, INACTIVE).otherwise(term))
+    final_state = F.when(next_term.isNull(), F.when(idle > 0, INACTIVE).otherwise(term))
     matrix = (F.array(*(customers(steps(a, b)) for b in TERM_STATES)) for a in TERM_STATES)
     return moves.withColumn("idle_quarters", resumes - quarter_number("quarter_start") - 1).agg(
         F.array(*matrix).alias("moves"),

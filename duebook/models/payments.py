@@ -92,12 +92,10 @@ def _examples(
 ) -> DataFrame:
     """Outcome and feature vector of the orders to learn from and of those placed in ``period``."""
     cutoff = F.lit(period.bounds()[0] - timedelta(days=1))
+    epoch = F.when(learns, quarter_number("order_date")).otherwise(quarter_number(cutoff) + 1)
+    known_delay = F.when(learns & (F.col("paid_date") <= cutoff), log_days(days_to_pay()))
     relevant = orders.where(learns | period.contains("order_date")).withColumns(
-        {
-            "learns": learns,
-            "epoch": F.when(learns, quarter_number("order_date")).otherwise(quarter_number(cutoff) + 1),
-            "delay": F.when(learns & (F.col("paid_date") <= cutoff), log_days(days_to_pay())),
-        }
+        {"learns": learns, "epoch": epoch, "delay": known_delay}
     )
     described = relevant.join(_earlier_behaviour(relevant), ["customer_id", "epoch"])
     values = F.array(*(feature.cast("double") for feature in features))

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.baskets import frequent_pairs
+from duebook.operators.baskets import Baskets
+from duebook.operators.joins import join_skewed
 from duebook.operators.lineup import Lineup, position
 from duebook.sources.scratch import materialize
 
@@ -29,17 +30,18 @@ def product_recommendations(
     Where the rules suggest too few, the products with the most buyers fill the list.
     """
     history = orders.where(F.col("order_date") <= day)
-    items = materialize(lines.join(history, "order_id").select("order_id", *_PURCHASE).distinct())
+    bought = join_skewed(lines, history, "order_id")
+    items = materialize(bought.select("order_id", *_PURCHASE).distinct())
     purchases = materialize(items.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    rules = association_rules(items.drop("customer_id"), fewest_orders, least_confidence)
+    rules = association_rules(items, fewest_orders, least_confidence)
     scored = (
-        purchases.withColumnRenamed("product_id", "given")
-        .join(rules, "given")
+        join_skewed(purchases.withColumnRenamed("product_id", "given"), rules, "given")
         .groupBy(*_PURCHASE)
         .agg(F.sum(F.col("times") * F.col("per_million")).alias("score"))
     )
     suggested = materialize(_best(scored.join(purchases, _PURCHASE, "left_anti"), offers))
-    candidates = suggested.drop("offer_rank").unionByName(_best_sellers(purchases, suggested, offers))
+    fillers = _best_sellers(purchases, suggested, offers)
+    candidates = suggested.drop("offer_rank").unionByName(fillers)
     return _best(candidates, offers).select("customer_id", "offer_rank", "product_id")
 
 
@@ -58,7 +60,8 @@ def association_rules(items: DataFrame, fewest_orders: int, least_confidence: fl
     )
     confidence = F.col("shared_orders") / F.col("given_orders")
     return (
-        frequent_pairs(items, fewest_orders)
+        Baskets.of(items)
+        .frequent_pairs(fewest_orders)
         .select("shared_orders", F.inline(directions).alias("given", "product_id", "given_orders"))
         .where(confidence >= least_confidence)
         .select("given", "product_id", F.ceil(confidence * 1_000_000).alias("per_million"))
@@ -85,11 +88,13 @@ def _best_sellers(purchases: DataFrame, suggested: DataFrame, offers: int) -> Da
         .join(suggested.where(F.col("offer_rank") == offers), "customer_id", "left_anti")
     )
     # Two steps keep each array small even for a customer who has bought the whole catalogue.
+    first_ranks = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))
     last_rank = F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, F.col("depth"))
+    taken = purchases.select(*_PURCHASE).union(suggested.select(*_PURCHASE))
     return (
-        short.withColumn("first_rank", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
+        short.withColumn("first_rank", F.explode(first_ranks))
         .withColumn("rank", F.explode(F.sequence("first_rank", last_rank)))
         .join(ranking, "rank")
-        .join(purchases.select(*_PURCHASE).union(suggested.select(*_PURCHASE)), _PURCHASE, "left_anti")
+        .join(taken, _PURCHASE, "left_anti")
         .select(*_PURCHASE, (-F.col("rank")).alias("score"))
     )

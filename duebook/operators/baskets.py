@@ -1,69 +1,103 @@
-"""Exact counts of the orders that two products share, without expanding huge orders into pairs.
+"""Exact counts of the orders that two products share, without expanding large orders into pairs.
 
-Two products that share at least ``t`` orders still share one when each holds back ``t - 1`` of its
-orders, provided all products rank orders alike (prefix filtering; Chaudhuri, Ganti and Kaushik,
-ICDE 2006). Each product holds back its largest orders. Candidates come from what remains, and the
-orders held back are then looked up for those candidates only. So a huge order makes pairs only of
-products that ``t - 1`` still larger orders contain too.
+A small order is kept as one short list, which yields a bounded number of candidates per line.
+Large orders go through prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): two products
+that share ``t`` orders still share one when each holds back its ``t - 1`` largest. Candidates come
+from what remains, and the orders held back are then looked up for those candidates only. So an
+order that holds the whole catalogue costs one row per product, and no pair is ever missed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import join_lookup
+from duebook.operators.joins import join_skewed
 from duebook.sources.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
-BLOCK_SIZE = 64
 
 _ITEM = ["order_id", "product_id"]
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """Each different ``product_id`` of each ``order_id``."""
-    return lines.select(*_ITEM).distinct()
-
-
-def frequent_pairs(items: DataFrame, at_least: int) -> DataFrame:
-    """``shared_orders``, with all orders of either product in ``orders_a`` and ``orders_b``."""
-    popularity = items.groupBy("product_id").count()
-    pairs = shared_orders(items, at_least)
-    for product, orders in zip(PAIR, ("orders_a", "orders_b")):
-        pairs = join_lookup(pairs, popularity.toDF(product, orders), product)
-    return pairs.select(*PAIR, "shared_orders", "orders_a", "orders_b")
-
+@dataclass(frozen=True)
+class Baskets:
+    """The different products of each order.
 
-def shared_orders(items: DataFrame, at_least: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each pair ``product_a < product_b`` with ``at_least`` that many ``shared_orders``.
-
-    An order with more than ``block_size`` products counts as large. The value steers how the work
-    is divided and has no effect on the result.
+    ``lists`` has one list of ``products`` for each order of at most ``small`` lines, and
+    ``large_items`` one row for each product of any other. The limit only steers how the work is
+    divided and has no effect on results.
     """
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    large_orders = materialize(sizes.where(F.col("size") > block_size))
-    large_items = items.join(large_orders, "order_id")
+
+    lists: DataFrame
+    large_items: DataFrame
+    small: int
+
+    @classmethod
+    def of(cls, lines: DataFrame, small: int = 32) -> Baskets:
+        """Gather the ``product_id`` of ``lines`` by ``order_id``. Repeats change nothing."""
+        large_orders = materialize(lines.groupBy("order_id").count().where(F.col("count") > small))
+        lists = (
+            join_skewed(lines, large_orders, "order_id", "left_anti")
+            .groupBy("order_id")
+            .agg(F.collect_set("product_id").alias("products"))
+        )
+        large_items = join_skewed(lines, large_orders, "order_id").select(*_ITEM).distinct()
+        return cls(materialize(lists.select("products")), materialize(large_items), small)
+
+    def order_count(self) -> Column:
+        """The number of orders, as a value to use in any query."""
+        large_orders = self.large_items.agg(F.count_distinct("order_id"))
+        return self.lists.groupBy().count().scalar() + large_orders.scalar()
+
+    def popularity(self) -> DataFrame:
+        """Each ``product_id`` with the number of ``orders`` that hold it."""
+        listed = self.lists.select(F.explode("products").alias("product_id"))
+        items = listed.union(self.large_items.select("product_id"))
+        return items.groupBy("product_id").agg(F.count("*").alias("orders"))
+
+    def frequent_pairs(self, at_least: int) -> DataFrame:
+        """Each pair ``product_a < product_b`` with ``at_least`` that many ``shared_orders``.
+
+        ``orders_a`` and ``orders_b`` count all orders of either product.
+        """
+        sizes = self.large_items.groupBy("order_id").agg(F.count("*").alias("size"))
+        sized_items = join_skewed(self.large_items, sizes, "order_id")
+        held_back = materialize(_largest_orders(sized_items, at_least - 1))
+        held_items = held_back.select("product_id", F.explode("held").alias("order_id"))
+        remaining = sized_items.join(held_items, _ITEM, "left_anti")
+        meetings = _meetings_in_lists(self.lists).union(_meetings_in_blocks(remaining, self.small))
+        pairs = _verify(meetings.groupBy(*PAIR).count(), held_back, self.large_items, at_least)
+        popularity = self.popularity()
+        for product, orders in zip(PAIR, ("orders_a", "orders_b")):
+            pairs = join_skewed(pairs, popularity.toDF(product, orders), product)
+        return pairs.select(*PAIR, "shared_orders", "orders_a", "orders_b")
+
+
+def _largest_orders(items: DataFrame, how_many: int) -> DataFrame:
+    """For each product, the list of its ``how_many`` largest orders, which it has ``held`` back."""
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-    held_back = materialize(
-        large_items.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < at_least)
-        .select(*_ITEM)
+    return (
+        items.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") <= how_many)
+        .groupBy("product_id")
+        .agg(F.collect_list("order_id").alias("held"))
     )
-    remaining = items.join(held_back, _ITEM, "left_anti").join(large_orders, "order_id", "left")
-    candidates = _count_in_blocks(remaining, block_size)
-    found = _count_held_back(candidates, held_back, large_items, at_least)
-    total = F.col("counted") + F.coalesce("found", F.lit(0))
+
+
+def _meetings_in_lists(baskets: DataFrame) -> DataFrame:
     return (
-        candidates.join(found, PAIR, "left")
-        .select(*PAIR, total.alias("shared_orders"))
-        .where(F.col("shared_orders") >= at_least)
+        baskets.select(F.explode("products").alias("product_a"), "products")
+        .select("product_a", F.explode("products").alias("product_b"))
+        .where(F.col("product_a") < F.col("product_b"))
     )
 
 
-def _count_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
-    """Count co-occurrences, with large orders cut into blocks that go to different tasks."""
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+def _meetings_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
+    """Candidates from large orders, each cut into blocks that go to different tasks."""
+    blocks = F.ceil(F.col("size") / block_size)
     visitors = items.select(
         "order_id",
         F.col("product_id").alias("product_a"),
@@ -74,30 +108,28 @@ def _count_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
         F.col("product_id").alias("product_b"),
         F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
     )
-    return (
-        visitors.join(residents, ["order_id", "block"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("counted"))
-    )
+    met = visitors.join(residents, ["order_id", "block"])
+    return met.where(F.col("product_a") < F.col("product_b")).select(*PAIR)
 
 
-def _count_held_back(
+def _verify(
     candidates: DataFrame, held_back: DataFrame, large_items: DataFrame, at_least: int
 ) -> DataFrame:
-    """For each candidate that could reach the threshold, the held-back orders that hold both."""
-    lists = held_back.groupBy("product_id").agg(F.collect_list("order_id").alias("orders"))
-    for product, orders in zip(PAIR, ("orders_a", "orders_b")):
-        candidates = join_lookup(candidates, lists.toDF(product, orders), product)
-    at_most = F.col("counted") + F.least(F.size("orders_a"), F.size("orders_b"))
-    other_product = F.when(
-        F.array_contains("orders_a", F.col("order_id")), F.col("product_b")
-    ).otherwise(F.col("product_a"))
+    """Add the held-back orders that hold both products to each ``count``, and keep the frequent."""
+    for product, held in zip(PAIR, ("held_a", "held_b")):
+        candidates = join_skewed(candidates, held_back.toDF(product, held), product, "left")
+    # Null unless both products are in large orders; only then can they share any more.
+    to_check = F.array_union("held_a", "held_b")
+    fewer_held = F.least(F.size("held_a"), F.size("held_b"))
+    at_most = F.col("count") + F.when(to_check.isNull(), 0).otherwise(fewer_held)
+    held_by_a = F.array_contains("held_a", F.col("order_id"))
+    other_product = F.when(held_by_a, F.col("product_b")).otherwise(F.col("product_a"))
     return (
         candidates.where(at_most >= at_least)
-        .withColumn("order_id", F.explode(F.array_union("orders_a", "orders_b")))
+        .withColumn("order_id", F.explode_outer(to_check))
         .withColumn("product_id", other_product)
-        .join(large_items, _ITEM, "left_semi")
+        .join(large_items.withColumn("found", F.lit(True)), _ITEM, "left")
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("found"))
+        .agg((F.max("count") + F.count("found")).alias("shared_orders"))
+        .where(F.col("shared_orders") >= at_least)
     )

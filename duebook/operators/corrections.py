@@ -56,12 +56,10 @@ def correction_impact(
 
     An order needs no correction of its own: an earlier one of its customer can change its term.
     """
-    originals = orders.select(
-        "order_id", "customer_id", "order_date", "paid_date", F.col("paid_date").alias("old_paid_date")
-    )
-    both = materialize(
-        correct_payments(originals, corrections).withColumnRenamed("paid_date", "new_paid_date")
-    )
+    originals = orders.select("order_id", "customer_id", "order_date", "paid_date")
+    remembered = originals.withColumn("old_paid_date", F.col("paid_date"))
+    corrected = correct_payments(remembered, corrections)
+    both = materialize(corrected.withColumnRenamed("paid_date", "new_paid_date"))
     compared = both.select("*", order_quarter())
     for side in ("old", "new"):
         payments = both.withColumnRenamed(f"{side}_paid_date", "paid_date")
@@ -69,7 +67,8 @@ def correction_impact(
         compared = with_term(compared, derive_entitlements(payments, calendar), term)
         compared = calendar.with_business_day(compared, f"{side}_due_date", nominal_date(term))
     same_payment = F.col("old_paid_date").eqNullSafe(F.col("new_paid_date"))
-    return compared.where(~same_payment | (F.col("old_term_days") != F.col("new_term_days"))).select(
+    same_term = F.col("old_term_days") == F.col("new_term_days")
+    return compared.where(~(same_payment & same_term)).select(
         "order_id",
         "customer_id",
         "old_paid_date",
@@ -109,21 +108,19 @@ def paid_date_history(orders: DataFrame, corrections: DataFrame) -> DataFrame:
     Version 0 is the order's own date. A correction that changes nothing makes no version.
     """
     lineup = line_up_corrections(orders.select("order_id", "paid_date"), corrections)
+    changes, is_first = changes_paid_date(), F.col("is_first")
     # An order's first correction always stays, since it also stands for version 0.
     steps = (
-        lineup.where(changes_paid_date() | F.col("is_first"))
-        .measure(
-            version_no=position(counting=changes_paid_date()),
-            next_change=following(F.col("corrected_at")),
-        )
+        lineup.where(changes | is_first)
+        .measure(version_no=position(changes), next_change=following(F.col("corrected_at")))
         .rows
     )
-    first_change = F.when(changes_paid_date(), F.col("corrected_at")).otherwise(F.col("next_change"))
+    first_change = F.when(changes, F.col("corrected_at")).otherwise(F.col("next_change"))
     original = _version(F.lit(0), F.col("original_date"), F.lit(None), F.lit(None), first_change)
     corrected = _version(
         *map(F.col, ("version_no", "paid_date", "correction_id", "corrected_at", "next_change"))
     )
-    versions = F.array(F.when(F.col("is_first"), original), F.when(changes_paid_date(), corrected))
+    versions = F.array(F.when(is_first, original), F.when(changes, corrected))
     return steps.select("order_id", F.inline(F.array_compact(versions)))
 
 

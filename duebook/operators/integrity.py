@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import utf16_length
-from duebook.operators.joins import join_lookup, with_match_flag
+from duebook.operators.joins import join_skewed, with_match_flag
 from duebook.sources.schemas import (
     FOREIGN_KEYS,
     MAX_LENGTHS,
@@ -95,8 +95,9 @@ def validate_constraints(tables: Tables) -> DataFrame:
     """One verdict for each primary and foreign key, with the number of rows that violate it."""
     verdicts = []
     for name, key in PRIMARY_KEYS.items():
+        values = tables[name].groupBy(key).count()
         violates = F.col(key).isNull() | (F.col("count") > 1)
-        verdicts.append(_verdict(tables[name].groupBy(key).count(), violates, name, key, "primary_key"))
+        verdicts.append(_verdict(values, violates, name, key, "primary_key"))
     for name, column, parent in FOREIGN_KEYS:
         # Both sides are reduced to one row per value first, so a frequent value cannot skew this.
         parents = tables[parent].groupBy(column).count().withColumnRenamed("count", "parent_rows")
@@ -133,7 +134,7 @@ def _repeated_keys(name: str, rows: DataFrame, key: str) -> DataFrame:
 def _orphans(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     name, column, parent = foreign_key
     children = tables[name].where(F.col(column).isNotNull())
-    orphans = join_lookup(children, tables[parent].select(column).distinct(), column, "left_anti")
+    orphans = join_skewed(children, tables[parent].select(column).distinct(), column, "left_anti")
     return orphans.select(
         F.lit(name).alias("table_name"),
         F.col(PRIMARY_KEYS[name]).alias("row_id"),

@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_lookup(
+def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join possibly skewed ``rows`` with a ``lookup`` that was aggregated by the join key.
+    """Join ``rows``, in which a key may be very frequent, with a ``lookup`` in which none is.
 
-    Adaptive execution splits a hot key over many tasks only if both sides are shuffled for the
-    join itself. A freshly aggregated side is already partitioned by the key and would prevent
-    that, so its partitioning is given up first. Spark still broadcasts it if it proves small.
+    Adaptive execution splits a hot key over many tasks, but only if the join shares its
+    partitioning with neither an aggregation before it nor one after it. Comparing the first key,
+    an integer id, by its complement matches the same rows and gives the join a partitioning of
+    its own. Spark still broadcasts the lookup if it proves small.
     """
-    return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    first, *others = keys = [on] if isinstance(on, str) else on
+    same_key = [F.bitwise_not(first) == F.bitwise_not(f"_{first}")]
+    same_key += [F.col(key) == F.col(f"_{key}") for key in others]
+    renamed = {key: f"_{key}" for key in keys}
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def with_match_flag(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
     """Set column ``name`` to whether the row's ``key`` occurs in ``other``."""
     keys = other.select(key).distinct().withColumn(name, F.lit(True))
-    flagged = join_lookup(rows, keys, key, "left")
-    return flagged.select(*rows.columns, F.col(name).isNotNull().alias(name))
+    return join_skewed(rows, keys, key, "left").withColumn(name, F.col(name).isNotNull())

@@ -86,7 +86,8 @@ class Lineup:
         lost executor forced them to be drawn again.
         """
         ranged = rows.repartitionByRange(*group_by, *order_by)
-        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), group_by, order_by)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, group_by, order_by)
 
     @property
     def rows(self) -> DataFrame:
@@ -116,7 +117,8 @@ class Lineup:
             *(m.summarise(sort_key).alias(name) for name, m in measures.items())
         )
         group = Window.partitionBy(*self.group_by)
-        carried = {name: m.carry(F.col(name), group.orderBy(_SLICE)) for name, m in measures.items()}
+        slices = group.orderBy(_SLICE)
+        carried = {name: m.carry(F.col(name), slices) for name, m in measures.items()}
         return (
             summaries.withColumns({**carried, "_spans_cut": F.count("*").over(group) > 1})
             .where("_spans_cut")

@@ -58,6 +58,17 @@ def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id").dropDuplicates(["line_id"])
 
 
+def lines_in_period(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
+    """``lines_of`` the orders placed in ``period``.
+
+    Lines carry no date, but order ids rise with time. The period's lowest and highest id are
+    handed to the scan of the lines, which can then skip most of the table.
+    """
+    placed = orders_in_period(orders, period)
+    lowest, highest = (placed.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
+    return lines_of(placed, lines.where(F.col("order_id").between(lowest, highest)))
+
+
 def product_names(products: DataFrame) -> DataFrame:
     """Each listed product once, with its name."""
     return products.select("product_id", "product_name").distinct()

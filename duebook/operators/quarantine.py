@@ -29,7 +29,7 @@ def screen_orders(orders: DataFrame, screened_customers: DataFrame) -> DataFrame
 
 
 def screen_lines(lines: DataFrame, screened_orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line, with the first of ``missing_order``, ``rejected_order`` and ``missing_product``."""
+    """Each line, with ``missing_order``, ``rejected_order`` or else ``missing_product``."""
     screened = _screen_by_parent(lines.distinct(), screened_orders, "order_id", "order")
     flagged = with_match_flag(screened, products, "product_id", "_listed")
     reason = F.coalesce("reason", F.when(~F.col("_listed"), "missing_product"))

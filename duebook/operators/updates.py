@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import add_quarters, quarter_start
 from duebook.functions.payments import STANDARD_TERM, order_quarter
 from duebook.operators.calendar import BusinessCalendar, nominal_date
-from duebook.operators.joins import join_lookup
+from duebook.operators.joins import join_skewed
 from duebook.operators.orders import orders_in_period
 from duebook.operators.terms import assign_terms, derive_entitlements, with_term
 from duebook.periods import Period, first_of_quarter, last_of_quarter
@@ -82,7 +82,7 @@ def revised_rows(
     )
     outcome = F.struct("term_days", "due_date")
     history = (
-        join_lookup(merged, starts, "customer_id")
+        join_skewed(merged, starts, "customer_id")
         .where(F.col("order_date") >= add_quarters("_from", -1))
         .withColumn("_stored", outcome)
     )

@@ -50,7 +50,8 @@ def bootstrap_ledger(
     trial = Period(first_of_quarter(begin, 1), last_of_quarter(begin, trial_quarters))
     live = Period(first_of_quarter(trial.end), end)
 
-    ledger = refresh_due_dates(seed_terms(distinct_orders(delivered_orders), seed.end), calendar, seed)
+    ledger = seed_terms(distinct_orders(delivered_orders), seed.end)
+    ledger = refresh_due_dates(ledger, calendar, seed)
     ledger = rederive(ledger, calendar, trial.contains("order_date"))
     ledger = materialize(correct_payments(ledger, corrections).select(*LEDGER_COLUMNS))
     warehouse.ledger.replace(rederive(ledger, calendar, live.contains("order_date")))

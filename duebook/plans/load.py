@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.customers import current_customers
 from duebook.operators.integrity import Tables, stack, with_broken_rule
-from duebook.operators.joins import join_lookup
+from duebook.operators.joins import join_skewed
 from duebook.operators.loading import load_table
 from duebook.operators.quarantine import quarantined_rows, sound_rows
 from duebook.plans.publishing import publish_tables
@@ -51,7 +51,7 @@ def upsert_customers(warehouse: Warehouse, customer_versions: DataFrame) -> Data
     insert_new(versions, customer_versions)
     nearby = versions.read_partitions(versions.partitions_of(customer_versions))
     delivered = customer_versions.select("customer_id").distinct()
-    upsert(current, current_customers(join_lookup(nearby, delivered, "customer_id")))
+    upsert(current, current_customers(join_skewed(nearby, delivered, "customer_id")))
     return current.read()
 
 
@@ -59,7 +59,8 @@ def _row_account(sources: Tables, stored: Tables) -> DataFrame:
     def tagged(rows: DataFrame, name: Column, stage: str) -> DataFrame:
         return rows.select(name.alias("table_name"), F.lit(stage).alias("stage"), "count")
 
-    counts = [tagged(stored[REJECTED_ROWS].groupBy("table_name").count(), F.col("table_name"), "rejected")]
+    rejections = stored[REJECTED_ROWS].groupBy("table_name").count()
+    counts = [tagged(rejections, F.col("table_name"), "rejected")]
     for name in SALES_TABLES:
         counts.append(tagged(sources[name].groupBy().count(), F.lit(name), "read"))
         counts.append(tagged(stored[name].groupBy().count(), F.lit(name), "loaded"))

@@ -1,4 +1,4 @@
-"""Writing several independent tables at once."""
+"""Jobs on whole tables: writing several at once, reading one back, tidying one up."""
 
 from __future__ import annotations
 
@@ -16,9 +16,20 @@ def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dic
 
     The writes are submitted together, so the cluster does not idle through the small ones.
     """
+    writes = {}
     with ThreadPoolExecutor() as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(warehouse.spark)(warehouse.publish), name, rows)
-            for name, rows in tables.items()
-        }
+        for name, rows in tables.items():
+            # Each thread gets its own copy of the caller's job group and tags.
+            publish = inheritable_thread_target(warehouse.spark)(warehouse.publish)
+            writes[name] = pool.submit(publish, name, rows)
     return {name: write.result() for name, write in writes.items()}
+
+
+def scan_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """Read one whole stored table."""
+    return warehouse.read(name)
+
+
+def compact_table(warehouse: Warehouse, name: str) -> None:
+    """Rewrite a table into well-sized files after many small appends. Stop its writer first."""
+    warehouse.table(name).compact()

@@ -18,7 +18,10 @@ from duebook.reports.terms import extended_term_customers, stored_extended_term_
 from duebook.sources.schemas import SALES_TABLES
 from duebook.sources.warehouse import Warehouse
 
-REPORTS = "reports"
+
+def report_table(report: str) -> str:
+    """Name of the table that holds a report."""
+    return f"reports/{report}"
 
 
 def rebuild_and_report(
@@ -55,11 +58,12 @@ def rebuild_and_report(
             ledger(product_period), lines, products, product_period
         ),
     }
-    outputs = {f"{REPORTS}/{name}": rows for name, rows in reports.items()}
+    outputs = {report_table(name): rows for name, rows in reports.items()}
     outputs["audits/primary_keys"] = check_primary_keys(stored)
     outputs["audits/foreign_keys"] = check_foreign_keys(stored)
     written = publish_tables(warehouse, outputs)
+    row_count = F.count("*").alias("row_count")
     return stack(
-        written[f"{REPORTS}/{name}"].select(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        written[report_table(name)].select(F.lit(name).alias("report"), row_count)
         for name in reports
     )

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 
 from duebook.operators.calendar import BusinessCalendar
 from duebook.operators.corrections import corrected_rows
-from duebook.operators.entries import distinct_entries, invalid_entries, latest_entries, valid_entries
+from duebook.operators.entries import (
+    distinct_entries,
+    invalid_entries,
+    latest_entries,
+    valid_entries,
+)
 from duebook.operators.loading import assign_surrogate_keys
 from duebook.operators.updates import revised_rows
 from duebook.periods import Period
@@ -65,7 +70,8 @@ def merge_order_entries(
     accepted = warehouse.table("accepted_entries").create_if_missing()
     unseen = valid.join(accepted.read(), "entry_id", "left_anti")
     in_use = [warehouse.ledger.read(), accepted.read(), entries]
-    accepted.append(assign_surrogate_keys(unseen, "order_id", "entry_id", in_use).drop("is_generated"))
+    numbered = assign_surrogate_keys(unseen, "order_id", "entry_id", in_use)
+    accepted.append(numbered.drop("is_generated"))
 
     named = accepted.read().join(valid, "entry_id", "left_semi").select("order_id").distinct()
     changes = latest_entries(accepted.read()).join(named, "order_id", "left_semi")

@@ -77,7 +77,8 @@ def qualifying_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def previous_quarter_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """For each order, the first and last day of the quarter that decides its term."""
-    return terms.previous_quarter_bounds(inputs(spark, folder).orders.select("order_id", "order_date"))
+    placed = inputs(spark, folder).orders.select("order_id", "order_date")
+    return terms.previous_quarter_bounds(placed)
 
 
 def prior_quarter_counts(spark: SparkSession, folder: str) -> DataFrame:

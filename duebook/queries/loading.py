@@ -7,12 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.operators import loading
 from duebook.operators.entries import resolve_order_dates
 from duebook.operators.orders import distinct_orders
-from duebook.plans import load
-from duebook.plans.publishing import publish_tables
-from duebook.queries.standing import inputs
+from duebook.plans import load, publishing, rebuild
+from duebook.queries.standing import (
+    CUSTOMER_PERIOD,
+    OVERDUE_PERIOD,
+    PRODUCT_PERIOD,
+    TERM_PERIOD,
+    inputs,
+)
 from duebook.sources.warehouse import Warehouse
 
 
+def rebuild_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from the extracts to the five standard reports, and count the rows of each."""
+    return rebuild.rebuild_and_report(
+        Warehouse.temporary(spark),
+        inputs(spark, folder).tables,
+        TERM_PERIOD,
+        OVERDUE_PERIOD,
+        CUSTOMER_PERIOD,
+        PRODUCT_PERIOD,
+    )
+
+
 def load_sales_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load the six tables, and count the rows read, repeated, rejected and loaded."""
     return load.load_sales_schema(Warehouse.temporary(spark), inputs(spark, folder).tables)
@@ -41,13 +58,14 @@ def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The largest table, the order lines, published as delivered and read back whole."""
     warehouse = Warehouse.temporary(spark)
-    publish_tables(warehouse, {"order_lines": inputs(spark, folder).lines})
-    return warehouse.read("order_lines")
+    publishing.publish_tables(warehouse, {"order_lines": inputs(spark, folder).lines})
+    return publishing.scan_table(warehouse, "order_lines")
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The stored current row of each customer after merging all delivered versions."""
-    return load.upsert_customers(Warehouse.temporary(spark), inputs(spark, folder).customer_versions)
+    versions = inputs(spark, folder).customer_versions
+    return load.upsert_customers(Warehouse.temporary(spark), versions)
 
 
 def derive_paid_dates(spark: SparkSession, folder: str) -> DataFrame:

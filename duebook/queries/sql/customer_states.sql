@@ -1,4 +1,4 @@
--- Each customer's term, or 0 without orders, in every quarter from their first to the ledger's last.
+-- Each customer's term, or 0 without orders, in every quarter since their first order.
 WITH active AS (SELECT DISTINCT customer_id, quarter_start, term_days FROM {ledger}),
 spans AS (
     SELECT customer_id, min(quarter_start) AS since, max(max(quarter_start)) OVER () AS until
@@ -6,7 +6,8 @@ spans AS (
     GROUP BY customer_id
 ),
 quarters AS (
-    SELECT customer_id, unnest(generate_series(since, until, INTERVAL 3 MONTH))::DATE AS quarter_start
+    SELECT customer_id,
+        unnest(generate_series(since, until, INTERVAL 3 MONTH))::DATE AS quarter_start
     FROM spans
 )
 SELECT customer_id, quarter_start, coalesce(term_days, 0) AS state,

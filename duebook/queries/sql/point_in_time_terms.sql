@@ -7,7 +7,9 @@ known AS (
             WHEN paid_date < next_quarter THEN paid_date
         END AS paid_date
     )
-    FROM (SELECT *, date_trunc('quarter', order_date) + INTERVAL 3 MONTH AS next_quarter FROM orders)
+    FROM (
+        SELECT *, date_trunc('quarter', order_date) + INTERVAL 3 MONTH AS next_quarter FROM orders
+    )
 ),
 live AS (
     WITH sales_orders AS (SELECT * FROM known)

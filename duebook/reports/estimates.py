@@ -40,9 +40,8 @@ def approx_product_buyers(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def approx_late_payers(ledger: DataFrame) -> DataFrame:
     """About how many customers paid late, per territory, in each quarter and its trailing year."""
-    trailing_year = (
-        Window.partitionBy("territory_id").orderBy(quarter_number("quarter_start")).rangeBetween(-3, 0)
-    )
+    in_turn = Window.partitionBy("territory_id").orderBy(quarter_number("quarter_start"))
+    year_payers = F.hll_union_agg("payers").over(in_turn.rangeBetween(-3, 0))
     return (
         ledger.where(is_late())
         .groupBy("territory_id", order_quarter())
@@ -51,7 +50,7 @@ def approx_late_payers(ledger: DataFrame) -> DataFrame:
             "territory_id",
             "quarter_start",
             F.hll_sketch_estimate("payers").alias("quarter_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("payers").over(trailing_year)).alias("year_customers"),
+            F.hll_sketch_estimate(year_payers).alias("year_customers"),
         )
     )
 
@@ -91,7 +90,7 @@ def approx_frequent_products(
         lines_of(orders, lines)
         .groupBy(order_quarter())
         .agg(F.count("*").alias("quarter_lines"), top.alias("top"))
-        .select("quarter_start", "quarter_lines", F.inline("top").alias("product_id", "approx_lines"))
+        .select("*", F.inline("top").alias("product_id", "approx_lines"))
         .where(F.col("approx_lines") >= F.col("quarter_lines") * threshold)
         .select("quarter_start", "product_id", "quarter_lines", "approx_lines")
     )
@@ -105,8 +104,8 @@ def audit_sample_orders(ledger: DataFrame, one_in: int = 100, seed: int = 0) ->
     """
     stratum = ["quarter_start", "term_days"]
     lot = F.xxhash64(F.lit(seed), "order_id")
-    orders = materialize(ledger.select("order_id", order_quarter(), "term_days", "order_date", "due_date"))
-    drawn = orders.withColumn("bucket", F.shiftright(lot, 64 - _SAMPLE_BUCKET_BITS))
+    orders = ledger.select("order_id", order_quarter(), "term_days", "order_date", "due_date")
+    drawn = materialize(orders).withColumn("bucket", F.shiftright(lot, 64 - _SAMPLE_BUCKET_BITS))
 
     whole = Window.partitionBy(*stratum)
     quota = divide_whole(F.col("stratum_orders") + one_in - 1, F.lit(one_in))

@@ -63,7 +63,9 @@ def late_payment_streaks(ledger: DataFrame, shortest: int = 3) -> DataFrame:
     )
     is_timely = F.col("days_late") <= 0
     lineup = Lineup.of(paid, ["order_date", "order_id"], group_by=["customer_id"]).measure(
-        place=position(), streak=position(counting=is_timely), next_order=following(F.col("order_id"))
+        place=position(),
+        streak=position(counting=is_timely),
+        next_order=following(F.col("order_id")),
     )
     return (
         lineup.rows.where(~is_timely)

@@ -17,10 +17,10 @@ from duebook.functions.money import (
     money_sum_if,
 )
 from duebook.functions.payments import days_late
-from duebook.operators.baskets import PAIR, basket_items, frequent_pairs
+from duebook.operators.baskets import PAIR, Baskets
 from duebook.operators.components import connected_components
-from duebook.operators.joins import join_lookup
-from duebook.operators.orders import lines_of, orders_in_period, product_names
+from duebook.operators.joins import join_skewed
+from duebook.operators.orders import lines_in_period, lines_of, product_names
 from duebook.periods import Period
 from duebook.sources.scratch import materialize
 
@@ -36,7 +36,7 @@ def line_totals() -> list[Column]:
 
 def product_totals(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
     """Lines, quantity and value of each product ordered in ``period``, listed or not."""
-    return lines_of(orders_in_period(orders, period), lines).groupBy("product_id").agg(*line_totals())
+    return lines_in_period(orders, lines, period).groupBy("product_id").agg(*line_totals())
 
 
 def product_averages(
@@ -81,7 +81,7 @@ def top_customers_per_product(
     A line without a value counts as 0, and a tie goes to the smallest customer id.
     """
     buyers = (
-        lines_of(orders_in_period(orders, period), lines)
+        lines_in_period(orders, lines, period)
         .groupBy("product_id", "customer_id")
         .agg(
             money_sum(F.coalesce("line_total", F.lit(0))).alias("value"),
@@ -150,11 +150,10 @@ def products_bought_together(lines: DataFrame, fewest_orders: int = 3) -> DataFr
 
     ``lift`` says how many times more often that happens than it would by chance.
     """
-    items = materialize(basket_items(lines))
-    all_orders = items.agg(F.count_distinct("order_id")).scalar()
+    baskets = Baskets.of(lines)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return frequent_pairs(items, fewest_orders).withColumn(
-        "lift", F.col("shared_orders").cast("double") * all_orders / by_chance
+    return baskets.frequent_pairs(fewest_orders).withColumn(
+        "lift", F.col("shared_orders").cast("double") * baskets.order_count() / by_chance
     )
 
 
@@ -166,18 +165,18 @@ def product_groups(
     Two products are linked if they share at least ``fewest_orders`` orders, and these are at
     least ``least_share`` of the orders that hold either.
     """
-    items = materialize(basket_items(lines))
+    baskets = Baskets.of(lines)
     both = F.col("shared_orders")
     either = F.col("orders_a") + F.col("orders_b") - both
-    links = frequent_pairs(items, fewest_orders).where(
+    links = baskets.frequent_pairs(fewest_orders).where(
         both * least_share.denominator >= either * least_share.numerator
     )
     members = materialize(connected_components(links.select(*PAIR)).toDF("product_id", "component"))
     groups = members.groupBy("component").agg(
         F.min("product_id").alias("smallest"), F.count("*").alias("size")
     )
-    sold = items.select("product_id").distinct()
-    return sold.join(join_lookup(members, groups, "component"), "product_id", "left").select(
+    sold = baskets.popularity()
+    return sold.join(join_skewed(members, groups, "component"), "product_id", "left").select(
         "product_id",
         F.coalesce("smallest", "product_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -185,12 +184,12 @@ def product_groups(
 
 
 def _purchases(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
-    sold = lines_of(orders_in_period(orders, period), lines)
+    sold = lines_in_period(orders, lines, period)
     return sold.groupBy("product_id", "customer_id").agg(*line_totals())
 
 
 def _listed_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    listed = join_lookup(purchases, products.select("product_id").distinct(), "product_id")
+    listed = join_skewed(purchases, products.select("product_id").distinct(), "product_id")
     return listed.select(
         "product_id", "customer_id", F.col("total_qty").alias("order_qty"), "line_count"
     )

@@ -49,7 +49,7 @@ def receivables_aging(ledger: DataFrame, day: date) -> DataFrame:
 
 
 def aging_roll_rates(ledger: DataFrame, period: Period) -> DataFrame:
-    """For each month end in ``period``, where the open orders of each bucket stand a month later."""
+    """For each month end in ``period``, where each bucket's open orders stand a month later."""
     begin, end = period.bounds()
     # Orders that agree in these three dates age alike, so they are followed together.
     alike = (
@@ -64,13 +64,14 @@ def aging_roll_rates(ledger: DataFrame, period: Period) -> DataFrame:
     last_month = F.greatest("order_date", F.least("paid_date", F.lit(end)))
     months = F.sequence("order_date", last_month, F.expr("INTERVAL 1 MONTH"))
     month_end, next_end = F.last_day("month"), F.last_day(F.add_months("month", 1))
+    to_bucket = F.when(is_open_on(next_end), aging_bucket(next_end)).otherwise("paid")
     return (
         alike.withColumn("month", F.explode(months))
         .where(is_open_on(month_end) & (month_end <= end))
         .groupBy(
             month_end.alias("month_end"),
             aging_bucket(month_end).alias("from_bucket"),
-            F.when(is_open_on(next_end), aging_bucket(next_end)).otherwise("paid").alias("to_bucket"),
+            to_bucket.alias("to_bucket"),
         )
         .agg(F.sum("orders").alias("order_count"), money_sum("value").alias("orders_value"))
     )
@@ -93,13 +94,15 @@ def daily_open_receivables(ledger: DataFrame, period: Period) -> DataFrame:
         _movement(F.lit(begin), F.lit(0), F.lit(0)),
     )
     daily = (
-        ledger.select("territory_id", "total_due", F.inline(movements))
+        ledger.groupBy("territory_id", "order_date", "due_date", "paid_date")
+        .agg(F.count("*").alias("orders"), money_sum("total_due").alias("value"))
+        .select("territory_id", "orders", "value", F.inline(movements))
         .where(F.col("day") <= end)
         .groupBy("territory_id", F.greatest("day", F.lit(begin)).alias("day"))
         .agg(
-            F.sum("open").alias("orders"),
-            F.sum(F.col("open") * F.col("total_due")).alias("open"),
-            F.sum(F.col("overdue") * F.col("total_due")).alias("overdue"),
+            F.sum(F.col("open") * F.col("orders")).alias("orders"),
+            F.sum(F.col("open") * F.col("value")).alias("open"),
+            F.sum(F.col("overdue") * F.col("value")).alias("overdue"),
         )
     )
     so_far = Window.partitionBy("territory_id").orderBy("day")
@@ -124,7 +127,9 @@ def days_sales_outstanding(orders: DataFrame) -> DataFrame:
     # A prepayment settles its order in the month of the order, not before.
     settled = F.when(~is_unpaid(), F.greatest("paid_date", "order_date"))
     cohorts = orders.groupBy(
-        "territory_id", month_start("order_date").alias("sold"), month_start(settled).alias("settled")
+        "territory_id",
+        month_start("order_date").alias("sold"),
+        month_start(settled).alias("settled"),
     ).agg(F.sum("total_due").alias("value"))
     is_sale = F.col("event") == "sold"
     months = (
@@ -221,5 +226,7 @@ def _movement(day: Column, open_sign: Column, overdue_sign: Column) -> Column:
 
 def _entry(entry_type: str, day: str, amount: Column) -> Column:
     return F.struct(
-        F.lit(entry_type).alias("entry_type"), F.col(day).alias("entry_date"), amount.alias("amount")
+        F.lit(entry_type).alias("entry_type"),
+        F.col(day).alias("entry_date"),
+        amount.alias("amount"),
     )

@@ -46,7 +46,8 @@ def stored_extended_term_customers(ledger: DataFrame, period: Period) -> DataFra
 def customers_on_term(ledger: DataFrame, period: Period, term: int | None = None) -> DataFrame:
     """Each term with the customers who ordered on it in ``period``, or just one ``term``."""
     wanted = F.col("term_days").isNotNull() if term is None else F.col("term_days") == term
-    return orders_in_period(ledger, period).where(wanted).select("term_days", "customer_id").distinct()
+    placed = orders_in_period(ledger, period).where(wanted)
+    return placed.select("term_days", "customer_id").distinct()
 
 
 def next_quarter_entitlement(ledger: DataFrame, day: date) -> DataFrame:

@@ -20,6 +20,8 @@ FORMAT_OPTIONS = {
         "multiLine": "true",
         "escape": '"',
         "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     },
 }
 

@@ -41,6 +41,7 @@ def keyed_by_id(schema: str, key: str) -> Layout:
     return Layout(schema, (key,), by_id_range(key))
 
 
+_ARRIVAL = "arrival bigint"
 _CUSTOMERS = EXTRACT_SCHEMAS["customers"]
 _ENTRIES = EXTRACT_SCHEMAS["order_entries"]
 _CORRECTIONS = "order_id bigint, correction_id bigint, paid_date date, corrected_at timestamp_ntz"
@@ -70,21 +71,25 @@ LAYOUTS = {name: Layout(schema) for name, schema in STORED_SCHEMAS.items()} | {
     ),
     # What the streaming jobs publish
     "corrected_payments": keyed_by_id(_COUNTED_CORRECTIONS, "order_id"),
-    "late_payments": keyed_by_id("customer_id bigint, order_id bigint, overdue_days int", "order_id"),
+    "late_payments": keyed_by_id(
+        "customer_id bigint, order_id bigint, overdue_days int", "order_id"
+    ),
     "order_quotes": keyed_by_id(
         "entry_id bigint, customer_id bigint, order_date date, term_days int, due_date date",
         "entry_id",
     ),
     "unquoted_entries": keyed_by_id(f"{_ENTRIES}, reason string", "entry_id"),
-    "daily_order_value": Layout(_DAILY_TOTALS, ("order_day", "territory_id"), by_quarter("order_day")),
+    "daily_order_value": Layout(
+        _DAILY_TOTALS, ("order_day", "territory_id"), by_quarter("order_day")
+    ),
     "quarterly_product_totals": Layout(
         _PRODUCT_TOTALS, ("product_id", "quarter_start"), by_quarter("quarter_start")
     ),
     # What they remember between micro-batches
-    "state/seen_corrections": keyed_by_id(f"{_COUNTED_CORRECTIONS}, arrival bigint", "correction_id"),
+    "state/seen_corrections": keyed_by_id(f"{_COUNTED_CORRECTIONS}, {_ARRIVAL}", "correction_id"),
     "state/latest_corrections": keyed_by_id(_CORRECTIONS, "order_id"),
-    "state/seen_orders": keyed_by_id(f"order_id bigint, {_DAILY_TOTALS}, arrival bigint", "order_id"),
-    "state/seen_lines": keyed_by_id(f"line_id bigint, {_PRODUCT_TOTALS}, arrival bigint", "line_id"),
+    "state/seen_orders": keyed_by_id(f"order_id bigint, {_DAILY_TOTALS}, {_ARRIVAL}", "order_id"),
+    "state/seen_lines": keyed_by_id(f"line_id bigint, {_PRODUCT_TOTALS}, {_ARRIVAL}", "line_id"),
     "state/order_quarters": keyed_by_id("order_id bigint, quarter_start date", "order_id"),
     "state/waiting_lines": Layout(
         "line_id bigint, order_id bigint, product_id bigint, total_qty bigint, "

@@ -53,4 +53,5 @@ def stream_overdue_payments(
         orders = payments.join(warehouse.ledger.read().drop("paid_date"), "order_id")
         upsert(listed, materialize(overdue_payments(orders)), withdrawn=touched)
 
-    return start_job(warehouse, "late_payments", extracts.stream("payment_corrections"), apply, every)
+    stream = extracts.stream("payment_corrections")
+    return start_job(warehouse, "late_payments", stream, apply, every)

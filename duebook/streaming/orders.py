@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.functions.dates import add_quarters, quarter_start
 from duebook.operators.calendar import BusinessCalendar, business_due_dates
 from duebook.operators.entries import invalid_entries, valid_entries
-from duebook.operators.joins import join_lookup
+from duebook.operators.joins import join_skewed
 from duebook.operators.loading import load_orders
 from duebook.operators.orders import distinct_orders
 from duebook.operators.terms import assign_terms
@@ -35,7 +35,8 @@ def stream_ledger_upkeep(
         else:
             publish_ledger(warehouse, batch, calendar)
 
-    return start_job(warehouse, "ledger", load_orders(extracts.stream("sales_orders")), apply, every)
+    stream = load_orders(extracts.stream("sales_orders"))
+    return start_job(warehouse, "ledger", stream, apply, every)
 
 
 def stream_order_terms(
@@ -60,7 +61,7 @@ def _quote(entries: DataFrame, warehouse: Warehouse, calendar: BusinessCalendar)
     """Terms and due dates for ``entries``, from just the stored quarters that decide them."""
     deciding = entries.select(add_quarters(quarter_start("order_date"), -1).alias("order_date"))
     stored = warehouse.ledger.read_partitions(warehouse.ledger.partitions_of(deciding))
-    history = join_lookup(stored, entries.select("customer_id").distinct(), "customer_id")
+    history = join_skewed(stored, entries.select("customer_id").distinct(), "customer_id")
     return business_due_dates(assign_terms(entries, history), calendar).select(
         "entry_id", "customer_id", "order_date", "term_days", "due_date"
     )

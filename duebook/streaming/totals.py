@@ -66,7 +66,8 @@ def stream_product_totals(
         insert_new(known, batch.where(~is_line).select(*orders.columns))
         partitions = known.partitions_of(batch)
         quarters = known.read_partitions(partitions)
-        pool = batch.where(is_line).select(*lines.columns).union(waiting.read_partitions(partitions))
+        arrived = batch.where(is_line).select(*lines.columns)
+        pool = arrived.union(waiting.read_partitions(partitions))
         matched = pool.join(quarters, "order_id").withColumn("line_count", F.lit(1).cast("bigint"))
         count_once(matched, seen, totals, _sums("total_value", "line_count", "total_qty"))
         # Lines leave the waiting table last, so a stop before this point cannot lose them.
