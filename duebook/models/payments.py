@@ -74,7 +74,7 @@ def days_to_pay_model(orders: DataFrame, period: Period) -> DataFrame:
     late payments would pull up. ``actual_days`` is what really happened, null if unpaid.
     """
     features = [F.col("habit"), F.col("recent_habit"), F.col("payments") == 0, _order_size()]
-    learns = ~is_unpaid() & (F.greatest("order_date", "paid_date") < period.bounds()[0])
+    learns = _shows_habit(period)
     outcomes = orders.withColumns({"actual_days": days_to_pay(), "missed": F.lit(False)})
     examples = _examples(outcomes, period, learns, "actual_days", features)
     training = examples.where("learns").withColumn("label", log_days(F.col("actual_days")))
@@ -93,7 +93,7 @@ def _examples(
     """Outcome and feature vector of the orders to learn from and of those placed in ``period``."""
     cutoff = F.lit(period.bounds()[0] - timedelta(days=1))
     epoch = F.when(learns, quarter_number("order_date")).otherwise(quarter_number(cutoff) + 1)
-    known_delay = F.when(learns & (F.col("paid_date") <= cutoff), log_days(days_to_pay()))
+    known_delay = F.when(learns & _shows_habit(period), log_days(days_to_pay()))
     relevant = orders.where(learns | period.contains("order_date")).withColumns(
         {"learns": learns, "epoch": epoch, "delay": known_delay}
     )
@@ -129,5 +129,10 @@ def _earlier_behaviour(orders: DataFrame) -> DataFrame:
     )
 
 
+def _shows_habit(period: Period) -> Column:
+    """Whether the order was paid before ``period``. A payment in advance shows no habit."""
+    return ~is_unpaid() & (days_to_pay() >= 0) & (F.col("paid_date") < period.bounds()[0])
+
+
 def _order_size() -> Column:
     return F.log1p(F.abs(F.col("total_due").cast("double")))

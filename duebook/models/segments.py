@@ -39,7 +39,7 @@ def payer_segments(ledger: DataFrame, day: date, segments: int = 4, seed: int =
     different profiles.
     """
     profiles = materialize(payer_profiles(ledger, day).sortWithinPartitions("customer_id"))
-    if profiles.isEmpty():
+    if len(profiles.select(*TRAITS).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(1))
     stages = [
         VectorAssembler(inputCols=TRAITS, outputCol="traits"),

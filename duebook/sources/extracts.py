@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.schemas import EXTRACT_SCHEMAS, SALES_TABLES
 
-# Text formats fail on a malformed record rather than turn it into nulls. CSV marks a null as \N,
-# because an empty order date and a null one mean different things.
+# Text formats keep microseconds, and fail on a malformed record rather than turn it into nulls.
+_TEXT_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+# CSV marks a null as \N, because an empty order date and a null one mean different things.
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
+    "json": _TEXT_OPTIONS,
     "csv": {
-        "mode": "FAILFAST",
+        **_TEXT_OPTIONS,
         "header": "true",
         "multiLine": "true",
         "escape": '"',
@@ -28,11 +30,15 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Extracts:
-    """A folder that holds each table as ``<name>.<format>``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.<format>``, a file or a folder of files.
+
+    When a table is read as a stream, a micro-batch takes about ``batch_bytes`` of its files.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    batch_bytes: int = 64 * 2**30
 
     def read(self, name: str) -> DataFrame:
         """One table as delivered, repeated rows included."""
@@ -47,13 +53,13 @@ class Extracts:
         """The six tables of the sales schema as delivered, by name."""
         return {name: self.read(name) for name in SALES_TABLES}
 
-    def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-        """One table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
+    def stream(self, name: str) -> DataFrame:
+        """One table as a stream of its files, present and future."""
         # A file stream takes a folder or a pattern. The pattern also matches a single file.
         return self.spark.readStream.load(
             f"{self.folder}/{{{name}.{self.file_format}}}",
             format=self.file_format,
             schema=EXTRACT_SCHEMAS[name],
-            maxBytesPerTrigger=batch_bytes,
+            maxBytesPerTrigger=self.batch_bytes,
             **FORMAT_OPTIONS[self.file_format],
         )

@@ -13,9 +13,11 @@ ORDER_IDS = range(-20, 900)
 HOT_CUSTOMER, HOT_PRODUCT, HOT_ORDER = 7, 3, 500
 
 # Deliberately broken text, made up for the tests.
-NAMES = [None, "", " ", "bolt", "bolt", "BOLT ", "x" * 50, "x" * 51, "🔧" * 25, "🔧" * 26, 'a"\tb\nc']
-DATE_TEXTS = [None, "", "", " 20140105", "20140105\n", "2014015", "20140229", "17521231", "17530101"]
-DATE_TEXTS += ["00000000", "２０１４０１０５", "+0140105", "2014-1-5", "20120229", "24001231"]
+NAMES = [None, "", " ", "bolt", "bolt", "BOLT ", "x" * 50, "x" * 51, "🔧" * 25, "🔧" * 26]
+NAMES += ['a"\tb\nc']
+DATE_TEXTS = [None, "", "", " 20140105", "20140105\n", "2014015", "20140229", "17521231"]
+DATE_TEXTS += ["00000000", "２０１４０１０５", "+0140105", "2014-1-5"]
+DATE_TEXTS += ["17530101", "20120229", "24001231"]
 
 _TOTALS = ["0", "100", "-100", "33.3333", "0.0001", "-7.5", "98765432.1234"]
 _STAMPS = [datetime(2010, 1, 1), datetime(2012, 5, 5, 5, 5, 5, 5), datetime(2012, 5, 5, 5, 5, 5, 6)]
@@ -41,7 +43,8 @@ def awkward_tables(seed=1):
         "order_entries": [_entry(pick, number * 300_007 - 10**6) for number in range(-3, 12)]
         + [_entry(pick, number) for number in range(150)],
     }
-    return {name: _repeated(pick, rows) for name, rows in tables.items()} | {"holidays": _holidays()}
+    delivered = {name: _repeated(pick, rows) for name, rows in tables.items()}
+    return delivered | {"holidays": _holidays()}
 
 
 def _holidays():

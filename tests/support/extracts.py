@@ -5,20 +5,28 @@ from __future__ import annotations
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from duebook.sources.schemas import EXTRACT_SCHEMAS
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "decimal(19,4)": pa.decimal128(19, 4),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def arrow_table(rows, schema):
     """Rows as an Arrow table. Dates, times and amounts may be given as text or plain numbers."""
-    with duckdb.connect() as database:
-        database.execute(f"CREATE TABLE t ({schema.replace('timestamp_ntz', 'timestamp')})")
-        if rows:
-            placeholders = ", ".join(f"({', '.join('?' * len(row))})" for row in rows)
-            values = [value for row in rows for value in row]
-            database.execute(f"INSERT INTO t VALUES {placeholders}", values)
-        return database.table("t").to_arrow_table()
+    columns = {}
+    for index, (name, data_type) in enumerate(map(str.split, schema.split(", "))):
+        texts = [None if row[index] is None else str(row[index]) for row in rows]
+        columns[name] = pa.array(texts, pa.string()).cast(_ARROW_TYPES[data_type])
+    return pa.table(columns)
 
 
 def frame(spark, rows, schema):
@@ -32,7 +40,10 @@ def deliver(folder, name, rows):
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     path = table / f"delivery-{len(list(table.iterdir())):03}.parquet"
-    pq.write_table(arrow_table(rows, EXTRACT_SCHEMAS[name]), path)
+    # A running stream must not see the file before it is complete.
+    draft = table / "_draft"
+    pq.write_table(arrow_table(rows, EXTRACT_SCHEMAS[name]), draft)
+    draft.rename(path)
 
 
 def write_extracts(folder, tables):
