@@ -6,7 +6,16 @@ from duebook.models import anomalies, forecasts, payments, recommendations, segm
 from duebook.operators import calendar, corrections, integrity, orders
 from duebook.operators.terms import qualifying_orders
 from duebook.plans import audits, ledger, load, publishing, rebuild, revisions
-from duebook.reports import customers, estimates, lateness, products, receivables, terms
+from duebook.reports import (
+    aging,
+    customers,
+    estimates,
+    lateness,
+    policy,
+    products,
+    receivables,
+    terms,
+)
 from duebook.streaming.corrections import stream_overdue_payments, stream_payment_corrections
 from duebook.streaming.orders import stream_ledger_upkeep, stream_order_terms
 from duebook.streaming.totals import stream_daily_order_value, stream_product_totals
@@ -28,7 +37,6 @@ JOBS = (
     audits.audit_constraints,
     audits.quarantine_broken_keys,
     publishing.scan_table,
-    publishing.compact_table,
     stream_ledger_upkeep,
     stream_order_terms,
     stream_payment_corrections,
@@ -57,10 +65,12 @@ REPORTS = (
     terms.next_quarter_entitlement,
     terms.customer_term_history,
     terms.term_transitions,
-    terms.unpaid_extension_audit,
-    terms.extended_term_effect,
-    terms.holiday_impact,
-    terms.point_in_time_terms,
+    terms.ledger_drift,
+    policy.unpaid_extension_audit,
+    policy.paid_only_rule_effect,
+    policy.extended_term_effect,
+    policy.holiday_impact,
+    policy.point_in_time_terms,
     lateness.overdue_payments,
     lateness.business_days_late,
     lateness.customer_overdue_summary,
@@ -78,13 +88,15 @@ REPORTS = (
     products.order_total_reconciliation,
     products.products_bought_together,
     products.product_groups,
-    receivables.receivables_aging,
-    receivables.aging_roll_rates,
+    aging.receivables_aging,
+    aging.aging_roll_rates,
+    aging.expected_credit_loss,
     receivables.daily_open_receivables,
     receivables.days_sales_outstanding,
     receivables.collection_curve,
     receivables.customer_statements,
     receivables.receivables_concentration,
+    receivables.peak_credit_exposure,
     estimates.approx_product_buyers,
     estimates.approx_late_payers,
     estimates.approx_overdue_quantiles,

@@ -46,8 +46,8 @@ def payer_segments(ledger: DataFrame, day: date, segments: int = 4, seed: int =
         StandardScaler(inputCol="traits", outputCol="features"),
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster"),
     ]
-    model = Pipeline(stages=stages).fit(profiles)
-    mean_days = [centre[0] for centre in model.stages[-1].clusterCenters()]
-    quickest_first = sorted(range(len(mean_days)), key=mean_days.__getitem__)
+    clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
+    speeds = clustered.groupBy("cluster").agg(F.avg("mean_days").alias("days"))
+    quickest_first = [row.cluster for row in speeds.orderBy("days").take(segments)]
     segment = F.array_position(F.lit(quickest_first), F.col("cluster")).cast("int")
-    return model.transform(profiles).select(*profiles.columns, segment.alias("segment"))
+    return clustered.select(*profiles.columns, segment.alias("segment"))

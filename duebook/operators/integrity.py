@@ -21,6 +21,7 @@ from duebook.sources.schemas import (
     REQUIRED_COLUMNS,
     ForeignKey,
 )
+from duebook.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -82,8 +83,17 @@ def check_unique_holidays(holidays: DataFrame) -> DataFrame:
 
 
 def check_primary_keys(tables: Tables) -> DataFrame:
-    """Each key value that occurs in several rows. ``distinct_rows`` is 1 for plain repeats."""
-    return stack(_repeated_keys(name, tables[name], key) for name, key in PRIMARY_KEYS.items())
+    """Each key value that is null or in several rows. ``distinct_rows`` is 1 for plain repeats.
+
+    The keys alone are counted first, so that only the rows of repeated ones are compared in full.
+    """
+    keyed = {
+        name: tables[name].withColumnRenamed(key, "key_value") for name, key in PRIMARY_KEYS.items()
+    }
+    repeated = materialize(
+        stack(_named(name, check_unique(rows, ["key_value"])) for name, rows in keyed.items())
+    )
+    return stack(_compare_repeats(name, rows, repeated) for name, rows in keyed.items())
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
@@ -121,14 +131,21 @@ def _check_columns_of(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _repeated_keys(name: str, rows: DataFrame, key: str) -> DataFrame:
-    return (
-        rows.groupBy(*rows.columns)
+def _named(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(name).alias("table_name"), "*")
+
+
+def _compare_repeats(name: str, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    own_repeats = repeated.where(F.col("table_name") == name)
+    compared = (
+        join_skewed(rows, own_repeats, "key_value", "left")
+        .where(F.col("row_count").isNotNull() | F.col("key_value").isNull())
+        .groupBy(*rows.columns)
         .count()
-        .groupBy(F.lit(name).alias("table_name"), F.col(key).alias("key_value"))
+        .groupBy("key_value")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where((F.col("row_count") > 1) | F.col("key_value").isNull())
     )
+    return _named(name, compared)
 
 
 def _orphans(tables: Tables, foreign_key: ForeignKey) -> DataFrame:

@@ -59,14 +59,18 @@ def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def lines_in_period(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
-    """``lines_of`` the orders placed in ``period``.
+    """``lines_of`` the orders placed in ``period``."""
+    return lines_of(orders_in_period(orders, period), narrow_lines(orders, lines, period))
 
-    Lines carry no date, but order ids rise with time. The period's lowest and highest id are
-    handed to the scan of the lines, which can then skip most of the table.
+
+def narrow_lines(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:
+    """The lines between the lowest and the highest order id of ``period``; no other can match.
+
+    Lines carry no date, but where ids rise with time this lets the scan skip most of the table.
     """
     placed = orders_in_period(orders, period)
-    lowest, highest = (placed.agg(bound("order_id")).scalar() for bound in (F.min, F.max))
-    return lines_of(placed, lines.where(F.col("order_id").between(lowest, highest)))
+    lowest, highest = placed.agg(F.min("order_id"), F.max("order_id")).first()
+    return lines.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
 
 
 def product_names(products: DataFrame) -> DataFrame:

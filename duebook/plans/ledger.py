@@ -118,7 +118,5 @@ def _store_quarters(
     warehouse: Warehouse, ledger: DataFrame, period: Period, progress: str | None = None
 ) -> None:
     """Replace the stored quarters that overlap ``period`` by their rows in ``ledger``."""
-    quarters = period.whole_quarters()
-    stored = map(date.fromisoformat, warehouse.ledger.partitions())
-    replaced = [start for start in stored if start in quarters]
-    warehouse.ledger.replace_partitions(orders_in_period(ledger, quarters), replaced, progress)
+    rows = orders_in_period(ledger, period.whole_quarters())
+    warehouse.ledger.replace_partitions(rows, warehouse.stored_quarters(period), progress)

@@ -1,4 +1,4 @@
-"""Jobs on whole tables: writing several at once, reading one back, tidying one up."""
+"""Jobs on whole tables: writing several at once, and reading one back."""
 
 from __future__ import annotations
 
@@ -28,8 +28,3 @@ def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dic
 def scan_table(warehouse: Warehouse, name: str) -> DataFrame:
     """Read one whole stored table."""
     return warehouse.read(name)
-
-
-def compact_table(warehouse: Warehouse, name: str) -> None:
-    """Rewrite a table into well-sized files after many small appends. Stop its writer first."""
-    warehouse.table(name).compact()

@@ -51,7 +51,7 @@ def add_orders(warehouse: Warehouse, orders: DataFrame, calendar: BusinessCalend
     An order that is delivered again is a copy, so only its own quarter is searched for it.
     """
     ledger = warehouse.ledger
-    stored = ledger.read_partitions(ledger.partitions_of(orders))
+    stored = ledger.read(ledger.partitions_of(orders))
     added = materialize(orders.join(stored, "order_id", "left_anti"))
     upsert(ledger, _revisions(warehouse, added, added, calendar))
 
@@ -84,6 +84,6 @@ def _revisions(
     """The ledger rows to store for ``changes``. Quarters that cannot matter are not read."""
     quarters = warehouse.ledger.partitions_of(touched)
     if not quarters:
-        return warehouse.ledger.read_partitions([])
+        return warehouse.ledger.read([])
     stored = warehouse.read_ledger(Period(min(quarters)).with_history())
     return materialize(revised_rows(stored, changes, touched, calendar))

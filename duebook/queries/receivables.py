@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.periods import Period
 from duebook.queries.standing import EXTRACT_DAY, FIRST_DAY, REPORTING_DAY, inputs
-from duebook.reports import receivables
+from duebook.reports import aging, receivables
 
 
 def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's open balance on the reporting day, by days past due."""
-    return receivables.receivables_aging(inputs(spark, folder).ledger, REPORTING_DAY)
+    return aging.receivables_aging(inputs(spark, folder).ledger, REPORTING_DAY)
 
 
 def aging_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Moves between aging buckets, for every month end that the extract can follow up."""
     period = Period(FIRST_DAY, EXTRACT_DAY.replace(day=1) - timedelta(days=1))
-    return receivables.aging_roll_rates(inputs(spark, folder).ledger, period)
+    return aging.aging_roll_rates(inputs(spark, folder).ledger, period)
+
+
+def expected_credit_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """The provision for each aging bucket on the reporting day, at last year's loss rates."""
+    return aging.expected_credit_loss(inputs(spark, folder).ledger, REPORTING_DAY)
 
 
 def daily_open_receivables(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +48,11 @@ def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.customer_statements(inputs(spark, folder).orders)
 
 
+def peak_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The most that each customer has ever owed, and when."""
+    return receivables.peak_credit_exposure(inputs(spark, folder).orders)
+
+
 def receivables_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by open balance on the reporting day, with cumulative shares."""
     return receivables.receivables_concentration(inputs(spark, folder).orders, REPORTING_DAY)

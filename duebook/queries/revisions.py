@@ -10,6 +10,7 @@ from duebook.operators.joins import with_match_flag
 from duebook.plans import revisions
 from duebook.plans.ledger import refresh_stored_terms
 from duebook.queries.standing import BACKFILL_PERIOD, inputs, warehouse_with_ledger
+from duebook.reports import terms
 
 
 def correct_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +22,14 @@ def correct_payments(spark: SparkSession, folder: str) -> DataFrame:
     return with_match_flag(stored, data.corrections, "order_id", "was_corrected")
 
 
+def ledger_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter, the terms and due dates left stale by storing corrections without a repair."""
+    data = inputs(spark, folder)
+    warehouse = warehouse_with_ledger(data)
+    revisions.store_corrections(warehouse, data.corrections)
+    return terms.ledger_drift(warehouse.read_ledger(), data.calendar)
+
+
 def refresh_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Stored terms before and after correcting payments and applying the term rule once."""
     data = inputs(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.periods import Period
 from duebook.queries.standing import REPORTING_DAY, TERM_PERIOD, inputs, warehouse_with_ledger
-from duebook.reports import terms
+from duebook.reports import policy, terms
 from duebook.sources.warehouse import Warehouse
 
 
@@ -45,22 +45,28 @@ def term_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpaid_extension_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Extended terms that rest on unpaid orders alone, and what was ordered on them."""
-    return terms.unpaid_extension_audit(inputs(spark, folder).ledger)
+    return policy.unpaid_extension_audit(inputs(spark, folder).ledger)
+
+
+def paid_only_rule_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter, the orders whose term would change if unpaid orders earned nothing."""
+    data = inputs(spark, folder)
+    return policy.paid_only_rule_effect(data.ledger, data.calendar)
 
 
 def extended_term_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Per quarter, the credit that the extended term grants and the late payments it spares."""
     data = inputs(spark, folder)
-    return terms.extended_term_effect(data.ledger, data.calendar)
+    return policy.extended_term_effect(data.ledger, data.calendar)
 
 
 def holiday_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The due dates that each holiday postpones."""
     data = inputs(spark, folder)
-    return terms.holiday_impact(data.ledger, data.calendar)
+    return policy.holiday_impact(data.ledger, data.calendar)
 
 
 def point_in_time_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms in hindsight beside those that a live system would have granted."""
     data = inputs(spark, folder)
-    return terms.point_in_time_terms(data.entered_orders, data.calendar)
+    return policy.point_in_time_terms(data.entered_orders, data.calendar)

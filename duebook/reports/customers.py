@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import add_quarters, quarter_start
 from duebook.functions.money import MONEY, WIDE_MONEY, divide_money, money_sum, money_sum_if
 from duebook.functions.payments import days_late, receivable_weight
-from duebook.operators.orders import lines_of, matured_orders, product_names
+from duebook.operators.orders import lines_of, matured_orders, narrow_lines, product_names
 from duebook.periods import Period
 
 
@@ -55,7 +55,7 @@ def customer_product_quantities(
 ) -> DataFrame:
     """The quantity of each listed product on each customer's orders that matured in ``period``."""
     return (
-        lines_of(matured_orders(ledger, period), lines)
+        lines_of(matured_orders(ledger, period), narrow_lines(ledger, lines, period))
         .groupBy("customer_id", "product_id")
         .agg(F.sum("order_qty").alias("order_qty"))
         .join(product_names(products), "product_id")

@@ -20,6 +20,7 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with M slots miscounts by at most 3.5 / M of all items.
 _FREQUENT_ITEMS_ERROR = 3.5
+_SKETCH_MERGERS = 256
 _SAMPLE_BUCKET_BITS = 10
 
 
@@ -85,12 +86,18 @@ def approx_frequent_products(
     threshold = share - tolerance
     most_listed = math.ceil(1 / (threshold - tolerance))
     slots = max(most_listed, math.ceil(_FREQUENT_ITEMS_ERROR / tolerance))
-    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_listed), F.lit(slots))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(slots))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_listed))
+    # Merging in two stages keeps any one task from receiving the sketches of all the others.
     return (
         lines_of(orders, lines)
-        .groupBy(order_quarter())
-        .agg(F.count("*").alias("quarter_lines"), top.alias("top"))
-        .select("*", F.inline("top").alias("product_id", "approx_lines"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(order_quarter(), "merger")
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+        .groupBy("quarter_start")
+        .agg(F.sum("lines").alias("quarter_lines"), merged.alias("sketch"))
+        .select("*", F.inline(top).alias("product_id", "approx_lines"))
         .where(F.col("approx_lines") >= F.col("quarter_lines") * threshold)
         .select("quarter_start", "product_id", "quarter_lines", "approx_lines")
     )

@@ -1,4 +1,4 @@
-"""Open balances: how large, how old, how concentrated and how quickly collected.
+"""Open balances: how large, how concentrated and how quickly collected.
 
 An order is open on a day if it was placed, but not yet paid, by the end of that day.
 """
@@ -17,65 +17,6 @@ from duebook.functions.payments import days_to_pay, is_open_on, is_unpaid
 from duebook.operators.lineup import Lineup, position, running_total
 from duebook.periods import Period
 
-# Aging buckets, each with the most days past due that it holds.
-_BOUNDED_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
-_OLDEST_BUCKET = "over_90"
-
-
-def aging_bucket(day: Column) -> Column:
-    """Name of the bucket that the order is in on ``day``; null if it has no due date yet."""
-    age = F.datediff(day, "due_date")
-    bounded = (F.when(age <= limit, name) for name, limit in _BOUNDED_BUCKETS.items())
-    return F.coalesce(*bounded, F.when(age.isNotNull(), _OLDEST_BUCKET))
-
-
-def receivables_aging(ledger: DataFrame, day: date) -> DataFrame:
-    """Each customer's open balance on ``day``, split by how long it is past due."""
-    current, *overdue = (*_BOUNDED_BUCKETS, _OLDEST_BUCKET)
-    columns = {current: current} | {bucket: f"days_{bucket}" for bucket in overdue}
-    return (
-        ledger.where(is_open_on(day))
-        .withColumn("bucket", aging_bucket(F.lit(day)))
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("open_orders"),
-            money_sum("total_due").alias("open_value"),
-            *(
-                money_sum_if(F.col("bucket") == bucket, F.col("total_due")).alias(column)
-                for bucket, column in columns.items()
-            ),
-        )
-    )
-
-
-def aging_roll_rates(ledger: DataFrame, period: Period) -> DataFrame:
-    """For each month end in ``period``, where each bucket's open orders stand a month later."""
-    begin, end = period.bounds()
-    # Orders that agree in these three dates age alike, so they are followed together.
-    alike = (
-        ledger.where((F.col("order_date") <= end) & is_open_on(F.last_day("order_date")))
-        .groupBy(
-            month_start(F.greatest("order_date", F.lit(begin))).alias("order_date"),
-            month_start("paid_date").alias("paid_date"),
-            "due_date",
-        )
-        .agg(F.count("*").alias("orders"), F.sum("total_due").alias("value"))
-    )
-    last_month = F.greatest("order_date", F.least("paid_date", F.lit(end)))
-    months = F.sequence("order_date", last_month, F.expr("INTERVAL 1 MONTH"))
-    month_end, next_end = F.last_day("month"), F.last_day(F.add_months("month", 1))
-    to_bucket = F.when(is_open_on(next_end), aging_bucket(next_end)).otherwise("paid")
-    return (
-        alike.withColumn("month", F.explode(months))
-        .where(is_open_on(month_end) & (month_end <= end))
-        .groupBy(
-            month_end.alias("month_end"),
-            aging_bucket(month_end).alias("from_bucket"),
-            to_bucket.alias("to_bucket"),
-        )
-        .agg(F.sum("orders").alias("order_count"), money_sum("value").alias("orders_value"))
-    )
-
 
 def daily_open_receivables(ledger: DataFrame, period: Period) -> DataFrame:
     """Every territory's open and overdue balance on every day of ``period``.
@@ -182,11 +123,7 @@ def customer_statements(orders: DataFrame) -> DataFrame:
 
     Entries are in order of date, then invoices before payments, then order id.
     """
-    invoice = _entry("invoice", "order_date", F.col("total_due"))
-    payment = _entry("payment", "paid_date", -F.col("total_due"))
-    entries = orders.select("customer_id", "order_id", F.inline(F.array(invoice, payment))).where(
-        F.col("entry_date").isNotNull()
-    )
+    entries = _account_entries(orders)
     lineup = Lineup.of(entries, ["entry_date", "entry_type", "order_id"], group_by=["customer_id"])
     return lineup.measure(entry_no=position(), balance=running_total(F.col("amount"))).rows.select(
         "customer_id",
@@ -220,10 +157,41 @@ def receivables_concentration(orders: DataFrame, day: date) -> DataFrame:
     )
 
 
+def peak_credit_exposure(orders: DataFrame) -> DataFrame:
+    """The most that each customer has owed at the end of a day, as a guide to credit limits.
+
+    ``peak_date`` is the first day with that balance. Customers who never owed anything are absent.
+    """
+    # Summing per day first bounds each customer's window by the calendar.
+    days = (
+        _account_entries(orders.where(is_open_on(F.col("order_date"))))
+        .groupBy("customer_id", "entry_date")
+        .agg(money_sum("amount").alias("change"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("entry_date")
+    return (
+        days.withColumn("balance", F.sum("change").over(so_far).cast(MONEY))
+        .where(F.col("balance") > 0)
+        .groupBy("customer_id")
+        .agg(
+            F.max("balance").alias("peak_balance"),
+            F.min_by("entry_date", F.struct(-F.col("balance"), "entry_date")).alias("peak_date"),
+        )
+    )
+
+
 def _movement(day: Column, open_sign: Column, overdue_sign: Column) -> Column:
     return F.struct(day.alias("day"), open_sign.alias("open"), overdue_sign.alias("overdue"))
 
 
+def _account_entries(orders: DataFrame) -> DataFrame:
+    """An invoice for every order and a payment for every paid one."""
+    invoice = _entry("invoice", "order_date", F.col("total_due"))
+    payment = _entry("payment", "paid_date", -F.col("total_due"))
+    entries = orders.select("customer_id", "order_id", F.inline(F.array(invoice, payment)))
+    return entries.where(F.col("entry_date").isNotNull())
+
+
 def _entry(entry_type: str, day: str, amount: Column) -> Column:
     return F.struct(
         F.lit(entry_type).alias("entry_type"),

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most aggregations here remove rare repeats, and a small first-level map only slows them.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column makes building large plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

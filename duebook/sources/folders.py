@@ -24,6 +24,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self) -> str | None:
+        """The last of ``names``, found without bringing the others over from the JVM."""
+        matches = self._files.globStatus(self._to_path(self.path, "[^_.]*"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._to_path(self.path, name))) as stream:

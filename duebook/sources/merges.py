@@ -12,16 +12,28 @@ from pyspark.sql import functions as F
 
 from duebook.sources.tables import StoredTable
 
+APPENDS_BEFORE_REWRITE = 16
+
 
 def insert_new(table: StoredTable, rows: DataFrame) -> None:
-    """Append one row for each key that the table lacks. Nulls in a key compare equal."""
-    fresh = rows.dropDuplicates(list(table.key))
-    if table.latest().folders:
-        stored = table.read_partitions(table.partitions_of(rows))
-        stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key]
-        fresh = fresh.join(stored_keys, same_key, "left_anti")
-    table.append(fresh)
+    """Add one row for each key that the table lacks. Nulls in a key compare equal.
+
+    New rows are appended, except that partitions are rewritten now and then, so that a
+    long-running stream does not leave them in countless small files.
+    """
+    fresh, commit = rows.dropDuplicates(list(table.key)), table.latest()
+    if not commit.folders:
+        table.append(fresh)
+        return
+    partitions = table.partitions_of(rows)
+    stored = table.read(partitions)
+    stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key]
+    fresh = fresh.join(stored_keys, same_key, "left_anti")
+    if len(commit.folders_of(partitions)) > APPENDS_BEFORE_REWRITE * len(partitions):
+        table.replace_partitions(stored.unionByName(fresh), partitions)
+    else:
+        table.append(fresh)
 
 
 def upsert(table: StoredTable, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -33,7 +45,7 @@ def upsert(table: StoredTable, rows: DataFrame, withdrawn: DataFrame | None = No
     touched = rows if withdrawn is None else rows.unionByName(withdrawn, allowMissingColumns=True)
     partitions = table.partitions_of(touched)
     if partitions:
-        kept = table.read_partitions(partitions).join(touched, list(table.key), "left_anti")
+        kept = table.read(partitions).join(touched, list(table.key), "left_anti")
         table.replace_partitions(kept.unionByName(rows), partitions)
 
 
@@ -43,6 +55,6 @@ def combine(
     """Merge ``rows`` with the stored ones of the same key, by aggregating them together."""
     partitions = table.partitions_of(rows)
     if partitions:
-        stored = table.read_partitions(partitions)
+        stored = table.read(partitions)
         combined = stored.union(rows.select(*stored.columns)).groupBy(*table.key).agg(*aggregates)
         table.replace_partitions(combined, partitions, progress)

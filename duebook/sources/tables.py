@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
 
-PARTITION = "part"
+_PARTITION = "part"
 _WRITE = "write"
 
 
@@ -29,6 +29,11 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     progress: str | None = None
 
+    def folders_of(self, partitions: Collection) -> list[str]:
+        """The folders that hold the listed partitions."""
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
@@ -47,8 +52,8 @@ class StoredTable:
     def latest(self) -> Commit:
         """The current state; version 0 if nothing was ever written."""
         commits = self._folder("_commits")
-        names = commits.names()
-        return Commit(**json.loads(commits.read_text(names[-1]))) if names else Commit()
+        name = commits.last_name()
+        return Commit(**json.loads(commits.read_text(name))) if name else Commit()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -60,32 +65,28 @@ class StoredTable:
             self._publish(Commit(version=1))
         return self
 
-    def read(self, partitions: Column | None = None, written_after: int = 0) -> DataFrame:
+    def read(self, partitions: Collection | None = None, written_after: int = 0) -> DataFrame:
         """The current rows, which later changes to the table do not affect.
 
-        ``partitions`` is a condition on the ``PARTITION`` column, and ``written_after`` a version.
-        Both skip whole folders.
+        Only the folders of the listed ``partitions`` that were written after the version
+        ``written_after`` are opened.
         """
         commit = self.latest()
         if not commit.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        paths = [f"{self.path}/{f}" for f in commit.folders if _version_of(f) > written_after]
+        folders = commit.folders if partitions is None else commit.folders_of(partitions)
+        paths = [f"{self.path}/{name}" for name in folders if _version_of(name) > written_after]
         if not paths:
             return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.option("basePath", self.path).parquet(*paths)
-        return (rows if partitions is None else rows.where(partitions)).drop(_WRITE, PARTITION)
-
-    def read_partitions(self, partitions: Collection) -> DataFrame:
-        """The current rows of the listed partitions."""
-        return self.read(F.col(PARTITION).isin(*partitions))
+        return reader.parquet(*paths)
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as text."""
-        return {folder.rpartition(f"/{PARTITION}=")[2] for folder in self.latest().folders}
+        return set(map(_partition_of, self.latest().folders))
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` belong in."""
+        """The partitions that ``rows`` belong in: a short list, however many the rows."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def replace(self, rows: DataFrame, progress: str | None = None) -> None:
@@ -100,13 +101,9 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection, progress: str | None = None
     ) -> None:
         """Put ``rows`` in place of the listed partitions, leaving all other files as they are."""
-        replaced = tuple(f"/{PARTITION}={value}" for value in partitions)
-        kept = [folder for folder in self.latest().folders if not folder.endswith(replaced)]
-        self._commit(rows, kept, progress)
-
-    def compact(self) -> None:
-        """Rewrite the table into well-sized files, for use after many small appends."""
-        self.replace(self.read(), self.latest().progress)
+        commit = self.latest()
+        kept = set(commit.folders).difference(commit.folders_of(partitions))
+        self._commit(rows, sorted(kept), progress)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or abandoned writes, for whoever looks after retention."""
@@ -123,8 +120,8 @@ class StoredTable:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
         # Rebalancing merges small partitions into one file and splits large ones across tasks.
-        arranged = rows.withColumn(PARTITION, self.partition_by).hint("rebalance", PARTITION)
-        arranged.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        arranged = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+        arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in self._folder(folder).names()]
 
     def _publish(self, commit: Commit) -> None:
@@ -135,5 +132,9 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/{name}")
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix(f"{_WRITE}=").partition("_")[0])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.periods import Period
 from duebook.sources.layouts import LAYOUTS, Layout
 from duebook.sources.scratch import scratch_path
-from duebook.sources.tables import PARTITION, StoredTable
+from duebook.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,12 @@ class Warehouse:
 
     def read_ledger(self, period: Period = Period()) -> DataFrame:
         """The ledger rows of the orders placed in ``period``. Other quarters are not opened."""
-        quarters = period.whole_quarters().contains(PARTITION)
-        return self.ledger.read(quarters).where(period.contains("order_date"))
+        return self.ledger.read(self.stored_quarters(period)).where(period.contains("order_date"))
+
+    def stored_quarters(self, period: Period) -> list[date]:
+        """The first days of the ledger's quarters that overlap ``period``."""
+        quarters = period.whole_quarters()
+        return [day for day in map(date.fromisoformat, self.ledger.partitions()) if day in quarters]
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace table ``name`` by ``rows`` and return them as stored."""

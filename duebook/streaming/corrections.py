@@ -49,7 +49,7 @@ def stream_overdue_payments(
     def apply(batch: DataFrame) -> None:
         combine(latest, batch, latest_correction())
         touched = batch.select("order_id").distinct()
-        payments = latest.read_partitions(latest.partitions_of(batch)).join(touched, "order_id")
+        payments = latest.read(latest.partitions_of(batch)).join(touched, "order_id")
         orders = payments.join(warehouse.ledger.read().drop("paid_date"), "order_id")
         upsert(listed, materialize(overdue_payments(orders)), withdrawn=touched)
 

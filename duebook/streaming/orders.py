@@ -60,7 +60,7 @@ def stream_order_terms(
 def _quote(entries: DataFrame, warehouse: Warehouse, calendar: BusinessCalendar) -> DataFrame:
     """Terms and due dates for ``entries``, from just the stored quarters that decide them."""
     deciding = entries.select(add_quarters(quarter_start("order_date"), -1).alias("order_date"))
-    stored = warehouse.ledger.read_partitions(warehouse.ledger.partitions_of(deciding))
+    stored = warehouse.ledger.read(warehouse.ledger.partitions_of(deciding))
     history = join_skewed(stored, entries.select("customer_id").distinct(), "customer_id")
     return business_due_dates(assign_terms(entries, history), calendar).select(
         "entry_id", "customer_id", "order_date", "term_days", "due_date"

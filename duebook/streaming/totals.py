@@ -65,11 +65,12 @@ def stream_product_totals(
         is_line = F.col("line_id").isNotNull()
         insert_new(known, batch.where(~is_line).select(*orders.columns))
         partitions = known.partitions_of(batch)
-        quarters = known.read_partitions(partitions)
+        quarters = known.read(partitions)
         arrived = batch.where(is_line).select(*lines.columns)
-        pool = arrived.union(waiting.read_partitions(partitions))
-        matched = pool.join(quarters, "order_id").withColumn("line_count", F.lit(1).cast("bigint"))
-        count_once(matched, seen, totals, _sums("total_value", "line_count", "total_qty"))
+        pool = arrived.union(waiting.read(partitions))
+        matched = pool.join(quarters, "order_id").drop("order_id")
+        counted = matched.withColumn("line_count", F.lit(1).cast("bigint"))
+        count_once(counted, seen, totals, _sums("total_value", "line_count", "total_qty"))
         # Lines leave the waiting table last, so a stop before this point cannot lose them.
         unmatched = pool.join(quarters, "order_id", "left_anti").dropDuplicates(["line_id"])
         waiting.replace_partitions(unmatched, partitions)

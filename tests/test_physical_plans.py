@@ -78,10 +78,15 @@ def test_one_customers_history_reads_only_that_customer(spark, awkward_folder, p
     assert scans and all("EqualTo(customer_id," in scan for scan in scans)
 
 
-def test_reading_a_period_opens_only_its_quarters(spark, warehouse, plan_of):
+def test_reading_a_period_opens_only_its_quarters(spark, warehouse):
     warehouse.ledger.replace(ledger_frame(spark, LEDGER))
-    plan = plan_of(warehouse.read_ledger(Period.parse("2011-08-15..")))
-    assert re.search(r"PartitionFilters: \[.*part#\d+ >= 2011-07-01", plan)
+    files = warehouse.read_ledger(Period.parse("2011-11-15..")).inputFiles()
+    assert sorted(file.split("/")[-2] for file in files) == ["part=2011-10-01", "part=2012-01-01"]
+
+
+def test_a_periods_order_ids_reach_the_scan_of_the_lines(spark, awkward_folder, plan_of):
+    plan = plan_of(products.product_totals(spark, awkward_folder))
+    assert re.search(r"order_lines.parquet.*PushedFilters.*GreaterThanOrEqual\(order_id", plan)
 
 
 def test_best_products_are_narrowed_before_the_shuffle(spark, awkward_folder, plan_of):

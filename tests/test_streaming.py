@@ -7,7 +7,6 @@ from typing import NamedTuple
 import pytest
 
 from duebook.plans.ledger import publish_ledger
-from duebook.plans.publishing import compact_table
 from duebook.queries.standing import inputs
 from duebook.sources.extracts import Extracts
 from duebook.streaming.corrections import stream_overdue_payments, stream_payment_corrections
@@ -62,6 +61,12 @@ JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def rewrite_partitions_early(monkeypatch):
+    """Lets a few micro-batches reach both appending to a partition and rewriting it."""
+    monkeypatch.setattr("duebook.sources.merges.APPENDS_BEFORE_REWRITE", 1)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
 def test_shuffled_deliveries_with_a_stop_before_each_commit(spark, tmp_path, warehouse, job):
     tables = awkward_tables()
@@ -100,14 +105,12 @@ def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path, wareh
     assert_matches_statement(result, "stream_payment_corrections", folder)
 
 
-def test_a_running_job_counts_nothing_twice_after_compaction(spark, tmp_path, warehouse):
+def test_a_running_job_counts_a_late_older_correction_once(spark, tmp_path, warehouse):
     newer, older = (1, 5, "2012-01-01", "2012-03-02"), (2, 5, None, "2012-03-01")
     folder = write_extracts(tmp_path / "extracts", {"payment_corrections": [newer]})
-    stream_payment_corrections(warehouse, Extracts(spark, folder)).awaitTermination()
-    compact_table(warehouse, "state/seen_corrections")
-
     query = stream_payment_corrections(warehouse, Extracts(spark, folder), every="1 second")
     try:
+        query.processAllAvailable()
         deliver(folder, "payment_corrections", [older, newer])
         query.processAllAvailable()
     finally:

@@ -72,13 +72,20 @@ def test_insert_new_ignores_known_keys_repeats_and_a_second_null(spark, table):
     assert sorted_rows(table.read()) == [*FIRST_ROWS, (5, 1, 50)]
 
 
-def test_combine_commits_its_progress_and_compaction_keeps_it(spark, table):
+def test_repeated_inserts_do_not_pile_up_files(spark, table, monkeypatch):
+    monkeypatch.setattr("duebook.sources.merges.APPENDS_BEFORE_REWRITE", 2)
+    added = [(number, 1, 0) for number in range(5, 8)]
+    for row in added:
+        insert_new(table, frame(spark, [row], SCHEMA))
+    assert sorted_rows(table.read()) == FIRST_ROWS + added
+    assert len(table.read([1]).inputFiles()) == 1
+
+
+def test_combine_commits_its_progress_with_the_rows(spark, table):
     aggregates = [F.max("shelf").alias("shelf"), F.sum("amount").alias("amount")]
-    table.append(frame(spark, [(6, 11, 60)], SCHEMA))
     combine(table, frame(spark, [(1, 1, 1), (1, 1, 2)], SCHEMA), aggregates, progress="7")
-    table.compact()
-    assert sorted_rows(table.read()) == [(None, 1, 5), (1, 1, 13), *FIRST_ROWS[2:], (6, 11, 60)]
-    assert (table.latest().progress, len(table.read().inputFiles())) == ("7", 3)
+    assert sorted_rows(table.read()) == [(None, 1, 5), (1, 1, 13), *FIRST_ROWS[2:]]
+    assert table.latest().progress == "7"
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
