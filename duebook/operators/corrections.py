@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.payments import order_quarter
-from duebook.operators.calendar import BusinessCalendar, nominal_date
+from duebook.operators.calendar import BusinessCalendar
 from duebook.operators.lineup import Lineup, following, position, previous
-from duebook.operators.terms import derive_entitlements, with_term
+from duebook.operators.updates import rederive
 from duebook.sources.scratch import materialize
 
 CORRECTION_ORDER = ("corrected_at", "correction_id")
@@ -50,33 +49,23 @@ def corrected_rows(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def correction_impact(
-    orders: DataFrame, corrections: DataFrame, calendar: BusinessCalendar
+    ledger: DataFrame, corrections: DataFrame, calendar: BusinessCalendar
 ) -> DataFrame:
-    """The distinct ``orders`` that get another paid date, term or due date from the corrections.
+    """The orders that would get another paid date, term or due date from the corrections.
 
     An order needs no correction of its own: an earlier one of its customer can change its term.
     """
-    originals = orders.select("order_id", "customer_id", "order_date", "paid_date")
-    remembered = originals.withColumn("old_paid_date", F.col("paid_date"))
-    corrected = correct_payments(remembered, corrections)
-    both = materialize(corrected.withColumnRenamed("paid_date", "new_paid_date"))
-    compared = both.select("*", order_quarter())
-    for side in ("old", "new"):
-        payments = both.withColumnRenamed(f"{side}_paid_date", "paid_date")
-        term = f"{side}_term_days"
-        compared = with_term(compared, derive_entitlements(payments, calendar), term)
-        compared = calendar.with_business_day(compared, f"{side}_due_date", nominal_date(term))
-    same_payment = F.col("old_paid_date").eqNullSafe(F.col("new_paid_date"))
-    same_term = F.col("old_term_days") == F.col("new_term_days")
-    return compared.where(~(same_payment & same_term)).select(
-        "order_id",
-        "customer_id",
-        "old_paid_date",
-        "new_paid_date",
-        "old_term_days",
-        "new_term_days",
-        "old_due_date",
-        "new_due_date",
+    compared = ("paid_date", "term_days", "due_date")
+    before = ledger.select("order_id", "customer_id", "order_date", *compared)
+    corrected = correct_payments(before.withColumn("old", F.struct(*compared)), corrections)
+    after = rederive(materialize(corrected), calendar, redo=F.lit(True))
+    side_by_side = (
+        F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new")
+    )
+    return (
+        after.withColumn("new", F.struct(*compared))
+        .where(F.col("old") != F.col("new"))
+        .select("order_id", "customer_id", *side_by_side)
     )
 
 

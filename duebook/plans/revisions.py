@@ -15,7 +15,7 @@ from duebook.operators.entries import (
 from duebook.operators.loading import assign_surrogate_keys
 from duebook.operators.updates import revised_rows
 from duebook.periods import Period
-from duebook.sources.merges import insert_new, upsert
+from duebook.sources.merges import insert_new, replace_rows, upsert
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Warehouse
 
@@ -42,18 +42,22 @@ def merge_orders(warehouse: Warehouse, changes: DataFrame, calendar: BusinessCal
     """
     replaced = materialize(warehouse.ledger.read().join(changes, "order_id", "left_semi"))
     touched = replaced.unionByName(changes, allowMissingColumns=True)
-    upsert(warehouse.ledger, _revisions(warehouse, changes, touched, calendar), withdrawn=replaced)
+    revised = _revisions(warehouse, changes, touched, calendar)
+    repaired = revised.join(changes, "order_id", "left_anti")
+    replace_rows(warehouse.ledger, old=replaced.unionByName(repaired), new=revised)
 
 
 def add_orders(warehouse: Warehouse, orders: DataFrame, calendar: BusinessCalendar) -> None:
     """Add those of the distinct ``orders`` that are not stored yet, and repair later terms.
 
-    An order that is delivered again is a copy, so only its own quarter is searched for it.
+    An order that is delivered again is a copy, so only its own quarter is searched for it. A
+    quarter is rewritten only if one of its stored rows gets another term.
     """
     ledger = warehouse.ledger
     stored = ledger.read(ledger.partitions_of(orders))
     added = materialize(orders.join(stored, "order_id", "left_anti"))
-    upsert(ledger, _revisions(warehouse, added, added, calendar))
+    revised = _revisions(warehouse, added, added, calendar)
+    replace_rows(ledger, old=revised.join(added, "order_id", "left_anti"), new=revised)
 
 
 def merge_order_entries(

@@ -60,7 +60,7 @@ def merge_order_entries(spark: SparkSession, folder: str) -> DataFrame:
 def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose paid date, term or due date the corrections would change."""
     data = inputs(spark, folder)
-    return corrections.correction_impact(data.orders, data.corrections, data.calendar)
+    return corrections.correction_impact(data.ledger, data.corrections, data.calendar)
 
 
 def paid_date_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,41 +12,31 @@ from pyspark.sql import functions as F
 
 from duebook.sources.tables import StoredTable
 
-APPENDS_BEFORE_REWRITE = 16
-
 
 def insert_new(table: StoredTable, rows: DataFrame) -> None:
-    """Add one row for each key that the table lacks. Nulls in a key compare equal.
-
-    New rows are appended, except that partitions are rewritten now and then, so that a
-    long-running stream does not leave them in countless small files.
-    """
-    fresh, commit = rows.dropDuplicates(list(table.key)), table.latest()
-    if not commit.folders:
-        table.append(fresh)
-        return
-    partitions = table.partitions_of(rows)
-    stored = table.read(partitions)
-    stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key]
-    fresh = fresh.join(stored_keys, same_key, "left_anti")
-    if len(commit.folders_of(partitions)) > APPENDS_BEFORE_REWRITE * len(partitions):
-        table.replace_partitions(stored.unionByName(fresh), partitions)
-    else:
-        table.append(fresh)
+    """Append one row for each key that the table lacks. Nulls in a key compare equal."""
+    fresh = rows.dropDuplicates(list(table.key))
+    if table.partitions():
+        stored = table.read(table.partitions_of(rows))
+        stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key]
+        fresh = fresh.join(stored_keys, same_key, "left_anti")
+    table.append(fresh)
 
 
-def upsert(table: StoredTable, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
-    """Add ``rows`` in place of the stored ones with the same key, and take out ``withdrawn``.
+def replace_rows(table: StoredTable, old: DataFrame, new: DataFrame) -> None:
+    """Take out the stored rows that have the key and partition of an ``old`` one, and add ``new``.
 
-    Stored rows are looked for only in the partitions of the given ones, so a row that moves to
-    another partition must also be withdrawn in its old form.
+    Only the partitions of ``old`` are rewritten; to the others, new rows are appended.
     """
-    touched = rows if withdrawn is None else rows.unionByName(withdrawn, allowMissingColumns=True)
-    partitions = table.partitions_of(touched)
-    if partitions:
-        kept = table.read(partitions).join(touched, list(table.key), "left_anti")
-        table.replace_partitions(kept.unionByName(rows), partitions)
+    partitions = table.partitions_of(old)
+    kept = table.read(partitions).join(old, list(table.key), "left_anti")
+    table.replace_partitions(kept.unionByName(new), partitions)
+
+
+def upsert(table: StoredTable, rows: DataFrame) -> None:
+    """Add ``rows`` in place of the stored ones with the same key. No row may change partition."""
+    replace_rows(table, rows, rows)
 
 
 def combine(

@@ -8,6 +8,7 @@ folders that make up the table. A table has one writer at a time, and nothing is
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
 
+MOST_PIECES = 16
+
 _PARTITION = "part"
 _WRITE = "write"
 
@@ -34,6 +37,11 @@ class Commit:
         wanted = set(map(str, partitions))
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
+    def fragmented_partitions(self) -> set[str]:
+        """The partitions that are spread over so many folders that they should be rewritten."""
+        pieces = Counter(map(_partition_of, self.folders))
+        return {partition for partition, count in pieces.items() if count >= MOST_PIECES}
+
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
@@ -91,29 +99,38 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, progress: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, [], progress)
+        self._commit(self.latest(), [], rows, progress)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and keep all others."""
-        self._commit(rows, self.latest().folders, None)
+        self.replace_partitions(rows, [])
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection, progress: str | None = None
     ) -> None:
-        """Put ``rows`` in place of the listed partitions, leaving all other files as they are."""
-        commit = self.latest()
-        kept = set(commit.folders).difference(commit.folders_of(partitions))
-        self._commit(rows, sorted(kept), progress)
+        """Drop the listed partitions and add ``rows``, which may belong in any partition.
+
+        Other files stay as they are, unless many appends have left their partition in pieces.
+        """
+        base = self.latest()
+        fragmented = base.fragmented_partitions().difference(map(str, partitions))
+        if fragmented:
+            rows = rows.unionByName(self.read(fragmented))
+        kept = set(base.folders).difference(base.folders_of([*partitions, *fragmented]))
+        self._commit(base, kept, rows, progress)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or abandoned writes, for whoever looks after retention."""
         used = {folder.partition("/")[0] for folder in self.latest().folders}
         return [f"{self.path}/{name}" for name in self._folder("").names() if name not in used]
 
-    def _commit(self, rows: DataFrame, kept: list[str], progress: str | None) -> None:
-        version = self.latest().version + 1
-        written = self._write(rows, f"{_WRITE}={version}_{uuid4().hex}")
-        self._publish(Commit(version, kept + written, progress))
+    def _commit(
+        self, base: Commit, kept: Collection[str], rows: DataFrame, progress: str | None
+    ) -> None:
+        written = self._write(rows, f"{_WRITE}={base.version + 1}_{uuid4().hex}")
+        folders = sorted([*kept, *written])
+        if not base.version or (folders, progress) != (base.folders, base.progress):
+            self._publish(Commit(base.version + 1, folders, progress))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         if self.partition_by is None:

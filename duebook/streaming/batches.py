@@ -47,4 +47,4 @@ def count_once(
     insert_new(seen, rows.withColumn("arrival", F.lit(arrival).cast("bigint")))
     included = int(totals.latest().progress or 0)
     pending = seen.read(written_after=included).where(F.col("arrival") > included)
-    combine(totals, pending, aggregates, progress=str(arrival))
+    combine(totals, pending, aggregates, progress=str(seen.latest().version))

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from duebook.operators.corrections import latest_correction
 from duebook.reports.lateness import overdue_payments
 from duebook.sources.extracts import Extracts
-from duebook.sources.merges import combine, upsert
-from duebook.sources.scratch import materialize
+from duebook.sources.merges import combine, replace_rows
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.batches import count_once, start_job
 
@@ -51,7 +50,7 @@ def stream_overdue_payments(
         touched = batch.select("order_id").distinct()
         payments = latest.read(latest.partitions_of(batch)).join(touched, "order_id")
         orders = payments.join(warehouse.ledger.read().drop("paid_date"), "order_id")
-        upsert(listed, materialize(overdue_payments(orders)), withdrawn=touched)
+        replace_rows(listed, old=touched, new=overdue_payments(orders))
 
     stream = extracts.stream("payment_corrections")
     return start_job(warehouse, "late_payments", stream, apply, every)

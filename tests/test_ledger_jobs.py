@@ -14,6 +14,7 @@ from duebook.plans.ledger import (
     refresh_stored_terms,
 )
 from duebook.plans.revisions import (
+    add_orders,
     correct_and_backfill,
     merge_order_entries,
     merge_orders,
@@ -140,6 +141,17 @@ def test_moving_an_order_repairs_both_customers(spark, warehouse, calendar):
     assert stored(warehouse) == derive([moved, *LEDGER[1:]], HOLIDAYS)
 
 
+def test_added_orders_rewrite_only_the_quarters_whose_terms_they_change(spark, warehouse, calendar):
+    store(warehouse, LEDGER)
+    files_before = set(warehouse.read_ledger().inputFiles())
+    back_dated = order(19, 5, "2011-08-01", "2011-08-02")
+    add_orders(warehouse, ledger_frame(spark, [back_dated, *without_terms(LEDGER[:3])]), calendar)
+
+    assert stored(warehouse) == derive([back_dated, *LEDGER], HOLIDAYS)
+    (replaced_file,) = files_before - set(warehouse.read_ledger().inputFiles())
+    assert "2011-10-01" in replaced_file
+
+
 def test_entries_are_numbered_once_however_often_the_merge_runs(spark, awkward_folder, warehouse):
     data = inputs(spark, awkward_folder)
     publish_ledger(warehouse, data.delivered_orders, data.calendar)

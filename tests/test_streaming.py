@@ -64,7 +64,7 @@ JOBS = [
 @pytest.fixture(autouse=True)
 def rewrite_partitions_early(monkeypatch):
     """Lets a few micro-batches reach both appending to a partition and rewriting it."""
-    monkeypatch.setattr("duebook.sources.merges.APPENDS_BEFORE_REWRITE", 1)
+    monkeypatch.setattr("duebook.sources.tables.MOST_PIECES", 2)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
@@ -111,8 +111,9 @@ def test_a_running_job_counts_a_late_older_correction_once(spark, tmp_path, ware
     query = stream_payment_corrections(warehouse, Extracts(spark, folder), every="1 second")
     try:
         query.processAllAvailable()
-        deliver(folder, "payment_corrections", [older, newer])
-        query.processAllAvailable()
+        for delivery in ([newer], [older, newer]):
+            deliver(folder, "payment_corrections", delivery)
+            query.processAllAvailable()
     finally:
         query.stop()
     current = warehouse.read("corrected_payments").drop("corrected_at")

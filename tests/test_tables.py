@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
-from duebook.sources.merges import combine, insert_new, upsert
+from duebook.sources.merges import combine, insert_new, replace_rows, upsert
 from duebook.sources.scratch import checkpoint_root, materialize
 from duebook.sources.tables import StoredTable
 from tests.support.compare import sorted_rows
@@ -61,10 +61,12 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert len(files_before & set(table.read().inputFiles())) == 2
 
 
-def test_upsert_can_move_the_last_row_out_of_a_partition(spark, table):
-    upsert(table, frame(spark, [(2, 7, 20)], SCHEMA), withdrawn=table.read().where("id = 2"))
-    assert sorted_rows(table.read().where("id = 2")) == [(2, 7, 20)]
-    assert table.partitions() == {"1", "7", "11"}
+def test_a_moved_row_empties_its_partition_and_is_appended_to_the_other(spark, table):
+    target_files = set(table.read([11]).inputFiles())
+    replace_rows(table, old=table.read().where("id = 2"), new=frame(spark, [(2, 11, 20)], SCHEMA))
+    assert sorted_rows(table.read([11])) == [(2, 11, 20), (3, 11, 30)]
+    assert table.partitions() == {"1", "11"}
+    assert target_files < set(table.read([11]).inputFiles())
 
 
 def test_insert_new_ignores_known_keys_repeats_and_a_second_null(spark, table):
@@ -73,7 +75,7 @@ def test_insert_new_ignores_known_keys_repeats_and_a_second_null(spark, table):
 
 
 def test_repeated_inserts_do_not_pile_up_files(spark, table, monkeypatch):
-    monkeypatch.setattr("duebook.sources.merges.APPENDS_BEFORE_REWRITE", 2)
+    monkeypatch.setattr("duebook.sources.tables.MOST_PIECES", 3)
     added = [(number, 1, 0) for number in range(5, 8)]
     for row in added:
         insert_new(table, frame(spark, [row], SCHEMA))
