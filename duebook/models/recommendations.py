@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.operators.baskets import Baskets
 from duebook.operators.joins import join_skewed
 from duebook.operators.lineup import Lineup, position
+from duebook.operators.orders import order_items
 from duebook.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
@@ -30,16 +31,11 @@ def product_recommendations(
     Where the rules suggest too few, the products with the most buyers fill the list.
     """
     history = orders.where(F.col("order_date") <= day)
-    bought = join_skewed(lines, history, "order_id")
-    items = materialize(bought.select("order_id", *_PURCHASE).distinct())
+    bought = join_skewed(order_items(lines), history, "order_id")
+    items = materialize(bought.select("order_id", *_PURCHASE))
     purchases = materialize(items.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
     rules = association_rules(items, fewest_orders, least_confidence)
-    scored = (
-        join_skewed(purchases.withColumnRenamed("product_id", "given"), rules, "given")
-        .groupBy(*_PURCHASE)
-        .agg(F.sum(F.col("times") * F.col("per_million")).alias("score"))
-    )
-    suggested = materialize(_best(scored.join(purchases, _PURCHASE, "left_anti"), offers))
+    suggested = materialize(_best(_score_new_products(purchases, rules), offers))
     fillers = _best_sellers(purchases, suggested, offers)
     candidates = suggested.drop("offer_rank").unionByName(fillers)
     return _best(candidates, offers).select("customer_id", "offer_rank", "product_id")
@@ -68,6 +64,17 @@ def association_rules(items: DataFrame, fewest_orders: int, least_confidence: fl
     )
 
 
+def _score_new_products(purchases: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each product that a customer's purchases point to and that is not among them."""
+    votes = join_skewed(purchases.withColumnRenamed("product_id", "given"), rules, "given").select(
+        *_PURCHASE, (F.col("times") * F.col("per_million")).alias("vote")
+    )
+    # A purchase vetoes its product within the same aggregation, which spares a large join.
+    vetoes = purchases.select(*_PURCHASE, F.lit(-1).alias("vote"))
+    score = F.when(F.min("vote") >= 0, F.sum("vote"))
+    return votes.union(vetoes).groupBy(*_PURCHASE).agg(score.alias("score")).dropna()
+
+
 def _best(candidates: DataFrame, offers: int) -> DataFrame:
     # Spark applies this limit before the shuffle too, so no customer's candidates are gathered.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

@@ -26,9 +26,9 @@ _ITEM = ["order_id", "product_id"]
 class Baskets:
     """The different products of each order.
 
-    ``lists`` has one list of ``products`` for each order of at most ``small`` lines, and
-    ``large_items`` one row for each product of any other. The limit only steers how the work is
-    divided and has no effect on results.
+    ``lists`` has one list of ``products`` for each order with at most ``small`` of them.
+    ``large_items`` has one row for each product of any other order, with that order's ``size``.
+    The limit only steers how the work is divided and has no effect on results.
     """
 
     lists: DataFrame
@@ -36,15 +36,17 @@ class Baskets:
     small: int
 
     @classmethod
-    def of(cls, lines: DataFrame, small: int = 32) -> Baskets:
-        """Gather the ``product_id`` of ``lines`` by ``order_id``. Repeats change nothing."""
-        large_orders = materialize(lines.groupBy("order_id").count().where(F.col("count") > small))
+    def of(cls, items: DataFrame, small: int = 32) -> Baskets:
+        """Gather distinct pairs of ``order_id`` and ``product_id``, which are read three times."""
+        large_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > small))
         lists = (
-            join_skewed(lines, large_orders, "order_id", "left_anti")
+            join_skewed(items, large_orders, "order_id", "left_anti")
             .groupBy("order_id")
-            .agg(F.collect_set("product_id").alias("products"))
+            .agg(F.collect_list("product_id").alias("products"))
+        )
+        large_items = join_skewed(items, large_orders, "order_id").select(
+            *_ITEM, F.col("count").alias("size")
         )
-        large_items = join_skewed(lines, large_orders, "order_id").select(*_ITEM).distinct()
         return cls(materialize(lists.select("products")), materialize(large_items), small)
 
     def order_count(self) -> Column:
@@ -63,11 +65,9 @@ class Baskets:
 
         ``orders_a`` and ``orders_b`` count all orders of either product.
         """
-        sizes = self.large_items.groupBy("order_id").agg(F.count("*").alias("size"))
-        sized_items = join_skewed(self.large_items, sizes, "order_id")
-        held_back = materialize(_largest_orders(sized_items, at_least - 1))
+        held_back = materialize(_largest_orders(self.large_items, at_least - 1))
         held_items = held_back.select("product_id", F.explode("held").alias("order_id"))
-        remaining = sized_items.join(held_items, _ITEM, "left_anti")
+        remaining = self.large_items.join(held_items, _ITEM, "left_anti")
         meetings = _meetings_in_lists(self.lists).union(_meetings_in_blocks(remaining, self.small))
         pairs = _verify(meetings.groupBy(*PAIR).count(), held_back, self.large_items, at_least)
         popularity = self.popularity()

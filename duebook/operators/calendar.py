@@ -44,14 +44,16 @@ class BusinessCalendar:
             "reopens_on", skip_weekend("reopens_on")
         )
 
+    @cached_property
+    def _reopenings(self) -> DataFrame:
+        closed = self.closed_weekdays.select("holiday_date", "reopens_on")
+        return F.broadcast(closed.toDF("_closed_on", "_reopens_on"))
+
     def with_business_day(self, rows: DataFrame, name: str, day: Column) -> DataFrame:
         """Set column ``name`` to the first business day on or after ``day``."""
-        closed = self.closed_weekdays.select(
-            F.col("holiday_date").alias("_closed_on"), F.col("reopens_on").alias("_reopens_on")
-        )
         return (
             rows.withColumn("_weekday", skip_weekend(day))
-            .join(F.broadcast(closed), F.col("_weekday") == F.col("_closed_on"), "left")
+            .join(self._reopenings, F.col("_weekday") == F.col("_closed_on"), "left")
             .withColumn(name, F.coalesce("_reopens_on", "_weekday"))
             .drop("_weekday", "_closed_on", "_reopens_on")
         )

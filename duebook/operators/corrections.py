@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.calendar import BusinessCalendar
+from duebook.operators.joins import join_skewed
 from duebook.operators.lineup import Lineup, following, position, previous
 from duebook.operators.updates import rederive
 from duebook.sources.scratch import materialize
@@ -13,6 +14,11 @@ from duebook.sources.scratch import materialize
 CORRECTION_ORDER = ("corrected_at", "correction_id")
 
 
+def distinct_corrections(corrections: DataFrame) -> DataFrame:
+    """Each correction once; rows with the same ``correction_id`` are copies."""
+    return corrections.dropDuplicates(["correction_id"])
+
+
 def latest_correction() -> list[Column]:
     """Aggregates that pick the last correction made. A null paid date wins like any other."""
     latest = F.max(F.struct(*CORRECTION_ORDER, "paid_date"))
@@ -75,9 +81,8 @@ def line_up_corrections(orders: DataFrame, corrections: DataFrame) -> Lineup:
     Each has the columns of its order, whose own paid date is named ``original_date``, and
     ``replaced_date``, the value that held just before it. ``is_first`` marks an order's first.
     """
-    known = corrections.dropDuplicates(["correction_id"]).join(
-        orders.withColumnRenamed("paid_date", "original_date"), "order_id"
-    )
+    originals = orders.withColumnRenamed("paid_date", "original_date")
+    known = join_skewed(distinct_corrections(corrections), originals, "order_id")
     lineup = Lineup.of(known, CORRECTION_ORDER, group_by=["order_id"])
     is_first = F.col("_before").isNull()
     replaced = F.when(is_first, F.col("original_date")).otherwise(F.col("_before.paid_date"))

@@ -10,11 +10,6 @@ from duebook.functions.dates import parse_compact_date
 ORDER_FIELDS = ("customer_id", "territory_id", "total_due", "order_date", "paid_date")
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Each entry once; rows with the same ``entry_id`` are copies."""
-    return entries.dropDuplicates(["entry_id"])
-
-
 def resolve_order_dates(entries: DataFrame) -> DataFrame:
     """Turn the text of ``order_date`` into a day, and say in ``date_status`` how that went.
 
@@ -25,14 +20,14 @@ def resolve_order_dates(entries: DataFrame) -> DataFrame:
 
 
 def valid_entries(entries: DataFrame) -> DataFrame:
-    """The entries that have a customer, a total and a usable date, with that date as a day."""
+    """The distinct entries with a customer, a total and a usable date, which becomes a day."""
     dated = resolve_order_dates(entries.where(_rejection().isNull()))
-    return dated.select("entry_id", "order_id", *ORDER_FIELDS)
+    return dated.select("entry_id", "order_id", *ORDER_FIELDS).dropDuplicates(["entry_id"])
 
 
 def invalid_entries(entries: DataFrame) -> DataFrame:
-    """All other entries as they came, each with the first ``reason`` that applies."""
-    return entries.withColumn("reason", _rejection()).where(F.col("reason").isNotNull())
+    """All other distinct entries as they came, each with the first ``reason`` that applies."""
+    return entries.withColumn("reason", _rejection()).where(F.col("reason").isNotNull()).distinct()
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:

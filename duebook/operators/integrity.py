@@ -13,15 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import utf16_length
-from duebook.operators.joins import join_skewed, with_match_flag
-from duebook.sources.schemas import (
-    FOREIGN_KEYS,
-    MAX_LENGTHS,
-    PRIMARY_KEYS,
-    REQUIRED_COLUMNS,
-    ForeignKey,
-)
-from duebook.sources.scratch import materialize
+from duebook.operators.joins import with_match_flag
+from duebook.sources.schemas import FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
 Tables = Mapping[str, DataFrame]
 
@@ -83,22 +76,14 @@ def check_unique_holidays(holidays: DataFrame) -> DataFrame:
 
 
 def check_primary_keys(tables: Tables) -> DataFrame:
-    """Each key value that is null or in several rows. ``distinct_rows`` is 1 for plain repeats.
-
-    The keys alone are counted first, so that only the rows of repeated ones are compared in full.
-    """
-    keyed = {
-        name: tables[name].withColumnRenamed(key, "key_value") for name, key in PRIMARY_KEYS.items()
-    }
-    repeated = materialize(
-        stack(_named(name, check_unique(rows, ["key_value"])) for name, rows in keyed.items())
-    )
-    return stack(_compare_repeats(name, rows, repeated) for name, rows in keyed.items())
+    """Each key value that is null or in several rows. ``distinct_rows`` is 1 for plain repeats."""
+    return stack(_repeated_keys(name, tables[name]) for name in PRIMARY_KEYS)
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """Each distinct reference to a parent row that does not exist. A null refers to nothing."""
-    return stack(_orphans(tables, foreign_key) for foreign_key in FOREIGN_KEYS).distinct()
+    children = dict.fromkeys(foreign_key.table for foreign_key in FOREIGN_KEYS)
+    return stack(_orphans(name, tables) for name in children).distinct()
 
 
 def validate_constraints(tables: Tables) -> DataFrame:
@@ -131,32 +116,28 @@ def _check_columns_of(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _named(name: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(name).alias("table_name"), "*")
-
-
-def _compare_repeats(name: str, rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    own_repeats = repeated.where(F.col("table_name") == name)
-    compared = (
-        join_skewed(rows, own_repeats, "key_value", "left")
-        .where(F.col("row_count").isNotNull() | F.col("key_value").isNull())
-        .groupBy(*rows.columns)
+def _repeated_keys(name: str, rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*rows.columns)
         .count()
-        .groupBy("key_value")
+        .groupBy(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("key_value"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where((F.col("row_count") > 1) | F.col("key_value").isNull())
     )
-    return _named(name, compared)
 
 
-def _orphans(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
-    name, column, parent = foreign_key
-    children = tables[name].where(F.col(column).isNotNull())
-    orphans = join_skewed(children, tables[parent].select(column).distinct(), column, "left_anti")
-    return orphans.select(
-        F.lit(name).alias("table_name"),
-        F.col(PRIMARY_KEYS[name]).alias("row_id"),
-        F.lit(column).alias("column_name"),
-        F.col(column).alias("missing_id"),
+def _orphans(name: str, tables: Tables) -> DataFrame:
+    parents = {key.column: key.parent for key in FOREIGN_KEYS if key.table == name}
+    rows = tables[name].select(F.col(PRIMARY_KEYS[name]).alias("row_id"), *parents).distinct()
+    # Every reference that resolves is blanked out, which leaves the broken ones.
+    for column, parent in parents.items():
+        flagged = with_match_flag(rows, tables[parent], column, "_resolves")
+        rows = flagged.withColumn(column, F.when(~F.col("_resolves"), F.col(column)))
+        rows = rows.drop("_resolves")
+    return (
+        rows.unpivot("row_id", list(parents), "column_name", "missing_id")
+        .where(F.col("missing_id").isNotNull())
+        .select(F.lit(name).alias("table_name"), "*")
     )
 
 

@@ -17,6 +17,9 @@ def join_skewed(
     partitioning with neither an aggregation before it nor one after it. Comparing the first key,
     an integer id, by its complement matches the same rows and gives the join a partitioning of
     its own. Spark still broadcasts the lookup if it proves small.
+
+    Remove repeats from ``rows`` first. Skew is detected by compressed size, and a mass of
+    identical rows compresses too well to be noticed.
     """
     first, *others = keys = [on] if isinstance(on, str) else on
     same_key = [F.bitwise_not(first) == F.bitwise_not(f"_{first}")]

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import join_skewed
 from duebook.periods import Period
 
 
@@ -50,12 +51,19 @@ def orders_per_customer(orders: DataFrame, before: date) -> DataFrame:
     )
 
 
-def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct lines of ``orders``, each with the columns of its order.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once; rows with the same ``line_id`` are copies."""
+    return lines.dropDuplicates(["line_id"])
 
-    Repeats are removed after the join, so lines of other orders are never shuffled for it.
-    """
-    return lines.join(orders, "order_id").dropDuplicates(["line_id"])
+
+def order_items(lines: DataFrame) -> DataFrame:
+    """Each different ``product_id`` of each ``order_id``."""
+    return lines.select("order_id", "product_id").distinct()
+
+
+def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct lines of ``orders``, each with the columns of its order."""
+    return join_skewed(distinct_lines(lines), orders, "order_id")
 
 
 def lines_in_period(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:

@@ -48,7 +48,7 @@ def upsert_customers(warehouse: Warehouse, customer_versions: DataFrame) -> Data
     """
     versions = warehouse.table("customer_versions").create_if_missing()
     current = warehouse.table("current_customers").create_if_missing()
-    insert_new(versions, customer_versions)
+    insert_new(versions, customer_versions.distinct())
     nearby = versions.read(versions.partitions_of(customer_versions))
     delivered = customer_versions.select("customer_id").distinct()
     upsert(current, current_customers(join_skewed(nearby, delivered, "customer_id")))

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 
 from duebook.operators.calendar import BusinessCalendar
 from duebook.operators.corrections import corrected_rows
-from duebook.operators.entries import (
-    distinct_entries,
-    invalid_entries,
-    latest_entries,
-    valid_entries,
-)
+from duebook.operators.entries import invalid_entries, latest_entries, valid_entries
 from duebook.operators.loading import assign_surrogate_keys
 from duebook.operators.updates import revised_rows
 from duebook.periods import Period
@@ -70,7 +65,7 @@ def merge_order_entries(
     Of several entries for one order, the one with the highest ``entry_id`` holds.
     """
     insert_new(warehouse.table("rejected_entries"), invalid_entries(entries))
-    valid = distinct_entries(valid_entries(entries))
+    valid = valid_entries(entries)
     accepted = warehouse.table("accepted_entries").create_if_missing()
     unseen = valid.join(accepted.read(), "entry_id", "left_anti")
     in_use = [warehouse.ledger.read(), accepted.read(), entries]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import quarter_number
 from duebook.functions.money import divide_whole
 from duebook.functions.payments import days_late, is_late, order_quarter
-from duebook.operators.orders import lines_of
+from duebook.operators.joins import join_skewed
+from duebook.operators.orders import lines_of, order_items
 from duebook.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets take far less room.
@@ -27,14 +28,14 @@ _SAMPLE_BUCKET_BITS = 10
 def approx_product_buyers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """About how many different customers and orders each product has had.
 
-    A sketch ignores repeats, so the lines need no shuffle to remove them.
+    Orders come out exact, because each is left with one row per product before the join.
     """
     return (
-        lines.join(orders, "order_id")
+        join_skewed(order_items(lines), orders, "order_id")
         .groupBy("product_id")
         .agg(
             F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("approx_customers"),
-            F.hll_sketch_estimate(_distinct_sketch("order_id")).alias("approx_orders"),
+            F.count("*").alias("approx_orders"),
         )
     )
 

@@ -20,7 +20,13 @@ from duebook.functions.payments import days_late
 from duebook.operators.baskets import PAIR, Baskets
 from duebook.operators.components import connected_components
 from duebook.operators.joins import join_skewed
-from duebook.operators.orders import lines_in_period, lines_of, product_names
+from duebook.operators.orders import (
+    distinct_lines,
+    lines_in_period,
+    lines_of,
+    order_items,
+    product_names,
+)
 from duebook.periods import Period
 from duebook.sources.scratch import materialize
 
@@ -120,7 +126,7 @@ def product_late_exposure(ledger: DataFrame, lines: DataFrame, day: date) -> Dat
 def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each order's total beside the sum of its lines, including orders known to one side only."""
     summed = (
-        lines.dropDuplicates(["line_id"])
+        distinct_lines(lines)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("lines"),
@@ -150,7 +156,7 @@ def products_bought_together(lines: DataFrame, fewest_orders: int = 3) -> DataFr
 
     ``lift`` says how many times more often that happens than it would by chance.
     """
-    baskets = Baskets.of(lines)
+    baskets = Baskets.of(materialize(order_items(lines)))
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return baskets.frequent_pairs(fewest_orders).withColumn(
         "lift", F.col("shared_orders").cast("double") * baskets.order_count() / by_chance
@@ -165,7 +171,7 @@ def product_groups(
     Two products are linked if they share at least ``fewest_orders`` orders, and these are at
     least ``least_share`` of the orders that hold either.
     """
-    baskets = Baskets.of(lines)
+    baskets = Baskets.of(materialize(order_items(lines)))
     both = F.col("shared_orders")
     either = F.col("orders_a") + F.col("orders_b") - both
     links = baskets.frequent_pairs(fewest_orders).where(

@@ -15,7 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Most aggregations here remove rare repeats, and a small first-level map only slows them.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Backfill steps and micro-batches repeat the same plans, so keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes building large plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -44,7 +46,20 @@ class Folder:
 
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a subfolder with a new, unique name that lasts until the application ends."""
-        path = f"{self.path}/{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._to_path(path))
-        self._files.deleteOnExit(self._to_path(path))
-        return path
+        created = self._create_unique(prefix)
+        self._files.deleteOnExit(created)
+        return created.toString()
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new, unique name that lasts until the block ends."""
+        created = self._create_unique(prefix)
+        try:
+            yield created.toString()
+        finally:
+            self._files.delete(created, True)
+
+    def _create_unique(self, prefix: str) -> JavaObject:
+        created = self._to_path(self.path, f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(created)
+        return created

@@ -14,14 +14,13 @@ from duebook.sources.tables import StoredTable
 
 
 def insert_new(table: StoredTable, rows: DataFrame) -> None:
-    """Append one row for each key that the table lacks. Nulls in a key compare equal."""
-    fresh = rows.dropDuplicates(list(table.key))
+    """Append those of the distinct ``rows`` whose key the table lacks. Nulls compare equal."""
     if table.partitions():
         stored = table.read(table.partitions_of(rows))
         stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key]
-        fresh = fresh.join(stored_keys, same_key, "left_anti")
-    table.append(fresh)
+        rows = rows.join(stored_keys, same_key, "left_anti")
+    table.append(rows)
 
 
 def replace_rows(table: StoredTable, old: DataFrame, new: DataFrame) -> None:

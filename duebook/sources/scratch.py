@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from duebook.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may go without one."""
@@ -26,8 +31,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only until the application ends."""
-    return f"{_run_folder(spark, checkpoint_root(spark))}/{uuid4().hex}"
+    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return f"{_current_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block when it ends, so that no loop piles them up."""
+    with Folder(spark, _current_folder(spark)).temporary_folder("scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,6 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _SCOPE.get() or _run_folder(spark, checkpoint_root(spark))
+
+
 @cache
 def _run_folder(spark: SparkSession, root: str) -> str:
     return Folder(spark, root).create_temporary_folder("duebook")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.sources.merges import combine, insert_new
+from duebook.sources.scratch import scratch_scope
 from duebook.sources.tables import StoredTable
 from duebook.sources.warehouse import Warehouse
 
@@ -25,9 +26,14 @@ def start_job(
     With an interval such as ``"10 minutes"`` the query keeps running. Without one it works through
     what has arrived and ends.
     """
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
         .trigger(**trigger)
         .start()
@@ -37,7 +43,7 @@ def start_job(
 def count_once(
     rows: DataFrame, seen: StoredTable, totals: StoredTable, aggregates: Sequence[Column]
 ) -> None:
-    """Fold into ``totals`` those ``rows`` whose key has never been ``seen``.
+    """Fold into ``totals`` those of the distinct ``rows`` whose key has never been ``seen``.
 
     ``seen`` has the columns of ``totals``, its own key, and ``arrival``: the version that first
     stored the row. ``totals`` notes the last arrival it includes in the very commit that includes

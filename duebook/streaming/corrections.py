@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators.corrections import latest_correction
+from duebook.operators.corrections import distinct_corrections, latest_correction
 from duebook.reports.lateness import overdue_payments
 from duebook.sources.extracts import Extracts
 from duebook.sources.merges import combine, replace_rows
@@ -25,9 +25,9 @@ def stream_payment_corrections(
     current = warehouse.table("corrected_payments").create_if_missing()
 
     def apply(batch: DataFrame) -> None:
-        corrections = batch.withColumn("correction_count", F.lit(1).cast("bigint"))
+        counted = batch.withColumn("correction_count", F.lit(1).cast("bigint"))
         aggregates = [*latest_correction(), F.sum("correction_count").alias("correction_count")]
-        count_once(corrections, seen, current, aggregates)
+        count_once(distinct_corrections(counted), seen, current, aggregates)
 
     stream = extracts.stream("payment_corrections")
     return start_job(warehouse, "corrected_payments", stream, apply, every)

@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.money import money_sum
 from duebook.functions.payments import order_quarter
+from duebook.operators.joins import join_skewed
 from duebook.operators.loading import load_orders
+from duebook.operators.orders import distinct_lines
 from duebook.sources.extracts import Extracts
 from duebook.sources.merges import insert_new
+from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.batches import count_once, start_job
 
@@ -35,7 +38,8 @@ def stream_daily_order_value(
     )
 
     def apply(batch: DataFrame) -> None:
-        count_once(batch, seen, totals, _sums("orders_value", "order_count", "late_entries"))
+        sums = _sums("orders_value", "order_count", "late_entries")
+        count_once(batch.dropDuplicates(["order_id"]), seen, totals, sums)
 
     return start_job(warehouse, "daily_order_value", contributions, apply, every)
 
@@ -63,17 +67,18 @@ def stream_product_totals(
 
     def apply(batch: DataFrame) -> None:
         is_line = F.col("line_id").isNotNull()
-        insert_new(known, batch.where(~is_line).select(*orders.columns))
+        insert_new(known, batch.where(~is_line).select(*orders.columns).distinct())
         partitions = known.partitions_of(batch)
-        quarters = known.read(partitions)
         arrived = batch.where(is_line).select(*lines.columns)
-        pool = arrived.union(waiting.read(partitions))
-        matched = pool.join(quarters, "order_id").drop("order_id")
-        counted = matched.withColumn("line_count", F.lit(1).cast("bigint"))
-        count_once(counted, seen, totals, _sums("total_value", "line_count", "total_qty"))
+        pool = distinct_lines(arrived.union(waiting.read(partitions)))
+        placed = materialize(join_skewed(pool, known.read(partitions), "order_id", "left"))
+
+        has_order = F.col("quarter_start").isNotNull()
+        counted = placed.where(has_order).withColumn("line_count", F.lit(1).cast("bigint"))
+        sums = _sums("total_value", "line_count", "total_qty")
+        count_once(counted.drop("order_id"), seen, totals, sums)
         # Lines leave the waiting table last, so a stop before this point cannot lose them.
-        unmatched = pool.join(quarters, "order_id", "left_anti").dropDuplicates(["line_id"])
-        waiting.replace_partitions(unmatched, partitions)
+        waiting.replace_partitions(placed.where(~has_order).drop("quarter_start"), partitions)
 
     both = lines.unionByName(orders, allowMissingColumns=True)
     return start_job(warehouse, "quarterly_product_totals", both, apply, every)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.baskets import Baskets
 from duebook.operators.components import connected_components
+from duebook.operators.orders import order_items
 from tests.support.compare import sorted_rows
 from tests.support.extracts import frame
 
@@ -25,7 +26,7 @@ def test_pairs_equal_a_plain_count_however_orders_are_divided(spark, small, at_l
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     expected = [(a, b, n, orders[a], orders[b]) for (a, b), n in shared.items() if n >= at_least]
 
-    found = Baskets.of(frame(spark, lines, LINES), small).frequent_pairs(at_least)
+    found = Baskets.of(order_items(frame(spark, lines, LINES)), small).frequent_pairs(at_least)
     assert sorted_rows(found) == sorted(expected)
 
 

@@ -7,7 +7,16 @@ import pytest
 from duebook.operators.joins import join_skewed
 from duebook.operators.terms import build_ledger
 from duebook.periods import Period
-from duebook.queries import customers, lateness, ledger, products, receivables, terms
+from duebook.queries import (
+    customers,
+    estimates,
+    integrity,
+    lateness,
+    ledger,
+    products,
+    receivables,
+    terms,
+)
 from duebook.reports.products import product_totals
 from duebook.reports.terms import customer_term_history
 from tests.support.rules import ledger_frame
@@ -109,6 +118,19 @@ def test_a_dominant_order_is_split_when_lines_are_joined(skewed_orders, plan_of)
     assert "skew=true" in plan_of(product_totals(skewed_orders, lines, Period()))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [products.product_late_exposure, integrity.check_foreign_keys, estimates.approx_product_buyers],
+    ids=lambda query: query.__name__,
+)
+def test_copies_collapse_before_any_shuffle(spark, awkward_folder, configure, plan_of, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(query(spark, awkward_folder))
+    steps = re.findall(r"Exchange hash|Aggregate|(?:order_lines|sales_orders)\.parquet", plan)
+    after_scans = [later for later, step in zip(steps, steps[1:]) if step.endswith(".parquet")]
+    assert set(after_scans) == {"Aggregate"}
+
+
 def test_a_join_between_two_aggregations_by_its_key_is_still_split(skewed_orders, plan_of):
     counts = skewed_orders.groupBy("customer_id").count()
     joined = join_skewed(skewed_orders, counts, "customer_id")

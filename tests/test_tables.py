@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
 from duebook.sources.merges import combine, insert_new, replace_rows, upsert
-from duebook.sources.scratch import checkpoint_root, materialize
+from duebook.sources.scratch import checkpoint_root, materialize, scratch_scope
 from duebook.sources.tables import StoredTable
 from tests.support.compare import sorted_rows
 from tests.support.extracts import frame
@@ -69,8 +69,8 @@ def test_a_moved_row_empties_its_partition_and_is_appended_to_the_other(spark, t
     assert target_files < set(table.read([11]).inputFiles())
 
 
-def test_insert_new_ignores_known_keys_repeats_and_a_second_null(spark, table):
-    insert_new(table, frame(spark, [(None, 1, 6), (1, 1, 99), (5, 1, 50), (5, 1, 50)], SCHEMA))
+def test_insert_new_ignores_known_keys_and_a_second_null(spark, table):
+    insert_new(table, frame(spark, [(None, 1, 6), (1, 1, 99), (5, 1, 50)], SCHEMA))
     assert sorted_rows(table.read()) == [*FIRST_ROWS, (5, 1, 50)]
 
 
@@ -95,6 +95,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(file.startswith(root) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+        assert all(Path(file.removeprefix("file://")).exists() for file in inside)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in inside)
+    assert materialize(outside).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
