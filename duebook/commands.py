@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from duebook.models import anomalies, forecasts, payments, recommendations, segments
+from duebook.models import anomalies, cash, payments, recommendations, segments, term_mix
 from duebook.operators import calendar, corrections, integrity, orders
 from duebook.operators.terms import qualifying_orders
 from duebook.plans import audits, ledger, load, publishing, rebuild, revisions
@@ -104,8 +104,8 @@ REPORTS = (
     estimates.audit_sample_orders,
     payments.late_payment_model,
     payments.days_to_pay_model,
-    forecasts.cash_receipts_forecast,
-    forecasts.term_mix_projection,
+    cash.cash_receipts_forecast,
+    term_mix.term_mix_projection,
     segments.payer_segments,
     recommendations.product_recommendations,
     anomalies.payment_anomalies,

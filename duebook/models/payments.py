@@ -1,21 +1,17 @@
 """Predictions for new orders: whether they will miss their due date, and when they will be paid.
 
-Both models describe an order by how its customer paid in earlier quarters, the same way for the
-orders they learn from and those they predict. Payments dated after the cut-off day are hidden
-before anything is computed.
+Both models describe an order by its customer's habits until then, the same way for the orders they
+learn from and those they predict. Payments dated from the predicted period on play no part.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import quarter_number
 from duebook.functions.payments import (
     STANDARD_TERM,
     days_to_pay,
@@ -24,15 +20,10 @@ from duebook.functions.payments import (
     is_unpaid,
     log_days,
 )
+from duebook.models.habits import shows_habit, with_habits
 from duebook.periods import Period
 from duebook.sources.scratch import materialize
 
-# A customer without history is taken to pay on the standard term. That belief weighs as much as
-# this many observed payments: little, because habits differ far more than single payments do.
-_PRIOR_PAYMENTS = 0.25
-# Weight of the long-run habit, in payments, against the payments of the last year.
-_LONG_RUN_PAYMENTS = 4.0
-_RECENT_QUARTERS = 4
 _REGULARISATION = 1e-4
 
 
@@ -42,28 +33,25 @@ def late_payment_model(ledger: DataFrame, period: Period) -> DataFrame:
     A logistic regression learns from the orders that fell due before the period. ``missed`` is
     what really happened, for comparison.
     """
-    missed = is_unpaid() | is_late()
-    allowed = log_days(F.datediff("due_date", "order_date"))
+    begin, _ = period.bounds()
+    allowed, certainty = log_days(F.datediff("due_date", "order_date")), F.col("certainty")
     # The gap between habit and allowance says more, the more payments the habit rests on.
-    certainty = 1 / F.sqrt(1 + 1 / (F.col("payments") + _PRIOR_PAYMENTS))
-    features = [
-        (F.col("habit") - allowed) * certainty,
-        (F.col("recent_habit") - allowed) * certainty,
-        certainty,
-        F.log((F.col("misses") + 1) / (F.col("orders") - F.col("misses") + 1)),
-        (F.col("orders") - F.col("payments")) / (F.col("orders") + 1),
-        is_extended(),
-        _order_size(),
-    ]
-    learns = F.col("due_date") < period.bounds()[0]
-    examples = _examples(ledger.withColumn("missed", missed), period, learns, "missed", features)
-    training = examples.where("learns").withColumn("label", F.col("missed").cast("double"))
-    wanted = examples.where(~F.col("learns"))
-    if training.isEmpty():
-        return wanted.select("order_id", "missed", F.lit(0.5).alias("miss_probability"))
-    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(training)
-    chance = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    return model.transform(wanted).select("order_id", "missed", chance.alias("miss_probability"))
+    gaps = [(F.col(habit) - allowed) * certainty for habit in ("habit", "recent_habit")]
+    training, wanted = _examples(
+        ledger,
+        period,
+        learns=F.col("due_date") < begin,
+        outcome=(is_unpaid() | is_late()).alias("missed"),
+        features=[*gaps, certainty, F.col("open_share"), is_extended(), _order_size()],
+    )
+    chance = F.lit(0.5)
+    if not training.isEmpty():
+        labelled = training.withColumn("label", F.col("missed").cast("double"))
+        model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(labelled)
+        wanted = model.transform(wanted)
+        # A model that has never seen a miss has no entry for one.
+        chance = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    return wanted.select("order_id", "missed", chance.alias("miss_probability"))
 
 
 def days_to_pay_model(orders: DataFrame, period: Period) -> DataFrame:
@@ -73,65 +61,31 @@ def days_to_pay_model(orders: DataFrame, period: Period) -> DataFrame:
     logarithm of the days, and so aims at the typical delay rather than at a mean that a few very
     late payments would pull up. ``actual_days`` is what really happened, null if unpaid.
     """
-    features = [F.col("habit"), F.col("recent_habit"), F.col("payments") == 0, _order_size()]
-    learns = _shows_habit(period)
-    outcomes = orders.withColumns({"actual_days": days_to_pay(), "missed": F.lit(False)})
-    examples = _examples(outcomes, period, learns, "actual_days", features)
-    training = examples.where("learns").withColumn("label", log_days(F.col("actual_days")))
-    wanted = examples.where(~F.col("learns"))
-    if training.isEmpty():
-        predicted = F.lit(float(STANDARD_TERM))
-    else:
-        wanted = LinearRegression(regParam=_REGULARISATION).fit(training).transform(wanted)
+    begin, _ = period.bounds()
+    training, wanted = _examples(
+        orders,
+        period,
+        learns=shows_habit(begin),
+        outcome=days_to_pay().alias("actual_days"),
+        features=[*map(F.col, ("habit", "recent_habit", "certainty")), _order_size()],
+    )
+    predicted = F.lit(float(STANDARD_TERM))
+    if not training.isEmpty():
+        labelled = training.withColumn("label", log_days(F.col("actual_days")))
+        wanted = LinearRegression(regParam=_REGULARISATION).fit(labelled).transform(wanted)
         predicted = F.expm1("prediction")
     return wanted.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 
 def _examples(
-    orders: DataFrame, period: Period, learns: Column, outcome: str, features: list[Column]
-) -> DataFrame:
-    """Outcome and feature vector of the orders to learn from and of those placed in ``period``."""
-    cutoff = F.lit(period.bounds()[0] - timedelta(days=1))
-    epoch = F.when(learns, quarter_number("order_date")).otherwise(quarter_number(cutoff) + 1)
-    known_delay = F.when(learns & _shows_habit(period), log_days(days_to_pay()))
-    relevant = orders.where(learns | period.contains("order_date")).withColumns(
-        {"learns": learns, "epoch": epoch, "delay": known_delay}
-    )
-    described = relevant.join(_earlier_behaviour(relevant), ["customer_id", "epoch"])
-    values = F.array(*(feature.cast("double") for feature in features))
-    stored = materialize(described.select("order_id", "learns", outcome, values.alias("features")))
-    return stored.withColumn("features", array_to_vector(F.col("features")))
-
-
-def _earlier_behaviour(orders: DataFrame) -> DataFrame:
-    """For each customer and epoch, how the customer paid in all the epochs before it."""
-    epochs = orders.groupBy("customer_id", "epoch").agg(
-        F.count("*").alias("orders"),
-        F.count_if("missed").alias("misses"),
-        F.count("delay").alias("payments"),
-        F.sum("delay").alias("delays"),
-    )
-
-    def earlier(name: str, since: int = Window.unboundedPreceding) -> Column:
-        before = Window.partitionBy("customer_id").orderBy("epoch").rangeBetween(since, -1)
-        return F.coalesce(F.sum(name).over(before), F.lit(0))
-
-    def shrunk(prior: Column, weight: float, since: int = Window.unboundedPreceding) -> Column:
-        return (earlier("delays", since) + prior * weight) / (earlier("payments", since) + weight)
-
-    habit = shrunk(log_days(F.lit(STANDARD_TERM)), _PRIOR_PAYMENTS)
-    return epochs.select(
-        "customer_id",
-        "epoch",
-        *(earlier(name).alias(name) for name in ("orders", "misses", "payments")),
-        habit.alias("habit"),
-        shrunk(habit, _LONG_RUN_PAYMENTS, -_RECENT_QUARTERS).alias("recent_habit"),
-    )
-
-
-def _shows_habit(period: Period) -> Column:
-    """Whether the order was paid before ``period``. A payment in advance shows no habit."""
-    return ~is_unpaid() & (days_to_pay() >= 0) & (F.col("paid_date") < period.bounds()[0])
+    orders: DataFrame, period: Period, learns: Column, outcome: Column, features: list[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Outcome and feature vector of the orders to learn from, and of those placed in ``period``."""
+    described = with_habits(orders.where(learns | period.contains("order_date")), period.begin)
+    values = F.array(*(feature.cast("double") for feature in features)).alias("features")
+    stored = materialize(described.select("order_id", learns.alias("learns"), outcome, values))
+    examples = stored.withColumn("features", array_to_vector(F.col("features")))
+    return examples.where(F.col("learns")), examples.where(~F.col("learns"))
 
 
 def _order_size() -> Column:

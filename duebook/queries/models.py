@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.models import anomalies, forecasts, payments, recommendations, segments
+from duebook.models import anomalies, cash, payments, recommendations, segments, term_mix
 from duebook.periods import last_of_quarter
 from duebook.queries.standing import REPORTING_DAY, TERM_PERIOD, inputs
 
@@ -24,12 +24,12 @@ def days_to_pay_model(spark: SparkSession, folder: str) -> DataFrame:
 def cash_receipts_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each territory's receipts in the thirteen weeks that begin on the reporting day."""
     last_known_day = REPORTING_DAY - timedelta(days=1)
-    return forecasts.cash_receipts_forecast(inputs(spark, folder).orders, last_known_day)
+    return cash.cash_receipts_forecast(inputs(spark, folder).orders, last_known_day)
 
 
 def term_mix_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The customers to expect on each term, or inactive, over the next eight quarters."""
-    return forecasts.term_mix_projection(inputs(spark, folder).ledger)
+    return term_mix.term_mix_projection(inputs(spark, folder).ledger)
 
 
 def payer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import add_quarters, quarter_end, quarter_number
+from duebook.functions.dates import add_quarters, quarter_end, quarter_number, quarter_start
 from duebook.functions.money import money_sum
 from duebook.functions.payments import earns_extension, is_extended, order_quarter
 from duebook.operators.calendar import BusinessCalendar
@@ -107,44 +107,47 @@ def customer_term_history(ledger: DataFrame) -> DataFrame:
 
 
 def term_moves(ledger: DataFrame) -> DataFrame:
-    """Customers counted by an ordering quarter, its term, and their neighbouring ordering quarters.
+    """For each quarter, how many customers move ``from_term`` in the one before ``to_term``.
 
-    ``from_term`` is the term of the quarter just before, or ``INACTIVE``. ``next_quarter`` and
-    ``next_term`` describe the next quarter with orders, if any, and ``last_quarter`` is the
-    ledger's last. The calendar bounds the number of rows.
+    A customer counts in every quarter from their first order's, where ``from_term`` is null, to
+    the ledger's last, which ``is_last`` marks. In a quarter without orders they are ``INACTIVE``.
     """
     in_turn = Window.partitionBy("customer_id").orderBy("quarter_start")
-    follows_on = F.lag("quarter_start").over(in_turn) == add_quarters("quarter_start", -1)
-    from_term = F.when(follows_on, F.lag("term_days").over(in_turn)).otherwise(INACTIVE)
-    moves = customer_quarters(ledger).select(
-        "quarter_start",
+    gaps = customer_quarters(ledger).select(
+        F.col("quarter_start").alias("since"),
+        F.lead("quarter_start").over(in_turn).alias("until"),
         "term_days",
-        from_term.alias("from_term"),
-        F.lead("quarter_start").over(in_turn).alias("next_quarter"),
         F.lead("term_days").over(in_turn).alias("next_term"),
+        (F.row_number().over(in_turn) == 1).alias("is_first"),
     )
-    last_quarter = ledger.agg(F.max("order_date").alias("order_date")).select(order_quarter())
+    quarter, since, until = F.col("quarter_start"), F.col("since"), F.col("until")
+    term, next_term = F.col("term_days"), F.col("next_term")
+    from_term = F.when(quarter == add_quarters(since, 1), term).when(quarter > since, INACTIVE)
+    to_term = F.when(quarter == since, term).when(quarter == until, next_term).otherwise(INACTIVE)
+    quarters = F.sequence(since, F.coalesce(until, "last"), F.expr("INTERVAL 3 MONTHS"))
+    # Customers with the same gap between two ordering quarters are counted before it is filled.
     return (
-        moves.groupBy(*moves.columns)
-        .agg(F.count("*").alias("customer_count"))
-        .withColumn("last_quarter", last_quarter.scalar())
+        gaps.groupBy(*gaps.columns)
+        .count()
+        .withColumn("last", ledger.agg(quarter_start(F.max("order_date"))).scalar())
+        .withColumn("quarter_start", F.explode(quarters))
+        .where(F.col("is_first") | (quarter > since))
+        .groupBy(
+            quarter,
+            (quarter == F.col("last")).alias("is_last"),
+            from_term.alias("from_term"),
+            to_term.alias("to_term"),
+        )
+        .agg(F.sum("count").alias("customer_count"))
     )
 
 
 def term_transitions(ledger: DataFrame) -> DataFrame:
     """Per quarter, the customers who gain, keep or lose a term; term 0 means no orders."""
-    after = add_quarters("quarter_start", 1)
-    pauses = ~F.col("next_quarter").eqNullSafe(after) & (after <= F.col("last_quarter"))
-    arrival = F.struct("quarter_start", "from_term", F.col("term_days").alias("to_term"))
-    departure = F.struct(
-        after.alias("quarter_start"),
-        F.col("term_days").alias("from_term"),
-        F.lit(INACTIVE).alias("to_term"),
-    )
-    transitions = F.when(pauses, F.array(arrival, departure)).otherwise(F.array(arrival))
     return (
         term_moves(ledger)
-        .select(F.inline(transitions), "customer_count")
+        .fillna({"from_term": INACTIVE})
+        .where((F.col("from_term") != INACTIVE) | (F.col("to_term") != INACTIVE))
         .groupBy("quarter_start", "from_term", "to_term")
         .agg(F.sum("customer_count").alias("customer_count"))
     )

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.models.forecasts import cash_receipts_forecast
+from duebook.models.cash import cash_receipts_forecast
 from duebook.models.payments import days_to_pay_model, late_payment_model
 from duebook.models.recommendations import product_recommendations
 from duebook.models.segments import TRAITS, payer_segments
