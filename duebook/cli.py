@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -35,6 +36,8 @@ _VALUE_SYNTAX = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
     run(SparkSession.getActiveSession() or build_session(), arguments)
 
 
@@ -69,6 +72,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         warehouse.publish(report_table(function.__name__), result).show(truncate=False)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
+    elif result:
+        print(*result, sep="\n")
 
 
 def _add_common_options(command: argparse.ArgumentParser) -> None:

@@ -37,6 +37,7 @@ JOBS = (
     audits.audit_constraints,
     audits.quarantine_broken_keys,
     publishing.scan_table,
+    publishing.list_unused,
     stream_ledger_upkeep,
     stream_order_terms,
     stream_payment_corrections,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from duebook.sources.schemas import LEDGER_COLUMNS
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 
 def publish_ledger(
     warehouse: Warehouse, delivered_orders: DataFrame, calendar: BusinessCalendar
@@ -75,6 +78,7 @@ def backfill_ledger(
         raise ValueError(f"a step needs at least one quarter, got {quarters_per_step}")
     period = backfill_quarters(begin, end, today)
     if period is None:
+        _LOG.warning("nothing to backfill from %s to %s as of %s", begin, end, today)
         return
     note = f"backfill of {period} goes on at "
     progress = warehouse.ledger.latest().progress or ""
@@ -82,6 +86,7 @@ def backfill_ledger(
     while start < period.end:
         step = Period(start, min(period.end, last_of_quarter(start, quarters_per_step - 1)))
         start = step.end + timedelta(days=1)
+        _LOG.info("backfilling %s", step)
         stored = warehouse.read_ledger(step.with_history())
         redone = rederive(stored, calendar, step.contains("order_date"))
         _store_quarters(warehouse, redone, step, f"{note}{start}" if start < period.end else None)

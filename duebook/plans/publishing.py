@@ -1,4 +1,4 @@
-"""Jobs on whole tables: writing several at once, and reading one back."""
+"""Jobs on whole tables: writing several at once, reading one back, listing its leftovers."""
 
 from __future__ import annotations
 
@@ -28,3 +28,11 @@ def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dic
 def scan_table(warehouse: Warehouse, name: str) -> DataFrame:
     """Read one whole stored table."""
     return warehouse.read(name)
+
+
+def list_unused(warehouse: Warehouse, name: str) -> list[str]:
+    """List the folders that a table no longer needs, for a retention job to remove.
+
+    Leave them until no job that started before the table's last change is still running.
+    """
+    return warehouse.table(name).unused_paths()

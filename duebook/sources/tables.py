@@ -8,6 +8,7 @@ folders that make up the table. A table has one writer at a time, and nothing is
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
 
+# A partition that appends have spread over this many folders is rewritten with the next change.
 MOST_PIECES = 16
 
 _PARTITION = "part"
 _WRITE = "write"
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -120,9 +123,13 @@ class StoredTable:
         self._commit(base, kept, rows, progress)
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for whoever looks after retention."""
-        used = {folder.partition("/")[0] for folder in self.latest().folders}
-        return [f"{self.path}/{name}" for name in self._folder("").names() if name not in used]
+        """Folders that are not part of the table: replaced, abandoned or still being written."""
+        used = set(self.latest().folders)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = [name for name in self._folder("").names() if name not in partly_used]
+        for write in partly_used:
+            found += [f"{write}/{name}" for name in self._folder(write).names()]
+        return sorted(f"{self.path}/{folder}" for folder in found if folder not in used)
 
     def _commit(
         self, base: Commit, kept: Collection[str], rows: DataFrame, progress: str | None
@@ -144,6 +151,7 @@ class StoredTable:
     def _publish(self, commit: Commit) -> None:
         name = f"{commit.version:012d}.json"
         self._folder("_commits").create_text(name, json.dumps(asdict(commit)))
+        _LOG.info("committed version %d of %s", commit.version, self.path)
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")

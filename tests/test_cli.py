@@ -30,6 +30,14 @@ def test_options_take_the_types_of_the_functions_arguments():
         parse(["backfill-ledger", *FOLDERS, "--begin", "2012-01-01"])
 
 
+def test_leftover_folders_are_printed(spark, warehouse, capsys):
+    for size in (1, 2):
+        warehouse.publish("numbers", spark.range(size))
+    main(["list-unused", "--name", "numbers", "--source", "in", "--warehouse", warehouse.folder])
+    (printed,) = capsys.readouterr().out.splitlines()
+    assert printed.startswith(f"{warehouse.folder}/numbers/write=1_")
+
+
 def test_load_backfill_report_stream_and_export(spark, awkward_folder, warehouse, tmp_path):
     def run(line):
         main([*line.split(), "--source", awkward_folder, "--warehouse", warehouse.folder])

@@ -58,7 +58,9 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     files_before = set(table.read().inputFiles())
     upsert(table, frame(spark, [(1, 1, 11), (4, 1, 40)], SCHEMA))
     assert sorted_rows(table.read()) == [(None, 1, 5), (1, 1, 11), *FIRST_ROWS[2:], (4, 1, 40)]
-    assert len(files_before & set(table.read().inputFiles())) == 2
+    (replaced_file,) = files_before - set(table.read().inputFiles())
+    (unused,) = table.unused_paths()
+    assert unused.endswith("part=1") and unused in replaced_file
 
 
 def test_a_moved_row_empties_its_partition_and_is_appended_to_the_other(spark, table):
