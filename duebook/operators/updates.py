@@ -15,6 +15,7 @@ from duebook.operators.orders import orders_in_period
 from duebook.operators.terms import assign_terms, derive_entitlements, with_term
 from duebook.periods import Period, first_of_quarter, last_of_quarter
 from duebook.sources.schemas import LEDGER_COLUMNS
+from duebook.sources.scratch import materialize
 
 
 def seed_terms(ledger: DataFrame, through: date, term: int = STANDARD_TERM) -> DataFrame:
@@ -77,17 +78,16 @@ def revised_rows(
     quarter on.
     """
     starts = touched.groupBy("customer_id").agg(quarter_start(F.min("order_date")).alias("_from"))
-    merged = ledger.join(changes, "order_id", "left_anti").unionByName(
-        changes.drop("term_days", "due_date"), allowMissingColumns=True
-    )
-    outcome = F.struct("term_days", "due_date")
-    history = (
-        join_skewed(merged, starts, "customer_id")
+    kept = (
+        join_skewed(ledger, starts, "customer_id")
         .where(F.col("order_date") >= add_quarters("_from", -1))
-        .withColumn("_stored", outcome)
+        .join(changes, "order_id", "left_anti")
     )
-    redo = F.col("order_date") >= F.col("_from")
-    repaired = rederive(history, calendar, redo)
+    added = join_skewed(changes.drop("term_days", "due_date"), starts, "customer_id")
+    history = materialize(kept.unionByName(added, allowMissingColumns=True))
+
+    redo, outcome = F.col("order_date") >= F.col("_from"), F.struct("term_days", "due_date")
+    repaired = rederive(history.withColumn("_stored", outcome), calendar, redo)
     return repaired.where(redo & (outcome != F.col("_stored"))).select(*LEDGER_COLUMNS)
 
 

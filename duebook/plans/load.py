@@ -11,7 +11,7 @@ from duebook.operators.joins import join_skewed
 from duebook.operators.loading import load_table
 from duebook.operators.quarantine import quarantined_rows, sound_rows
 from duebook.plans.publishing import publish_tables
-from duebook.sources.merges import insert_new, upsert
+from duebook.sources.merges import insert_new, read_near, upsert
 from duebook.sources.schemas import SALES_TABLES
 from duebook.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def upsert_customers(warehouse: Warehouse, customer_versions: DataFrame) -> Data
     versions = warehouse.table("customer_versions").create_if_missing()
     current = warehouse.table("current_customers").create_if_missing()
     insert_new(versions, customer_versions.distinct())
-    nearby = versions.read(versions.partitions_of(customer_versions))
+    nearby = read_near(versions, customer_versions)
     delivered = customer_versions.select("customer_id").distinct()
     upsert(current, current_customers(join_skewed(nearby, delivered, "customer_id")))
     return current.read()

@@ -10,7 +10,7 @@ from duebook.operators.entries import invalid_entries, latest_entries, valid_ent
 from duebook.operators.loading import assign_surrogate_keys
 from duebook.operators.updates import revised_rows
 from duebook.periods import Period
-from duebook.sources.merges import insert_new, replace_rows, upsert
+from duebook.sources.merges import insert_new, read_near, replace_rows, upsert
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Warehouse
 
@@ -48,11 +48,9 @@ def add_orders(warehouse: Warehouse, orders: DataFrame, calendar: BusinessCalend
     An order that is delivered again is a copy, so only its own quarter is searched for it. A
     quarter is rewritten only if one of its stored rows gets another term.
     """
-    ledger = warehouse.ledger
-    stored = ledger.read(ledger.partitions_of(orders))
-    added = materialize(orders.join(stored, "order_id", "left_anti"))
+    added = materialize(orders.join(read_near(warehouse.ledger, orders), "order_id", "left_anti"))
     revised = _revisions(warehouse, added, added, calendar)
-    replace_rows(ledger, old=revised.join(added, "order_id", "left_anti"), new=revised)
+    replace_rows(warehouse.ledger, old=revised.join(added, "order_id", "left_anti"), new=revised)
 
 
 def merge_order_entries(

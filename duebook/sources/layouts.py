@@ -88,6 +88,9 @@ LAYOUTS = {name: Layout(schema) for name, schema in STORED_SCHEMAS.items()} | {
     # What they remember between micro-batches
     "state/seen_corrections": keyed_by_id(f"{_COUNTED_CORRECTIONS}, {_ARRIVAL}", "correction_id"),
     "state/latest_corrections": keyed_by_id(_CORRECTIONS, "order_id"),
+    "state/due_dates": keyed_by_id(
+        "order_id bigint, customer_id bigint, order_date date, due_date date", "order_id"
+    ),
     "state/seen_orders": keyed_by_id(f"order_id bigint, {_DAILY_TOTALS}, {_ARRIVAL}", "order_id"),
     "state/seen_lines": keyed_by_id(f"line_id bigint, {_PRODUCT_TOTALS}, {_ARRIVAL}", "line_id"),
     "state/order_quarters": keyed_by_id("order_id bigint, quarter_start date", "order_id"),

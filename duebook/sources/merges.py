@@ -13,10 +13,22 @@ from pyspark.sql import functions as F
 from duebook.sources.tables import StoredTable
 
 
+def read_near(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The part of a table that can hold the keys of ``rows``.
+
+    Only their partitions are opened, and within these only the files in their range of ids.
+    """
+    key = F.col(table.key[0])
+    spans = rows.groupBy(table.partition_by).agg(F.min(key), F.max(key)).collect()
+    ids = [bound for _, *bounds in spans for bound in bounds if bound is not None]
+    in_range = key.between(min(ids), max(ids)) if ids else F.lit(False)
+    return table.read([partition for partition, *_ in spans]).where(in_range | key.isNull())
+
+
 def insert_new(table: StoredTable, rows: DataFrame) -> None:
     """Append those of the distinct ``rows`` whose key the table lacks. Nulls compare equal."""
     if table.partitions():
-        stored = table.read(table.partitions_of(rows))
+        stored = read_near(table, rows)
         stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in table.key]
         rows = rows.join(stored_keys, same_key, "left_anti")

@@ -38,18 +38,21 @@ def stream_overdue_payments(
 ) -> StreamingQuery:
     """Keep ``late_payments`` current as corrections add, change and withdraw its rows.
 
-    The list starts from the stored ledger, whose due dates stay as they are.
+    The list covers the orders that are in the stored ledger when the job first starts. Their due
+    dates stay as they are then, and are kept by order id so that no micro-batch scans the ledger.
     """
     latest = warehouse.table("state/latest_corrections").create_if_missing()
-    listed = warehouse.table("late_payments")
+    due_dates, listed = warehouse.table("state/due_dates"), warehouse.table("late_payments")
     if not listed.exists():
-        listed.replace(overdue_payments(warehouse.ledger.read()))
+        ledger = warehouse.ledger.read()
+        due_dates.replace(ledger.select("order_id", "customer_id", "order_date", "due_date"))
+        listed.replace(overdue_payments(ledger))
 
     def apply(batch: DataFrame) -> None:
         combine(latest, batch, latest_correction())
-        touched = batch.select("order_id").distinct()
-        payments = latest.read(latest.partitions_of(batch)).join(touched, "order_id")
-        orders = payments.join(warehouse.ledger.read().drop("paid_date"), "order_id")
+        touched, partitions = batch.select("order_id").distinct(), latest.partitions_of(batch)
+        payments = latest.read(partitions).join(touched, "order_id")
+        orders = payments.join(due_dates.read(partitions), "order_id")
         replace_rows(listed, old=touched, new=overdue_payments(orders))
 
     stream = extracts.stream("payment_corrections")

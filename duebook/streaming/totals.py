@@ -12,7 +12,7 @@ from duebook.operators.joins import join_skewed
 from duebook.operators.loading import load_orders
 from duebook.operators.orders import distinct_lines
 from duebook.sources.extracts import Extracts
-from duebook.sources.merges import insert_new
+from duebook.sources.merges import insert_new, read_near
 from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.batches import count_once, start_job
@@ -68,10 +68,10 @@ def stream_product_totals(
     def apply(batch: DataFrame) -> None:
         is_line = F.col("line_id").isNotNull()
         insert_new(known, batch.where(~is_line).select(*orders.columns).distinct())
-        partitions = known.partitions_of(batch)
+        partitions = waiting.partitions_of(batch)
         arrived = batch.where(is_line).select(*lines.columns)
         pool = distinct_lines(arrived.union(waiting.read(partitions)))
-        placed = materialize(join_skewed(pool, known.read(partitions), "order_id", "left"))
+        placed = materialize(join_skewed(pool, read_near(known, batch), "order_id", "left"))
 
         has_order = F.col("quarter_start").isNotNull()
         counted = placed.where(has_order).withColumn("line_count", F.lit(1).cast("bigint"))
