@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.operators.baskets import Baskets
 from duebook.operators.joins import join_skewed
 from duebook.operators.lineup import Lineup, position
-from duebook.operators.orders import order_items
+from duebook.operators.orders import lines_of, order_items
 from duebook.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
@@ -31,8 +31,7 @@ def product_recommendations(
     Where the rules suggest too few, the products with the most buyers fill the list.
     """
     history = orders.where(F.col("order_date") <= day)
-    bought = join_skewed(order_items(lines), history, "order_id")
-    items = materialize(bought.select("order_id", *_PURCHASE))
+    items = materialize(lines_of(history, order_items(lines)).select("order_id", *_PURCHASE))
     purchases = materialize(items.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
     rules = association_rules(items, fewest_orders, least_confidence)
     suggested = materialize(_best(_score_new_products(purchases, rules), offers))

@@ -52,8 +52,8 @@ def orders_per_customer(orders: DataFrame, before: date) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line once; rows with the same ``line_id`` are copies."""
-    return lines.dropDuplicates(["line_id"])
+    """Each line once. As in ``distinct_orders``, the further columns only help the optimizer."""
+    return lines.dropDuplicates(["line_id", "order_id", "product_id"])
 
 
 def order_items(lines: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def order_items(lines: DataFrame) -> DataFrame:
 
 
 def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct lines of ``orders``, each with the columns of its order."""
-    return join_skewed(distinct_lines(lines), orders, "order_id")
+    """The lines of ``orders``, each with the columns of its order."""
+    return join_skewed(lines, orders, "order_id")
 
 
 def lines_in_period(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from duebook.operators.calendar import BusinessCalendar
 from duebook.operators.integrity import Tables
 from duebook.operators.loading import as_days, load_orders
-from duebook.operators.orders import distinct_orders
+from duebook.operators.orders import distinct_lines, distinct_orders
 from duebook.operators.terms import build_ledger
 from duebook.sources.extracts import Extracts
 from duebook.sources.warehouse import Warehouse
@@ -75,8 +75,8 @@ class Inputs:
 
     @property
     def lines(self) -> DataFrame:
-        """Order lines."""
-        return self._read("order_lines")
+        """Each order line once."""
+        return distinct_lines(self.extracts.read("order_lines"))
 
     @property
     def products(self) -> DataFrame:
@@ -113,5 +113,10 @@ class StoredInputs(Inputs):
         """The stored ledger."""
         return self.warehouse.ledger.read()
 
+    @property
+    def lines(self) -> DataFrame:
+        """The stored order lines, from which the load has removed repeats."""
+        return self.warehouse.read("order_lines")
+
     def _read(self, name: str) -> DataFrame:
         return self.warehouse.read(name)

@@ -52,11 +52,11 @@ def load_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines that a load stores."""
-    return load.accepted_rows("order_lines", inputs(spark, folder).lines)
+    return load.accepted_rows("order_lines", inputs(spark, folder).extracts.read("order_lines"))
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The largest table, the order lines, published as delivered and read back whole."""
+    """The largest table, the order lines, published without repeats and read back whole."""
     warehouse = Warehouse.temporary(spark)
     publishing.publish_tables(warehouse, {"order_lines": inputs(spark, folder).lines})
     return publishing.scan_table(warehouse, "order_lines")

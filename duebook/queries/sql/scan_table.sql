@@ -1 +1 @@
-SELECT * FROM order_lines
+SELECT * FROM {distinct_lines}

@@ -1,5 +1,6 @@
 """Reports, as functions from DataFrames to DataFrames.
 
-Arguments have the same meaning throughout: ``ledger`` and ``orders`` hold each order once, with
-whole days as dates; ``lines``, ``products``, ``customers`` and ``territories`` may repeat rows.
+Arguments have the same meaning throughout. ``ledger``, ``orders`` and ``lines`` hold each row once,
+as stored tables do; for raw extracts see ``distinct_orders`` and ``distinct_lines``. ``products``,
+``customers`` and ``territories`` may repeat rows. Business dates are whole days.
 """

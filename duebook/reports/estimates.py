@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import quarter_number
 from duebook.functions.money import divide_whole
 from duebook.functions.payments import days_late, is_late, order_quarter
-from duebook.operators.joins import join_skewed
 from duebook.operators.orders import lines_of, order_items
 from duebook.sources.scratch import materialize
 
@@ -31,7 +30,7 @@ def approx_product_buyers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Orders come out exact, because each is left with one row per product before the join.
     """
     return (
-        join_skewed(order_items(lines), orders, "order_id")
+        lines_of(orders, order_items(lines))
         .groupBy("product_id")
         .agg(
             F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("approx_customers"),

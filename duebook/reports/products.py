@@ -20,13 +20,7 @@ from duebook.functions.payments import days_late
 from duebook.operators.baskets import PAIR, Baskets
 from duebook.operators.components import connected_components
 from duebook.operators.joins import join_skewed
-from duebook.operators.orders import (
-    distinct_lines,
-    lines_in_period,
-    lines_of,
-    order_items,
-    product_names,
-)
+from duebook.operators.orders import lines_in_period, lines_of, order_items, product_names
 from duebook.periods import Period
 from duebook.sources.scratch import materialize
 
@@ -125,14 +119,10 @@ def product_late_exposure(ledger: DataFrame, lines: DataFrame, day: date) -> Dat
 
 def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each order's total beside the sum of its lines, including orders known to one side only."""
-    summed = (
-        distinct_lines(lines)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("line_total").alias("priced_lines"),
-            money_sum("line_total").alias("lines_total"),
-        )
+    summed = lines.groupBy("order_id").agg(
+        F.count("*").alias("lines"),
+        F.count("line_total").alias("priced_lines"),
+        money_sum("line_total").alias("lines_total"),
     )
     headers = orders.select("order_id", "total_due", F.lit(True).alias("has_header"))
     status = (

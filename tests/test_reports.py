@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from duebook.operators.orders import distinct_lines
 from duebook.periods import Period
 from duebook.reports.customers import customer_receivables, customer_statistics
 from duebook.reports.lateness import overdue_payments
@@ -37,7 +38,7 @@ def lines(spark):
         (5, 17, 20, 4, 25, 100),
         (6, 4, 10, 9, 10, 90),
     ]
-    return frame(spark, rows * 2, "order_lines")
+    return distinct_lines(frame(spark, rows * 2, "order_lines"))
 
 
 @pytest.fixture
