@@ -30,7 +30,8 @@ def payment_anomalies(
     """The recorded payments and the corrections that stand out, with the first ``reason``.
 
     - ``backdating_wins_term``, ``withdrawal_wins_term``: a correction to an earlier date, or to
-      unpaid, makes the order the only one of its quarter to earn the extended term.
+      unpaid, lets the order earn the extended term, which no other ledger order of the customer
+      earns in that quarter.
     - ``paid_before_order``: the paid date lies before the order date.
     - ``dated_in_future``: a correction names a day that had not come when it was made.
     - ``unusually_early``, ``unusually_late``: the delay is ``threshold`` robust standard deviations

@@ -4,7 +4,7 @@ A small order is kept as one short list, which yields a bounded number of candid
 Large orders go through prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): two products
 that share ``t`` orders still share one when each holds back its ``t - 1`` largest. Candidates come
 from what remains, and the orders held back are then looked up for those candidates only. So an
-order that holds the whole catalogue costs one row per product, and no pair is ever missed.
+order far larger than the rest costs one row per product, and no pair is ever missed.
 """
 
 from __future__ import annotations
@@ -20,24 +20,27 @@ from duebook.sources.scratch import materialize
 PAIR = ["product_a", "product_b"]
 
 _ITEM = ["order_id", "product_id"]
+_BLOCK = ["order_id", "block"]
 
 
 @dataclass(frozen=True)
 class Baskets:
     """The different products of each order.
 
-    ``lists`` has one list of ``products`` for each order with at most ``small`` of them.
-    ``large_items`` has one row for each product of any other order, with that order's ``size``.
-    The limit only steers how the work is divided and has no effect on results.
+    ``lists`` has one list of ``products`` for each small order. ``large_items`` has one row for
+    each product of any other order, with that order's ``size``.
     """
 
     lists: DataFrame
     large_items: DataFrame
-    small: int
 
     @classmethod
     def of(cls, items: DataFrame, small: int = 32) -> Baskets:
-        """Gather distinct pairs of ``order_id`` and ``product_id``, which are read three times."""
+        """Gather distinct pairs of ``order_id`` and ``product_id``, which are read three times.
+
+        Orders with at most ``small`` products count as small. That limit only steers how the work
+        is divided and has no effect on results.
+        """
         large_orders = materialize(items.groupBy("order_id").count().where(F.col("count") > small))
         lists = (
             join_skewed(items, large_orders, "order_id", "left_anti")
@@ -47,7 +50,7 @@ class Baskets:
         large_items = join_skewed(items, large_orders, "order_id").select(
             *_ITEM, F.col("count").alias("size")
         )
-        return cls(materialize(lists.select("products")), materialize(large_items), small)
+        return cls(materialize(lists.select("products")), materialize(large_items))
 
     def order_count(self) -> Column:
         """The number of orders, as a value to use in any query."""
@@ -68,7 +71,7 @@ class Baskets:
         held_back = materialize(_largest_orders(self.large_items, at_least - 1))
         held_items = held_back.select("product_id", F.explode("held").alias("order_id"))
         remaining = self.large_items.join(held_items, _ITEM, "left_anti")
-        meetings = _meetings_in_lists(self.lists).union(_meetings_in_blocks(remaining, self.small))
+        meetings = _meetings_in_lists(self.lists).union(_meetings_in_blocks(remaining))
         pairs = _verify(meetings.groupBy(*PAIR).count(), held_back, self.large_items, at_least)
         popularity = self.popularity()
         for product, orders in zip(PAIR, ("orders_a", "orders_b")):
@@ -95,9 +98,13 @@ def _meetings_in_lists(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _meetings_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
-    """Candidates from large orders, each cut into blocks that go to different tasks."""
-    blocks = F.ceil(F.col("size") / block_size)
+def _meetings_in_blocks(items: DataFrame) -> DataFrame:
+    """Candidates from large orders. Each product resides in one block of its order and visits all.
+
+    The input is tiny beside the work it makes, so Spark is kept from broadcasting it or merging
+    its partitions, either of which would leave that work to one task.
+    """
+    blocks = F.ceil(F.sqrt("size"))
     visitors = items.select(
         "order_id",
         F.col("product_id").alias("product_a"),
@@ -108,7 +115,8 @@ def _meetings_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
         F.col("product_id").alias("product_b"),
         F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
     )
-    met = visitors.join(residents, ["order_id", "block"])
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = visitors.repartition(tasks, *_BLOCK).join(residents.hint("merge"), _BLOCK)
     return met.where(F.col("product_a") < F.col("product_b")).select(*PAIR)
 
 

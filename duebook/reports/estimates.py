@@ -59,7 +59,10 @@ def approx_late_payers(ledger: DataFrame) -> DataFrame:
 def approx_overdue_quantiles(
     ledger: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of days late and, independently, of late amounts, per quarter and term."""
+    """Percentiles of days late and, independently, of late amounts, per quarter and term.
+
+    Each is a value that occurs in the group. Amounts keep fifteen significant digits.
+    """
     shares = [percent / 100 for percent in percents]
     quantiles = F.arrays_zip(F.lit(list(percents)).alias("pct"), "overdue_days", "total_due")
     return (

@@ -19,6 +19,7 @@ DATE_TEXTS = [None, "", "", " 20140105", "20140105\n", "2014015", "20140229", "1
 DATE_TEXTS += ["00000000", "２０１４０１０５", "+0140105", "2014-1-5"]
 DATE_TEXTS += ["17530101", "20120229", "24001231"]
 
+_LARGE_ORDERS = (800, 802)
 _TOTALS = ["0", "100", "-100", "33.3333", "0.0001", "-7.5", "98765432.1234"]
 _STAMPS = [datetime(2010, 1, 1), datetime(2012, 5, 5, 5, 5, 5, 5), datetime(2012, 5, 5, 5, 5, 5, 6)]
 
@@ -80,9 +81,11 @@ def _order(pick, order_id):
 
 def _line(pick, line_id):
     order_id = _skewed(pick, HOT_ORDER, range(-30, 700))
-    related = range(order_id % 40 * 3, order_id % 40 * 3 + 4)
-    if order_id == HOT_ORDER or line_id % 10 == 0:
-        order_id, related = order_id if line_id % 10 else 800 + line_id % 4, range(-1, 120)
+    if line_id % 10 == 0:
+        order_id = _LARGE_ORDERS[line_id // 10 % 2]
+    # Neighbouring families share a product, which chains them. Large orders draw on all products.
+    family = range(order_id % 40 * 3, order_id % 40 * 3 + 4)
+    related = range(-1, 120) if order_id in (HOT_ORDER, *_LARGE_ORDERS) else family
     value = pick.choice([None, *_TOTALS])
     quantity = pick.choice([None, -2, 0, 1, 1, 2, 2**31 - 1])
     return line_id, order_id, _skewed(pick, HOT_PRODUCT, related), quantity, value, value
