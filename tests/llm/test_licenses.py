@@ -48,7 +48,8 @@ def test_spans_point_into_the_original_text():
     text = "É😀: the GNU  Genral\nPublic-Licence, or (CC BY-NC)."
     count, found = NoticeFinder(NOTICES).find(text)
     assert count == 10
-    assert [(label, word, text[start:end], edits) for label, _, word, start, end, edits in found] == [
+    quoted = [(label, word, text[start:end], edits) for label, _, word, start, end, edits in found]
+    assert quoted == [
         ("gpl", 2, "GNU  Genral\nPublic-Licence", 2),
         ("cc-by", 7, "CC BY", 0),
         ("cc-by-nc", 7, "CC BY-NC", 0),

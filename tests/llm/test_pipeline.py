@@ -25,7 +25,10 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     texts = {at: prose(at, 60) + " grobnik" * (at % 4 == 0) for at in range(200)}
     texts |= {200: texts[1].upper(), 201: None, 202: "", 203: "ask jo@example.org now"}
     texts |= {204: prose(204, 30_000, vocabulary=5), None: "no id"}
-    rows = [(at, text, None, (None, "a", "b")[len(text or "") % 3], 0, "x", "y", "z") for at, text in texts.items()]
+    rows = [
+        (at, text, None, (None, "a", "b")[len(text or "") % 3], 0, "x", "y", "z")
+        for at, text in texts.items()
+    ]
     labels = [(at, int(at % 4 == 0)) for at in range(160)]
     docs = write_corpus(spark, tmp_path, [*rows, rows[2]], labels)
 
