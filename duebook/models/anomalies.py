@@ -9,7 +9,6 @@ from duebook.functions.payments import (
     days_to_pay,
     earns_extension,
     is_unpaid,
-    log_days,
     order_quarter,
 )
 from duebook.operators.corrections import changes_paid_date, line_up_corrections
@@ -43,7 +42,7 @@ def payment_anomalies(
     events = stored.where(~is_unpaid()).unionByName(
         _effective_corrections(stored, corrections), allowMissingColumns=True
     )
-    deviation = (log_days(days_to_pay()) - log_days(F.col("typical_days"))) / F.col("spread")
+    deviation = (_log_days(days_to_pay()) - _log_days(F.col("typical_days"))) / F.col("spread")
     return (
         join_skewed(events, _habits(stored, fewest_payments), "customer_id", "left")
         .withColumn("deviation", deviation)
@@ -85,7 +84,7 @@ def _habits(ledger: DataFrame, fewest_payments: int) -> DataFrame:
     """Each regular customer's median days to pay, and the spread of their logarithms."""
     # An exact percentile keeps one counter per different number of days, not one per order.
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    spread = (log_days(upper) - log_days(lower)) / _QUARTILE_SPAN
+    spread = (_log_days(upper) - _log_days(lower)) / _QUARTILE_SPAN
     return (
         ledger.groupBy("customer_id")
         .agg(
@@ -110,3 +109,8 @@ def _reason(threshold: float) -> Column:
         .when(F.col("deviation") <= -threshold, "unusually_early")
         .when(F.col("deviation") >= threshold, "unusually_late")
     )
+
+
+def _log_days(days: Column) -> Column:
+    """A delay on the scale on which delays spread about evenly. Prepayments count as no delay."""
+    return F.log1p(F.when(days < 0, 0).otherwise(days))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import quarter_number
-from duebook.functions.payments import STANDARD_TERM, days_to_pay, is_unpaid, log_days
+from duebook.functions.payments import STANDARD_TERM, days_to_pay, is_unpaid
 from duebook.operators.joins import join_skewed
 
 # A customer without history is taken to pay on the standard term. That belief weighs as much as
@@ -17,11 +17,23 @@ _PRIOR_PAYMENTS = 0.25
 # Weight of the long-run habit, in payments, against the payments of the last year.
 _LONG_RUN_PAYMENTS = 4.0
 _RECENT_QUARTERS = 4
+# Delays within about this many days of zero are taken as they are, and longer ones are compressed.
+_LINEAR_DAYS = 14.0
+
+
+def scaled_days(days: Column) -> Column:
+    """A delay of either sign, on a scale on which a few extreme ones do not dominate a mean."""
+    return F.asinh(days / _LINEAR_DAYS)
+
+
+def unscaled_days(scaled: Column) -> Column:
+    """The inverse of ``scaled_days``."""
+    return F.sinh(scaled) * _LINEAR_DAYS
 
 
 def shows_habit(before: date) -> Column:
-    """Whether the order was paid before a day. A payment in advance shows no habit."""
-    return ~is_unpaid() & (days_to_pay() >= 0) & (F.col("paid_date") < before)
+    """Whether the order was both placed and paid before a day, in either sequence."""
+    return ~is_unpaid() & (F.greatest("order_date", "paid_date") < before)
 
 
 def with_habits(orders: DataFrame, known_before: date) -> DataFrame:
@@ -29,7 +41,7 @@ def with_habits(orders: DataFrame, known_before: date) -> DataFrame:
 
     Orders and payments from ``known_before`` on are never looked at. The added columns are:
 
-    - ``habit``, ``recent_habit``: typical ``log_days`` to pay, overall and over the last year.
+    - ``habit``, ``recent_habit``: typical ``scaled_days`` to pay, overall and over the last year.
     - ``certainty``: from about a half without any payment toward 1 with many.
     - ``open_share``: the share of orders with no payment to go by.
     """
@@ -37,11 +49,11 @@ def with_habits(orders: DataFrame, known_before: date) -> DataFrame:
     unknown = quarter_number(F.lit(known_before - timedelta(days=1))) + 1
     known = F.when(F.col("order_date") < known_before, quarter_number("order_date"))
     dated = orders.withColumn("epoch", known.otherwise(unknown))
-    delay = F.when(shows_habit(known_before), log_days(days_to_pay()))
+    delay = F.when(shows_habit(known_before), scaled_days(days_to_pay()))
     epochs = dated.groupBy("customer_id", "epoch").agg(
         F.count("*").alias("orders"), F.count(delay).alias("payments"), F.sum(delay).alias("delays")
     )
-    habit = _mean_delay(log_days(F.lit(STANDARD_TERM)), _PRIOR_PAYMENTS)
+    habit = _mean_delay(scaled_days(F.lit(STANDARD_TERM)), _PRIOR_PAYMENTS)
     placed, paid = _earlier("orders"), _earlier("payments")
     habits = epochs.select(
         "customer_id",

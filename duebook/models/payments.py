@@ -18,9 +18,8 @@ from duebook.functions.payments import (
     is_extended,
     is_late,
     is_unpaid,
-    log_days,
 )
-from duebook.models.habits import shows_habit, with_habits
+from duebook.models.habits import scaled_days, shows_habit, unscaled_days, with_habits
 from duebook.periods import Period
 from duebook.sources.scratch import materialize
 
@@ -34,7 +33,7 @@ def late_payment_model(ledger: DataFrame, period: Period) -> DataFrame:
     what really happened, for comparison.
     """
     begin, _ = period.bounds()
-    allowed, certainty = log_days(F.datediff("due_date", "order_date")), F.col("certainty")
+    allowed, certainty = scaled_days(F.datediff("due_date", "order_date")), F.col("certainty")
     # The gap between habit and allowance says more, the more payments the habit rests on.
     gaps = [(F.col(habit) - allowed) * certainty for habit in ("habit", "recent_habit")]
     training, wanted = _examples(
@@ -57,9 +56,10 @@ def late_payment_model(ledger: DataFrame, period: Period) -> DataFrame:
 def days_to_pay_model(orders: DataFrame, period: Period) -> DataFrame:
     """For each order of ``period``, after how many days its payment should come.
 
-    A linear regression learns from the orders placed and paid before the period. It works on the
-    logarithm of the days, and so aims at the typical delay rather than at a mean that a few very
-    late payments would pull up. ``actual_days`` is what really happened, null if unpaid.
+    A linear regression learns from all orders placed and paid before the period, prepaid ones
+    included. It works on ``scaled_days``, and so aims at the typical delay rather than at a mean
+    that a few very late payments would pull up. ``actual_days`` is what really happened, null if
+    unpaid.
     """
     begin, _ = period.bounds()
     training, wanted = _examples(
@@ -71,9 +71,9 @@ def days_to_pay_model(orders: DataFrame, period: Period) -> DataFrame:
     )
     predicted = F.lit(float(STANDARD_TERM))
     if not training.isEmpty():
-        labelled = training.withColumn("label", log_days(F.col("actual_days")))
+        labelled = training.withColumn("label", scaled_days(F.col("actual_days")))
         wanted = LinearRegression(regParam=_REGULARISATION).fit(labelled).transform(wanted)
-        predicted = F.expm1("prediction")
+        predicted = unscaled_days(F.col("prediction"))
     return wanted.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 

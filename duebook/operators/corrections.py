@@ -5,26 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.payments import CORRECTION_ORDER, latest_correction
 from duebook.operators.calendar import BusinessCalendar
 from duebook.operators.joins import join_skewed
 from duebook.operators.lineup import Lineup, following, position, previous
 from duebook.operators.updates import rederive
 from duebook.sources.scratch import materialize
 
-CORRECTION_ORDER = ("corrected_at", "correction_id")
-
 
 def distinct_corrections(corrections: DataFrame) -> DataFrame:
     """Each correction once; rows with the same ``correction_id`` are copies."""
     return corrections.dropDuplicates(["correction_id"])
 
 
-def latest_correction() -> list[Column]:
-    """Aggregates that pick the last correction made. A null paid date wins like any other."""
-    latest = F.max(F.struct(*CORRECTION_ORDER, "paid_date"))
-    return [latest[name].alias(name) for name in ("correction_id", "paid_date", "corrected_at")]
-
-
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """The correction that holds for each order: the latest by time, then by number."""
     return corrections.groupBy("order_id").agg(*latest_correction())

@@ -55,7 +55,9 @@ def bootstrap_ledger(
 
     ledger = seed_terms(distinct_orders(delivered_orders), seed.end)
     ledger = refresh_due_dates(ledger, calendar, seed)
-    ledger = rederive(ledger, calendar, trial.contains("order_date"))
+    tried = orders_in_period(ledger, trial.with_history())
+    others = ledger.where(~trial.with_history().contains("order_date"))
+    ledger = rederive(tried, calendar, trial.contains("order_date")).unionByName(others)
     ledger = materialize(correct_payments(ledger, corrections).select(*LEDGER_COLUMNS))
     warehouse.ledger.replace(rederive(ledger, calendar, live.contains("order_date")))
 
@@ -87,9 +89,10 @@ def backfill_ledger(
         step = Period(start, min(period.end, last_of_quarter(start, quarters_per_step - 1)))
         start = step.end + timedelta(days=1)
         _LOG.info("backfilling %s", step)
-        stored = warehouse.read_ledger(step.with_history())
+        pinned = warehouse.pin_ledger()
+        stored = pinned.read_ledger(step.with_history())
         redone = rederive(stored, calendar, step.contains("order_date"))
-        _store_quarters(warehouse, redone, step, f"{note}{start}" if start < period.end else None)
+        _store_quarters(pinned, redone, step, f"{note}{start}" if start < period.end else None)
 
 
 def close_quarter(
@@ -99,7 +102,7 @@ def close_quarter(
 
     Only the stored quarter before it is read, so the cost does not grow with the history.
     """
-    quarter = Period.quarter_of(day)
+    warehouse, quarter = warehouse.pin_ledger(), Period.quarter_of(day)
     placed = distinct_orders(orders_in_period(delivered_orders, quarter))
     rows = warehouse.read_ledger(Period.quarter_of(day, -1)).unionByName(placed)
     _store_quarters(warehouse, rederive(rows, calendar, quarter.contains("order_date")), quarter)
@@ -107,6 +110,7 @@ def close_quarter(
 
 def refresh_stored_terms(warehouse: Warehouse, period: Period) -> None:
     """Apply the term rule once to the stored orders of ``period``. No due date changes."""
+    warehouse = warehouse.pin_ledger()
     stored = warehouse.read_ledger(period.with_history())
     _store_quarters(warehouse, refresh_terms(stored, period), period)
 
@@ -115,6 +119,7 @@ def refresh_stored_due_dates(
     warehouse: Warehouse, calendar: BusinessCalendar, period: Period
 ) -> None:
     """Recompute the due dates of the stored orders of ``period``. No term changes."""
+    warehouse = warehouse.pin_ledger()
     stored = warehouse.read_ledger(period.whole_quarters())
     _store_quarters(warehouse, refresh_due_dates(stored, calendar, period), period)
 

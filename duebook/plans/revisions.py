@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duebook.operators.calendar import BusinessCalendar
 from duebook.operators.corrections import corrected_rows
@@ -17,6 +18,7 @@ from duebook.sources.warehouse import Warehouse
 
 def store_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Overwrite stored paid dates from corrections, leaving terms and due dates as they are."""
+    warehouse = warehouse.pin_ledger()
     corrected = corrected_rows(warehouse.ledger.read(), corrections)
     upsert(warehouse.ledger, materialize(corrected.where("is_changed").drop("is_changed")))
 
@@ -25,9 +27,10 @@ def correct_and_backfill(
     warehouse: Warehouse, corrections: DataFrame, calendar: BusinessCalendar
 ) -> None:
     """Overwrite stored paid dates, and repair every later term and due date that they affect."""
+    warehouse = warehouse.pin_ledger()
     corrected = materialize(corrected_rows(warehouse.ledger.read(), corrections))
     changes = corrected.where("is_changed").drop("is_changed")
-    upsert(warehouse.ledger, _revisions(warehouse, changes, corrected, calendar))
+    upsert(warehouse.ledger, revisions_for(warehouse, changes, corrected, calendar))
 
 
 def merge_orders(warehouse: Warehouse, changes: DataFrame, calendar: BusinessCalendar) -> None:
@@ -35,9 +38,10 @@ def merge_orders(warehouse: Warehouse, changes: DataFrame, calendar: BusinessCal
 
     A replacement may move an order to another customer or quarter; both sides are repaired.
     """
+    warehouse = warehouse.pin_ledger()
     replaced = materialize(warehouse.ledger.read().join(changes, "order_id", "left_semi"))
     touched = replaced.unionByName(changes, allowMissingColumns=True)
-    revised = _revisions(warehouse, changes, touched, calendar)
+    revised = revisions_for(warehouse, changes, touched, calendar)
     repaired = revised.join(changes, "order_id", "left_anti")
     replace_rows(warehouse.ledger, old=replaced.unionByName(repaired), new=revised)
 
@@ -45,14 +49,26 @@ def merge_orders(warehouse: Warehouse, changes: DataFrame, calendar: BusinessCal
 def add_orders(warehouse: Warehouse, orders: DataFrame, calendar: BusinessCalendar) -> None:
     """Add those of the distinct ``orders`` that are not stored yet, and repair later terms.
 
-    An order that is delivered again is a copy, so only its own quarter is searched for it. A
-    quarter is rewritten only if one of its stored rows gets another term.
+    An order that is delivered again is a copy, so only its own quarter is searched for it. Stored
+    rows found there without a term or due date get them. A quarter is rewritten only if one of its
+    stored rows changes.
     """
-    added = materialize(orders.join(read_near(warehouse.ledger, orders), "order_id", "left_anti"))
-    revised = _revisions(warehouse, added, added, calendar)
+    warehouse = warehouse.pin_ledger()
+    nearby = read_near(warehouse.ledger, orders)
+    added = materialize(orders.join(nearby, "order_id", "left_anti"))
+    changes = added.unionByName(nearby.where(_is_incomplete()))
+    revised = revisions_for(warehouse, changes, changes, calendar)
     replace_rows(warehouse.ledger, old=revised.join(added, "order_id", "left_anti"), new=revised)
 
 
+def complete_ledger(warehouse: Warehouse, calendar: BusinessCalendar) -> None:
+    """Derive the terms and due dates that stored orders lack, and repair those that follow."""
+    warehouse = warehouse.pin_ledger()
+    incomplete = warehouse.ledger.read().where(_is_incomplete())
+    if not incomplete.isEmpty():
+        upsert(warehouse.ledger, revisions_for(warehouse, incomplete, incomplete, calendar))
+
+
 def merge_order_entries(
     warehouse: Warehouse, entries: DataFrame, calendar: BusinessCalendar
 ) -> None:
@@ -65,17 +81,18 @@ def merge_order_entries(
     insert_new(warehouse.table("rejected_entries"), invalid_entries(entries))
     valid = valid_entries(entries)
     accepted = warehouse.table("accepted_entries").create_if_missing()
-    unseen = valid.join(accepted.read(), "entry_id", "left_anti")
-    in_use = [warehouse.ledger.read(), accepted.read(), entries]
+    so_far = accepted.pinned()
+    unseen = valid.join(so_far.read(), "entry_id", "left_anti")
+    in_use = [warehouse.ledger.read(), so_far.read(), entries]
     numbered = assign_surrogate_keys(unseen, "order_id", "entry_id", in_use)
-    accepted.append(numbered.drop("is_generated"))
+    so_far.append(numbered.drop("is_generated"))
 
     named = accepted.read().join(valid, "entry_id", "left_semi").select("order_id").distinct()
     changes = latest_entries(accepted.read()).join(named, "order_id", "left_semi")
     merge_orders(warehouse, materialize(changes), calendar)
 
 
-def _revisions(
+def revisions_for(
     warehouse: Warehouse, changes: DataFrame, touched: DataFrame, calendar: BusinessCalendar
 ) -> DataFrame:
     """The ledger rows to store for ``changes``. Quarters that cannot matter are not read."""
@@ -84,3 +101,7 @@ def _revisions(
         return warehouse.ledger.read([])
     stored = warehouse.read_ledger(Period(min(quarters)).with_history())
     return materialize(revised_rows(stored, changes, touched, calendar))
+
+
+def _is_incomplete() -> Column:
+    return F.col("term_days").isNull() | F.col("due_date").isNull()

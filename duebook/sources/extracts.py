@@ -1,12 +1,13 @@
-"""Readers for the raw extracts of the sales database and its two feeds."""
+"""Readers for the raw extracts of the sales database and its three feeds."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from duebook.sources.schemas import EXTRACT_SCHEMAS, SALES_TABLES
+from duebook.sources.schemas import EXTRACT_SCHEMAS, SALES_TABLES, STAMPED_COLUMNS
 
 # Text formats keep microseconds, and fail on a malformed record rather than turn it into nulls.
 _TEXT_OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -42,12 +43,15 @@ class Extracts:
 
     def read(self, name: str) -> DataFrame:
         """One table as delivered, repeated rows included."""
-        return self.spark.read.load(
-            f"{self.folder}/{name}.{self.file_format}",
-            format=self.file_format,
-            schema=EXTRACT_SCHEMAS[name],
-            **FORMAT_OPTIONS[self.file_format],
-        )
+        return self._load(name, EXTRACT_SCHEMAS[name])
+
+    def read_as_given(self, name: str) -> DataFrame:
+        """The same, but without a time stamp column that no file has, instead of nulls for it."""
+        declared = StructType.fromDDL(EXTRACT_SCHEMAS[name])
+        omitted = set(STAMPED_COLUMNS).intersection(declared.names)
+        if omitted:
+            omitted -= set(self._load(name, None, mergeSchema="true").columns)
+        return self._load(name, StructType([one for one in declared if one.name not in omitted]))
 
     def sales_tables(self) -> dict[str, DataFrame]:
         """The six tables of the sales schema as delivered, by name."""
@@ -63,3 +67,8 @@ class Extracts:
             maxBytesPerTrigger=self.batch_bytes,
             **FORMAT_OPTIONS[self.file_format],
         )
+
+    def _load(self, name: str, schema: StructType | str | None, **options: str) -> DataFrame:
+        path = f"{self.folder}/{name}.{self.file_format}"
+        options |= FORMAT_OPTIONS[self.file_format]
+        return self.spark.read.load(path, self.file_format, schema, **options)

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import quarter_start
+from duebook.functions.ordering import busiest_first, customer_report_order, product_report_order
+from duebook.sources import folds
 from duebook.sources.schemas import EXTRACT_SCHEMAS, LEDGER_SCHEMA, STORED_SCHEMAS
 
 _ID_RANGE_BITS = 20
@@ -16,11 +18,14 @@ _ID_PARTITIONS = 4096
 
 
 class Layout(NamedTuple):
-    """Columns, key and partitioning of a stored table."""
+    """The arguments of a ``StoredTable``, and the order in which its rows are ``delivered_by``."""
 
     schema: str | None = None
     key: tuple[str, ...] = ()
     partition_by: Callable[[], Column] | None = None
+    fold: folds.Fold | None = None
+    cluster_by: tuple[str, ...] = ()
+    delivered_by: Callable[[], list[Column]] | None = None
 
 
 def by_quarter(column: str) -> Callable[[], Column]:
@@ -36,12 +41,21 @@ def by_id_range(column: str) -> Callable[[], Column]:
     return lambda: F.pmod(F.shiftright(column, _ID_RANGE_BITS), F.lit(_ID_PARTITIONS))
 
 
-def keyed_by_id(schema: str, key: str) -> Layout:
+def keyed_by_id(schema: str, key: str, fold: folds.Fold | None = None) -> Layout:
     """A table that is looked up and changed by one id column."""
-    return Layout(schema, (key,), by_id_range(key))
+    return Layout(schema, (key,), by_id_range(key), fold)
+
+
+def running_totals(schema: str, key: tuple[str, ...], day: str, amount: str) -> Layout:
+    """A table that sums all other columns by ``key``, partitioned by the quarter of ``day``."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    summed = [name for name in names if name not in key]
+    return Layout(schema, key, by_quarter(day), folds.totals(key, amount, summed))
 
 
 _ARRIVAL = "arrival bigint"
+_REVISION = "revision bigint"
+_HOLIDAY_CHANGES = EXTRACT_SCHEMAS["holiday_changes"]
 _CUSTOMERS = EXTRACT_SCHEMAS["customers"]
 _ENTRIES = EXTRACT_SCHEMAS["order_entries"]
 _CORRECTIONS = "order_id bigint, correction_id bigint, paid_date date, corrected_at timestamp_ntz"
@@ -57,6 +71,38 @@ _PRODUCT_TOTALS = (
 
 LAYOUTS = {name: Layout(schema) for name, schema in STORED_SCHEMAS.items()} | {
     "sales_orders": Layout(LEDGER_SCHEMA, ("order_id",), by_quarter("order_date")),
+    "order_lines": Layout(STORED_SCHEMAS["order_lines"], cluster_by=("order_id", "line_id")),
+    # Sorted reports
+    "reports/customer_statistics": Layout(delivered_by=customer_report_order),
+    "reports/product_statistics": Layout(delivered_by=product_report_order),
+    "reports/orders_per_customer": Layout(delivered_by=busiest_first),
+    # Holiday changes
+    "accepted_holiday_changes": keyed_by_id(_HOLIDAY_CHANGES, "change_id"),
+    "rejected_holiday_changes": keyed_by_id(f"{_HOLIDAY_CHANGES}, reason string", "change_id"),
+    # Recurring runs
+    "kept_corrections": Layout(
+        _CORRECTIONS, ("order_id", "correction_id"), by_id_range("order_id")
+    ),
+    "ledger_changes": Layout(
+        "run_date date, order_id bigint, change_type string, term_days int, due_date date, "
+        "paid_date date",
+        ("order_id", "run_date"),
+        lambda: F.col("run_date"),
+    ),
+    "closed_months": Layout(
+        "territory_id bigint, month_end date, opening_value decimal(19,4), "
+        "restated_value decimal(19,4), invoiced_value decimal(19,4), "
+        "collected_value decimal(19,4), closing_value decimal(19,4)",
+        ("month_end", "territory_id"),
+        by_quarter("month_end"),
+    ),
+    "sales_facts": Layout(
+        "line_id bigint, order_id bigint, customer_id bigint, home_territory_id bigint, "
+        "product_id bigint, product_name string, order_date date, term_days int, due_date date, "
+        "paid_date date, order_qty int, line_total decimal(19,4), billed_value decimal(19,4)",
+        ("line_id",),
+        by_quarter("order_date"),
+    ),
     # Customers
     "customer_versions": Layout(
         _CUSTOMERS, ("customer_id", "territory_id", "modified_at"), by_id_range("customer_id")
@@ -70,26 +116,30 @@ LAYOUTS = {name: Layout(schema) for name, schema in STORED_SCHEMAS.items()} | {
         "entry_id",
     ),
     # What the streaming jobs publish
-    "corrected_payments": keyed_by_id(_COUNTED_CORRECTIONS, "order_id"),
+    "corrected_payments": keyed_by_id(_COUNTED_CORRECTIONS, "order_id", folds.counted_corrections),
     "late_payments": keyed_by_id(
-        "customer_id bigint, order_id bigint, overdue_days int", "order_id"
+        f"customer_id bigint, order_id bigint, overdue_days int, {_REVISION}",
+        "order_id",
+        folds.still_late,
     ),
     "order_quotes": keyed_by_id(
         "entry_id bigint, customer_id bigint, order_date date, term_days int, due_date date",
         "entry_id",
     ),
     "unquoted_entries": keyed_by_id(f"{_ENTRIES}, reason string", "entry_id"),
-    "daily_order_value": Layout(
-        _DAILY_TOTALS, ("order_day", "territory_id"), by_quarter("order_day")
+    "daily_order_value": running_totals(
+        _DAILY_TOTALS, ("order_day", "territory_id"), "order_day", "orders_value"
     ),
-    "quarterly_product_totals": Layout(
-        _PRODUCT_TOTALS, ("product_id", "quarter_start"), by_quarter("quarter_start")
+    "quarterly_product_totals": running_totals(
+        _PRODUCT_TOTALS, ("product_id", "quarter_start"), "quarter_start", "total_value"
     ),
     # What they remember between micro-batches
     "state/seen_corrections": keyed_by_id(f"{_COUNTED_CORRECTIONS}, {_ARRIVAL}", "correction_id"),
-    "state/latest_corrections": keyed_by_id(_CORRECTIONS, "order_id"),
+    "state/latest_corrections": keyed_by_id(_CORRECTIONS, "order_id", folds.last_correction),
     "state/due_dates": keyed_by_id(
-        "order_id bigint, customer_id bigint, order_date date, due_date date", "order_id"
+        f"order_id bigint, customer_id bigint, due_date date, paid_date date, {_REVISION}",
+        "order_id",
+        folds.last_revision,
     ),
     "state/seen_orders": keyed_by_id(f"order_id bigint, {_DAILY_TOTALS}, {_ARRIVAL}", "order_id"),
     "state/seen_lines": keyed_by_id(f"line_id bigint, {_PRODUCT_TOTALS}, {_ARRIVAL}", "line_id"),

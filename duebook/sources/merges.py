@@ -1,13 +1,12 @@
 """Changes to stored tables by key. Each is one commit and touches only the partitions it must.
 
-The given rows are evaluated more than once, so materialize them first if they are costly.
+The given rows are evaluated more than once, so materialize them first if they are costly. If they
+were computed from the table itself, pin it before reading them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.sources.tables import StoredTable
@@ -27,6 +26,7 @@ def read_near(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 def insert_new(table: StoredTable, rows: DataFrame) -> None:
     """Append those of the distinct ``rows`` whose key the table lacks. Nulls compare equal."""
+    table = table.pinned()
     if table.partitions():
         stored = read_near(table, rows)
         stored_keys = stored.select(*(F.col(name).alias(f"_{name}") for name in table.key))
@@ -40,6 +40,7 @@ def replace_rows(table: StoredTable, old: DataFrame, new: DataFrame) -> None:
 
     Only the partitions of ``old`` are rewritten; to the others, new rows are appended.
     """
+    table = table.pinned()
     partitions = table.partitions_of(old)
     kept = table.read(partitions).join(old, list(table.key), "left_anti")
     table.replace_partitions(kept.unionByName(new), partitions)
@@ -50,12 +51,6 @@ def upsert(table: StoredTable, rows: DataFrame) -> None:
     replace_rows(table, rows, rows)
 
 
-def combine(
-    table: StoredTable, rows: DataFrame, aggregates: Sequence[Column], progress: str | None = None
-) -> None:
-    """Merge ``rows`` with the stored ones of the same key, by aggregating them together."""
-    partitions = table.partitions_of(rows)
-    if partitions:
-        stored = table.read(partitions)
-        combined = stored.union(rows.select(*stored.columns)).groupBy(*table.key).agg(*aggregates)
-        table.replace_partitions(combined, partitions, progress)
+def combine(table: StoredTable, rows: DataFrame, progress: str | None = None) -> None:
+    """Merge ``rows`` into a table that folds, by appending one row for each of their keys."""
+    table.append(table.fold(rows), progress)

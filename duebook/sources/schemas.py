@@ -27,10 +27,16 @@ EXTRACT_SCHEMAS = {
         "entry_id bigint, order_id bigint, customer_id bigint, territory_id bigint, "
         "total_due decimal(19,4), order_date string, paid_date date, entered_at timestamp_ntz"
     ),
+    "holiday_changes": (
+        "change_id bigint, holiday_date date, action string, changed_at timestamp_ntz"
+    ),
 }
 
 SALES_TABLES = ("holidays", "territories", "customers", "products", "sales_orders", "order_lines")
 
+# A load fills these with its own time if a source leaves them out.
+STAMPED_COLUMNS = ("modified_at", "order_date")
+
 # The ledger is the stored form of ``sales_orders``: whole days, plus a term and a due date.
 LEDGER_SCHEMA = (
     "order_id bigint, customer_id bigint, territory_id bigint, total_due decimal(19,4), "

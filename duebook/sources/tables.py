@@ -2,7 +2,8 @@
 
 Overwriting Parquet in place loses data if the job stops midway, and cannot read what it replaces.
 So every change is written to a new folder, and only then does a small commit file name the
-folders that make up the table. A table has one writer at a time, and nothing is deleted here.
+folders that make up the table. A change that was computed from an outdated state is refused, and
+nothing is deleted here.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,10 @@ _WRITE = "write"
 _LOG = logging.getLogger(__name__)
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed a table after this one had read it. Running the job again is safe."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. ``progress`` is the writer's note on how far its work had come."""
@@ -40,6 +45,10 @@ class Commit:
         wanted = set(map(str, partitions))
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
+    def keeps_nothing_of(self, version: int) -> bool:
+        """Whether all rows were written after an earlier ``version``."""
+        return all(_version_of(folder) > version for folder in self.folders)
+
     def fragmented_partitions(self) -> set[str]:
         """The partitions that are spread over so many folders that they should be rewritten."""
         pieces = Counter(map(_partition_of, self.folders))
@@ -51,7 +60,11 @@ class StoredTable:
     """A table under ``path``, optionally split into folders by the value of ``partition_by``.
 
     ``partition_by`` must be a date or integer expression with a bounded number of values, none of
-    them null. Without a ``schema``, the table has the columns it was last written with.
+    them null. Without a ``schema``, the table has the columns it was last written with. A table
+    without partitions is sorted across its files by ``cluster_by``, so that scans can skip files.
+
+    A table with a ``fold`` is changed by appending partial rows, which that function reduces to
+    one row per key whenever they are read or rewritten.
     """
 
     spark: SparkSession
@@ -59,9 +72,21 @@ class StoredTable:
     schema: str | None = None
     key: Sequence[str] = ()
     partition_by: Column | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    cluster_by: Sequence[str] = ()
+    pinned_at: Commit | None = None
+
+    def pinned(self) -> StoredTable:
+        """The table as it is now, for any number of reads and then one change.
+
+        That change raises ``ConcurrentChangeError`` if another was committed in between.
+        """
+        return replace(self, pinned_at=self.latest())
 
     def latest(self) -> Commit:
-        """The current state; version 0 if nothing was ever written."""
+        """The current or the pinned state; version 0 if nothing was ever written."""
+        if self.pinned_at:
+            return self.pinned_at
         commits = self._folder("_commits")
         name = commits.last_name()
         return Commit(**json.loads(commits.read_text(name))) if name else Commit()
@@ -87,10 +112,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         folders = commit.folders if partitions is None else commit.folders_of(partitions)
         paths = [f"{self.path}/{name}" for name in folders if _version_of(name) > written_after]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*paths)
+        if paths:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            rows = reader.parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        return self.fold(rows) if self.fold else rows
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows, as text."""
@@ -104,9 +131,9 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(self.latest(), [], rows, progress)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, progress: str | None = None) -> None:
         """Add ``rows`` and keep all others."""
-        self.replace_partitions(rows, [])
+        self.replace_partitions(rows, [], progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection, progress: str | None = None
@@ -118,7 +145,7 @@ class StoredTable:
         base = self.latest()
         fragmented = base.fragmented_partitions().difference(map(str, partitions))
         if fragmented:
-            rows = rows.unionByName(self.read(fragmented))
+            rows = rows.unionByName(self.read(fragmented), allowMissingColumns=bool(self.fold))
         kept = set(base.folders).difference(base.folders_of([*partitions, *fragmented]))
         self._commit(base, kept, rows, progress)
 
@@ -141,6 +168,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         if self.partition_by is None:
+            if self.cluster_by:
+                ranged = rows.repartitionByRange(*self.cluster_by)
+                rows = ranged.sortWithinPartitions(*self.cluster_by)
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
         # Rebalancing merges small partitions into one file and splits large ones across tasks.
@@ -150,7 +180,10 @@ class StoredTable:
 
     def _publish(self, commit: Commit) -> None:
         name = f"{commit.version:012d}.json"
-        self._folder("_commits").create_text(name, json.dumps(asdict(commit)))
+        try:
+            self._folder("_commits").create_text(name, json.dumps(asdict(commit)))
+        except FileExistsError as error:
+            raise ConcurrentChangeError(f"{self.path} has changed since it was read") from error
         _LOG.info("committed version %d of %s", commit.version, self.path)
 
     def _folder(self, name: str) -> Folder:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.periods import Period
 from duebook.sources.layouts import LAYOUTS, Layout
 from duebook.sources.scratch import scratch_path
-from duebook.sources.tables import StoredTable
+from duebook.sources.tables import Commit, StoredTable
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,7 @@ class Warehouse:
 
     spark: SparkSession
     folder: str
+    ledger_pinned_at: Commit | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -27,20 +28,28 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The table ``name``. One without a declared layout, such as a report, is a plain one."""
-        schema, key, partition_by = LAYOUTS.get(name, Layout())
-        return StoredTable(
-            self.spark, f"{self.folder}/{name}", schema, key, partition_by and partition_by()
-        )
+        schema, key, partition_by, fold, cluster_by, _ = LAYOUTS.get(name, Layout())
+        path, partition = f"{self.folder}/{name}", partition_by and partition_by()
+        return StoredTable(self.spark, path, schema, key, partition, fold, cluster_by)
 
     @property
     def ledger(self) -> StoredTable:
         """The orders with their terms and due dates, partitioned by the quarter of the order."""
-        return self.table("sales_orders")
+        return replace(self.table("sales_orders"), pinned_at=self.ledger_pinned_at)
+
+    def pin_ledger(self) -> Warehouse:
+        """This warehouse with its ledger pinned, for a job that reads it and then changes it."""
+        return replace(self, ledger_pinned_at=self.ledger.latest())
 
     def read(self, name: str) -> DataFrame:
         """One whole table."""
         return self.table(name).read()
 
+    def read_in_order(self, name: str) -> DataFrame:
+        """One whole table, sorted if its layout declares an order. Files alone keep none."""
+        order = LAYOUTS.get(name, Layout()).delivered_by
+        return self.read(name).orderBy(*order()) if order else self.read(name)
+
     def read_ledger(self, period: Period = Period()) -> DataFrame:
         """The ledger rows of the orders placed in ``period``. Other quarters are not opened."""
         return self.ledger.read(self.stored_quarters(period)).where(period.contains("order_date"))

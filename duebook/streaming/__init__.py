@@ -2,6 +2,6 @@
 
 None of them may drop a row for being late, so no watermark could bound Spark's state store. They
 remember what they have seen in partitioned tables instead, of which a micro-batch reads only the
-partitions that it touches. Every job treats a repeated row as a no-op, which also makes it safe
-to replay a micro-batch after a stop.
+partitions that it touches, and to which it appends only what it brings. Every job treats a repeated
+row as a no-op, which also makes it safe to replay a micro-batch after a stop.
 """

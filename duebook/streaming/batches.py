@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,17 +40,17 @@ def start_job(
     )
 
 
-def count_once(
-    rows: DataFrame, seen: StoredTable, totals: StoredTable, aggregates: Sequence[Column]
-) -> None:
+def count_once(rows: DataFrame, seen: StoredTable, totals: StoredTable) -> None:
     """Fold into ``totals`` those of the distinct ``rows`` whose key has never been ``seen``.
 
     ``seen`` has the columns of ``totals``, its own key, and ``arrival``: the version that first
     stored the row. ``totals`` notes the last arrival it includes in the very commit that includes
     it. So a stop between the two writes loses nothing, and a replay adds nothing.
     """
-    arrival = seen.latest().version + 1
-    insert_new(seen, rows.withColumn("arrival", F.lit(arrival).cast("bigint")))
+    before = seen.pinned()
+    arrival = before.latest().version + 1
+    insert_new(before, rows.withColumn("arrival", F.lit(arrival).cast("bigint")))
+    seen, totals = seen.pinned(), totals.pinned()
     included = int(totals.latest().progress or 0)
     pending = seen.read(written_after=included).where(F.col("arrival") > included)
-    combine(totals, pending, aggregates, progress=str(seen.latest().version))
+    combine(totals, pending, progress=str(seen.latest().version))

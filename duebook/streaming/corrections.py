@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators.corrections import distinct_corrections, latest_correction
-from duebook.reports.lateness import overdue_payments
+from duebook.functions.payments import days_late, is_late
+from duebook.operators.corrections import correct_payments, distinct_corrections
 from duebook.sources.extracts import Extracts
-from duebook.sources.merges import combine, replace_rows
+from duebook.sources.merges import combine, read_near
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.batches import count_once, start_job
 
@@ -26,8 +26,7 @@ def stream_payment_corrections(
 
     def apply(batch: DataFrame) -> None:
         counted = batch.withColumn("correction_count", F.lit(1).cast("bigint"))
-        aggregates = [*latest_correction(), F.sum("correction_count").alias("correction_count")]
-        count_once(distinct_corrections(counted), seen, current, aggregates)
+        count_once(distinct_corrections(counted), seen, current)
 
     stream = extracts.stream("payment_corrections")
     return start_job(warehouse, "corrected_payments", stream, apply, every)
@@ -38,22 +37,63 @@ def stream_overdue_payments(
 ) -> StreamingQuery:
     """Keep ``late_payments`` current as corrections add, change and withdraw its rows.
 
-    The list covers the orders that are in the stored ledger when the job first starts. Their due
-    dates stay as they are then, and are kept by order id so that no micro-batch scans the ledger.
+    The list follows the stored ledger: orders that other jobs add or change are taken in when this
+    job starts and before each micro-batch, together with corrections that came ahead of them. The
+    job itself never changes a due date.
     """
-    latest = warehouse.table("state/latest_corrections").create_if_missing()
-    due_dates, listed = warehouse.table("state/due_dates"), warehouse.table("late_payments")
-    if not listed.exists():
-        ledger = warehouse.ledger.read()
-        due_dates.replace(ledger.select("order_id", "customer_id", "order_date", "due_date"))
-        listed.replace(overdue_payments(ledger))
+    late_list = _LateList(warehouse)
+    late_list.take_in_ledger()
 
     def apply(batch: DataFrame) -> None:
-        combine(latest, batch, latest_correction())
-        touched, partitions = batch.select("order_id").distinct(), latest.partitions_of(batch)
-        payments = latest.read(partitions).join(touched, "order_id")
-        orders = payments.join(due_dates.read(partitions), "order_id")
-        replace_rows(listed, old=touched, new=overdue_payments(orders))
+        late_list.take_in_ledger()
+        late_list.take_in_corrections(batch)
 
     stream = extracts.stream("payment_corrections")
     return start_job(warehouse, "late_payments", stream, apply, every)
+
+
+class _LateList:
+    """The list, and what it is made from, kept by order id so that no batch scans the ledger.
+
+    The list is written last, and notes in the same commit which ledger version it covers.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._ledger = warehouse.ledger
+        self._corrections = warehouse.table("state/latest_corrections").create_if_missing()
+        self._orders = warehouse.table("state/due_dates")
+        self._listed = warehouse.table("late_payments")
+
+    def take_in_ledger(self) -> None:
+        """Catch up with the ledger, reading only the files written since the version covered."""
+        ledger, covered = self._ledger.pinned(), int(self._listed.latest().progress or 0)
+        version = ledger.latest().version
+        if covered and covered == version:
+            return
+        compared = ["order_id", "customer_id", "due_date", "paid_date"]
+        written = ledger.read(written_after=covered).select(*compared)
+        revision = F.lit(version).cast("bigint")
+        if ledger.latest().keeps_nothing_of(covered):
+            self._orders.replace(written.withColumn("revision", revision))
+            self._listed.replace(self._entries(written, written).dropna(), str(version))
+        else:
+            changed = written.subtract(read_near(self._orders, written).select(*compared))
+            self._orders.append(changed.withColumn("revision", revision))
+            pending = read_near(self._orders, written).where(F.col("revision") > covered)
+            self._listed.append(self._entries(pending, written), str(version))
+
+    def take_in_corrections(self, batch: DataFrame) -> None:
+        """Keep the corrections of ``batch``, and append one entry for each known order in it."""
+        combine(self._corrections, batch)
+        touched = read_near(self._orders, batch).join(
+            batch.select("order_id").distinct(), "order_id"
+        )
+        self._listed.append(self._entries(touched, batch), self._listed.latest().progress)
+
+    def _entries(self, orders: DataFrame, near: DataFrame) -> DataFrame:
+        return correct_payments(orders, read_near(self._corrections, near)).select(
+            "customer_id",
+            "order_id",
+            F.when(is_late(), days_late()).alias("overdue_days"),
+            F.lit(self._listed.latest().version + 1).cast("bigint").alias("revision"),
+        )

@@ -13,7 +13,7 @@ from duebook.operators.loading import load_orders
 from duebook.operators.orders import distinct_orders
 from duebook.operators.terms import assign_terms
 from duebook.plans.ledger import publish_ledger
-from duebook.plans.revisions import add_orders
+from duebook.plans.revisions import add_orders, complete_ledger
 from duebook.sources.extracts import Extracts
 from duebook.sources.merges import insert_new
 from duebook.sources.warehouse import Warehouse
@@ -25,15 +25,18 @@ def stream_ledger_upkeep(
 ) -> StreamingQuery:
     """Keep the stored ledger equal to one built from all orders that have arrived.
 
-    A back-dated order revises its customer's later terms and due dates in the same commit.
+    A back-dated order revises its customer's later terms and due dates in the same commit. Orders
+    that a load has stored without terms get them when the job starts.
     """
-    ledger = warehouse.ledger.create_if_missing()
+    warehouse.ledger.create_if_missing()
+    complete_ledger(warehouse, calendar)
 
     def apply(batch: DataFrame) -> None:
-        if ledger.partitions():
-            add_orders(warehouse, distinct_orders(batch), calendar)
+        pinned = warehouse.pin_ledger()
+        if pinned.ledger.partitions():
+            add_orders(pinned, distinct_orders(batch), calendar)
         else:
-            publish_ledger(warehouse, batch, calendar)
+            publish_ledger(pinned, batch, calendar)
 
     stream = load_orders(extracts.stream("sales_orders"))
     return start_job(warehouse, "ledger", stream, apply, every)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.functions.money import money_sum
 from duebook.functions.payments import order_quarter
 from duebook.operators.joins import join_skewed
 from duebook.operators.loading import load_orders
@@ -38,8 +37,7 @@ def stream_daily_order_value(
     )
 
     def apply(batch: DataFrame) -> None:
-        sums = _sums("orders_value", "order_count", "late_entries")
-        count_once(batch.dropDuplicates(["order_id"]), seen, totals, sums)
+        count_once(batch.dropDuplicates(["order_id"]), seen, totals)
 
     return start_job(warehouse, "daily_order_value", contributions, apply, every)
 
@@ -75,14 +73,9 @@ def stream_product_totals(
 
         has_order = F.col("quarter_start").isNotNull()
         counted = placed.where(has_order).withColumn("line_count", F.lit(1).cast("bigint"))
-        sums = _sums("total_value", "line_count", "total_qty")
-        count_once(counted.drop("order_id"), seen, totals, sums)
+        count_once(counted.drop("order_id"), seen, totals)
         # Lines leave the waiting table last, so a stop before this point cannot lose them.
         waiting.replace_partitions(placed.where(~has_order).drop("quarter_start"), partitions)
 
     both = lines.unionByName(orders, allowMissingColumns=True)
     return start_job(warehouse, "quarterly_product_totals", both, apply, every)
-
-
-def _sums(amount: str, *counts: str) -> list[Column]:
-    return [money_sum(amount).alias(amount), *(F.sum(name).alias(name) for name in counts)]

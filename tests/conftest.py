@@ -30,16 +30,22 @@ def spark():
     return session
 
 
+def samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """Extracts with about 15,000 orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_folder():
     """Extracts with about 150,000 orders, for claims that need many rows to show."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

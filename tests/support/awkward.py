@@ -45,7 +45,8 @@ def awkward_tables(seed=1):
         + [_entry(pick, number) for number in range(150)],
     }
     delivered = {name: _repeated(pick, rows) for name, rows in tables.items()}
-    return delivered | {"holidays": _holidays()}
+    changes = _repeated(pick, [_holiday_change(pick, number) for number in range(120)])
+    return delivered | {"holidays": _holidays(), "holiday_changes": changes}
 
 
 def _holidays():
@@ -54,6 +55,18 @@ def _holidays():
     return list(enumerate([None, *closure, *single, date(1969, 12, 31), date(1970, 1, 2), None]))
 
 
+def _holiday_change(pick, number):
+    around = pick.choice(
+        [date(2011, 6, 30), date(2012, 12, 31), date(2013, 9, 30), date(2014, 6, 13)]
+    )
+    return (
+        number * 31 % 127,
+        None if number % 15 == 0 else around + timedelta(days=pick.randint(-4, 1)),
+        pick.choice([None, "", "ADD", " add", *["add", "withdraw"] * 4]),
+        pick.choice([datetime(2014, 6, 30, 23, 59), datetime(2014, 7, 1), datetime(2014, 10, 9)]),
+    )
+
+
 def _placed(pick):
     if pick.random() < 0.25:
         edges = ["2011-03-01", "2011-12-31", "2014-03-01", "2014-04-01", "2014-06-15", "2014-06-30"]

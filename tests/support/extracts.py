@@ -56,8 +56,7 @@ def write_extracts(folder, tables):
 def run_sql(folder, sql):
     """The result of a DuckDB statement over the extracts in ``folder``, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in EXTRACT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()

@@ -20,3 +20,12 @@ def test_a_malformed_record_stops_the_read(spark, tmp_path):
     (tmp_path / "holidays.csv").write_text("holiday_id,holiday_date\n1,someday\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         Extracts(spark, str(tmp_path), "csv").read("holidays").collect()
+
+
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_an_omitted_stamp_is_left_out_rather_than_read_as_null(spark, tmp_path, file_format):
+    rows = spark.range(1).selectExpr("id AS product_id", "'bolt' AS product_name")
+    writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+    writer.save(str(tmp_path / f"products.{file_format}"))
+    given = Extracts(spark, str(tmp_path), file_format).read_as_given("products")
+    assert sorted_rows(given) == [(0, "bolt")]

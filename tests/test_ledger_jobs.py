@@ -21,6 +21,8 @@ from duebook.plans.revisions import (
     store_corrections,
 )
 from duebook.queries.standing import inputs
+from duebook.sources.scratch import materialize
+from duebook.sources.tables import ConcurrentChangeError
 from tests.support.compare import assert_matches_statement, sorted_rows
 from tests.support.extracts import frame
 from tests.support.rules import day, derive, ledger_frame, order, without_terms
@@ -176,3 +178,28 @@ def test_an_older_entry_in_a_later_delivery_overwrites_nothing(spark, warehouse,
         merge_order_entries(warehouse, entries, calendar)
     totals = warehouse.read_ledger().where("order_id >= 18").select("order_id", "total_due")
     assert sorted_rows(totals) == [(18, 7), (19, 7), (20, 8)]
+
+
+def test_a_correction_notices_an_order_added_since_it_read(spark, warehouse, calendar, monkeypatch):
+    store(warehouse, LEDGER)
+    newcomer = order(19, 1, "2011-07-06", None, 21, "2011-07-27")
+
+    def add_meanwhile(rows):
+        monkeypatch.undo()
+        warehouse.ledger.append(ledger_frame(spark, [newcomer]))
+        return materialize(rows)
+
+    monkeypatch.setattr("duebook.plans.revisions.materialize", add_meanwhile)
+    corrections = frame(spark, [(1, 1, "2011-06-20", TODAY)], "payment_corrections")
+    with pytest.raises(ConcurrentChangeError):
+        correct_and_backfill(warehouse, corrections, calendar)
+    correct_and_backfill(warehouse, corrections, calendar)
+    corrected = changed([*LEDGER, newcomer], 1, paid_date=day("2011-06-20"))
+    assert stored(warehouse) == derive(corrected, HOLIDAYS)
+
+
+def test_orders_delivered_again_get_the_terms_that_they_lack(spark, warehouse, calendar):
+    store(warehouse, without_terms(LEDGER))
+    for delivery in (LEDGER[1::2], LEDGER[::2]):
+        add_orders(warehouse, ledger_frame(spark, without_terms(delivery)), calendar)
+    assert stored(warehouse) == LEDGER

@@ -2,11 +2,14 @@
 
 import random
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
-from duebook.plans.ledger import publish_ledger
+from duebook.plans.ledger import close_quarter, publish_ledger
+from duebook.plans.load import load_sales_schema
 from duebook.queries.standing import inputs
 from duebook.sources.extracts import Extracts
 from duebook.streaming.corrections import stream_overdue_payments, stream_payment_corrections
@@ -15,8 +18,9 @@ from duebook.streaming.totals import stream_daily_order_value, stream_product_to
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_statement, sorted_rows
 from tests.support.extracts import deliver, write_extracts
-from tests.support.rules import day
+from tests.support.rules import day, ledger_frame, order, without_terms
 from tests.support.stops import stopped_before_commit
+from tests.support.worked_example import LEDGER
 
 
 class Job(NamedTuple):
@@ -118,3 +122,48 @@ def test_a_running_job_counts_a_late_older_correction_once(spark, tmp_path, ware
         query.stop()
     current = warehouse.read("corrected_payments").drop("corrected_at")
     assert sorted_rows(current) == [(5, 1, day("2012-01-01"), 2)]
+
+
+def test_ledger_upkeep_completes_a_freshly_loaded_warehouse(spark, awkward_folder, warehouse):
+    data = inputs(spark, awkward_folder)
+    load_sales_schema(warehouse, data.tables)
+    stream_ledger_upkeep(warehouse, data.extracts, data.calendar).awaitTermination()
+    assert_matches_statement(warehouse.read_ledger(), "build_ledger", awkward_folder)
+
+
+def test_late_list_takes_in_later_orders_with_their_corrections(
+    spark, tmp_path, warehouse, calendar
+):
+    def catch_up():
+        stream_overdue_payments(warehouse, Extracts(spark, folder)).awaitTermination()
+        return sorted_rows(warehouse.read("late_payments"))
+
+    ahead_of_its_order = (1, 18, "2012-01-30", "2012-02-01")
+    folder = write_extracts(tmp_path / "extracts", {"payment_corrections": [ahead_of_its_order]})
+    warehouse.ledger.replace(ledger_frame(spark, LEDGER).where("year(order_date) = 2011"))
+    before = catch_up()
+    assert before == [(1, 3, 3), (2, 6, 3)]
+
+    delivered = [*without_terms(LEDGER), order(19, 8, "2012-02-01", "2012-02-20")]
+    close_quarter(warehouse, ledger_frame(spark, delivered), calendar, day("2012-03-31"))
+    deliver(folder, "payment_corrections", [(2, 4, "2012-01-25", "2012-04-01")])
+    with stopped_before_commit("late_payments"):
+        catch_up()
+    assert catch_up() == sorted([*before, (1, 4, 1), (7, 18, 6), (8, 19, 5)])
+
+
+@pytest.mark.parametrize("job", JOBS[:2], ids=lambda job: job.start.__name__)
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, warehouse, monkeypatch, job):
+    monkeypatch.setattr("duebook.sources.tables.MOST_PIECES", 16)
+    late = [order(number, 1, "2012-01-02", "2012-02-01", 14, "2012-01-16") for number in range(500)]
+    warehouse.ledger.replace(ledger_frame(spark, late))
+    corrections = [(number, number % 500, "2012-02-02", "2012-03-01") for number in range(512)]
+    folder = write_extracts(tmp_path / "extracts", {"payment_corrections": corrections[:500]})
+    job.start(warehouse, Extracts(spark, folder)).awaitTermination()
+
+    before = set(Path(warehouse.folder).rglob("*.parquet"))
+    deliver(folder, "payment_corrections", corrections[500:])
+    job.start(warehouse, Extracts(spark, folder)).awaitTermination()
+    written = set(Path(warehouse.folder).rglob("*.parquet")) - before
+    assert [pq.read_metadata(file).num_rows for file in written] == [12, 12]
+    assert warehouse.read(job.result).count() == 500

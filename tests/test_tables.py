@@ -1,5 +1,6 @@
 """Stored tables, merges into them and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.sources.folders import Folder
 from duebook.sources.merges import combine, insert_new, replace_rows, upsert
 from duebook.sources.scratch import checkpoint_root, materialize, scratch_scope
-from duebook.sources.tables import StoredTable
+from duebook.sources.tables import ConcurrentChangeError, StoredTable
 from tests.support.compare import sorted_rows
 from tests.support.extracts import frame
 from tests.support.stops import stopped_before_commit
@@ -87,11 +88,28 @@ def test_repeated_inserts_do_not_pile_up_files(spark, table, monkeypatch):
 
 def test_combine_commits_its_progress_with_the_rows(spark, table):
     aggregates = [F.max("shelf").alias("shelf"), F.sum("amount").alias("amount")]
-    combine(table, frame(spark, [(1, 1, 1), (1, 1, 2)], SCHEMA), aggregates, progress="7")
+    table = replace(table, fold=lambda rows: rows.groupBy("id").agg(*aggregates))
+    combine(table, frame(spark, [(1, 1, 1), (1, 1, 2)], SCHEMA), progress="7")
     assert sorted_rows(table.read()) == [(None, 1, 5), (1, 1, 13), *FIRST_ROWS[2:]]
     assert table.latest().progress == "7"
 
 
+def test_an_append_in_the_middle_of_an_upsert_is_not_lost(spark, table, monkeypatch):
+    replace_partitions = StoredTable.replace_partitions
+
+    def append_first(*arguments):
+        monkeypatch.undo()
+        table.append(frame(spark, [(5, 1, 50)], SCHEMA))
+        replace_partitions(*arguments)
+
+    monkeypatch.setattr(StoredTable, "replace_partitions", append_first)
+    with pytest.raises(ConcurrentChangeError):
+        upsert(table, frame(spark, [(1, 1, 11)], SCHEMA))
+    assert sorted_rows(table.read()) == [*FIRST_ROWS, (5, 1, 50)]
+    upsert(table, frame(spark, [(1, 1, 11)], SCHEMA))
+    assert sorted_rows(table.read([1])) == [(None, 1, 5), (1, 1, 11), (5, 1, 50)]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     root = Path(checkpoint_root(spark).removeprefix("file:")).as_uri()
     assert all(file.startswith(root) for file in materialize(spark.range(3)).inputFiles())
