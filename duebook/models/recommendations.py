@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.baskets import Baskets
+from duebook.operators.baskets import Baskets, Twins
 from duebook.operators.joins import join_skewed
 from duebook.operators.lineup import Lineup, position
 from duebook.operators.orders import lines_of, order_items
@@ -33,9 +33,10 @@ def product_recommendations(
     history = orders.where(F.col("order_date") <= day)
     items = materialize(lines_of(history, order_items(lines)).select("order_id", *_PURCHASE))
     purchases = materialize(items.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    rules = association_rules(items, fewest_orders, least_confidence)
-    suggested = materialize(_best(_score_new_products(purchases, rules), offers))
-    fillers = _best_sellers(purchases, suggested, offers)
+    twins = Twins.of(items, fewest_orders)
+    rules = association_rules(twins.items, fewest_orders, least_confidence)
+    suggested = materialize(_suggest(purchases, twins.members, rules, offers))
+    fillers = best_sellers(purchases, suggested, offers)
     candidates = suggested.drop("offer_rank").unionByName(fillers)
     return _best(candidates, offers).select("customer_id", "offer_rank", "product_id")
 
@@ -63,6 +64,24 @@ def association_rules(items: DataFrame, fewest_orders: int, least_confidence: fl
     )
 
 
+def _suggest(purchases: DataFrame, twins: DataFrame, rules: DataFrame, offers: int) -> DataFrame:
+    """The best new products by ``rules`` between first twins.
+
+    Whoever bought a product bought its twins as often. So a first twin votes for them all, and of
+    a suggested one's twins, which all score alike, only the smallest ids can reach the list.
+    """
+    firsts = twins.where(F.col("product_id") == F.col("first_twin"))
+    voters = join_skewed(purchases, firsts, "product_id").select(
+        *_PURCHASE, (F.col("times") * F.col("twin_count")).alias("times")
+    )
+    chosen = _best(_score_new_products(voters, rules), offers).select(
+        "customer_id", F.col("product_id").alias("first_twin"), "score"
+    )
+    place = F.row_number().over(Window.partitionBy("first_twin").orderBy("product_id"))
+    smallest = twins.withColumn("place", place).where(F.col("place") <= offers)
+    return _best(join_skewed(chosen, smallest, "first_twin").select(*_PURCHASE, "score"), offers)
+
+
 def _score_new_products(purchases: DataFrame, rules: DataFrame) -> DataFrame:
     """Each product that a customer's purchases point to and that is not among them."""
     votes = join_skewed(purchases.withColumnRenamed("product_id", "given"), rules, "given").select(
@@ -81,7 +100,7 @@ def _best(candidates: DataFrame, offers: int) -> DataFrame:
     return ranked.where(F.col("offer_rank") <= offers)
 
 
-def _best_sellers(purchases: DataFrame, suggested: DataFrame, offers: int) -> DataFrame:
+def best_sellers(purchases: DataFrame, suggested: DataFrame, offers: int) -> DataFrame:
     """Fillers for the customers with too few suggestions, scored below every suggestion.
 
     A customer who has bought ``n`` products finds enough among the ``n + offers`` best sellers.
@@ -97,10 +116,10 @@ def _best_sellers(purchases: DataFrame, suggested: DataFrame, offers: int) -> Da
     first_ranks = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))
     last_rank = F.least(F.col("first_rank") + _RANKS_PER_ROW - 1, F.col("depth"))
     taken = purchases.select(*_PURCHASE).union(suggested.select(*_PURCHASE))
+    wanted = short.withColumn("first_rank", F.explode(first_ranks))
+    wanted = wanted.withColumn("rank", F.explode(F.sequence("first_rank", last_rank)))
     return (
-        short.withColumn("first_rank", F.explode(first_ranks))
-        .withColumn("rank", F.explode(F.sequence("first_rank", last_rank)))
-        .join(ranking, "rank")
+        join_skewed(wanted, ranking, "rank")
         .join(taken, _PURCHASE, "left_anti")
         .select(*_PURCHASE, (-F.col("rank")).alias("score"))
     )

@@ -10,6 +10,7 @@ order far larger than the rest costs one row per product, and no pair is ever mi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,44 @@ from duebook.sources.scratch import materialize
 PAIR = ["product_a", "product_b"]
 
 _ITEM = ["order_id", "product_id"]
-_BLOCK = ["order_id", "block"]
+_BLOCK = ["order_id", "band", "block"]
+
+
+@dataclass(frozen=True)
+class Twins:
+    """Products that are in exactly the same orders. One can stand for all when pairs are formed.
+
+    ``members`` has each ``product_id`` with the smallest id among its twins, ``first_twin``, and
+    their number, ``twin_count``. ``items`` has the orders of the first twins only.
+    """
+
+    members: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(cls, items: DataFrame, fewest_orders: int) -> Twins:
+        """Find the twins in distinct pairs of ``order_id`` and ``product_id``.
+
+        Sets of orders are compared by their size and a 128-bit checksum. A product in fewer than
+        ``fewest_orders`` orders can be in no frequent pair, so it has neither twins nor items.
+        """
+        signature = ["orders", "low_sum", "high_sum"]
+        sums = (F.sum(F.xxhash64("order_id", F.lit(half)).cast("decimal(20,0)")) for half in (0, 1))
+        signed = items.groupBy("product_id").agg(F.count("*"), *sums)
+        products = materialize(signed.toDF("product_id", *signature))
+        classes = (
+            products.where(F.col("orders") >= fewest_orders)
+            .groupBy(*signature)
+            .agg(F.min("product_id").alias("first_twin"), F.count("*").alias("twin_count"))
+        )
+        members = join_skewed(products, classes, signature, "left").select(
+            "product_id",
+            F.coalesce("first_twin", "product_id").alias("first_twin"),
+            F.coalesce("twin_count", F.lit(1)).alias("twin_count"),
+        )
+        firsts = classes.select(F.col("first_twin").alias("product_id"))
+        paired = join_skewed(items.select(*_ITEM), firsts, "product_id")
+        return cls(materialize(members), materialize(paired))
 
 
 @dataclass(frozen=True)
@@ -63,20 +101,33 @@ class Baskets:
         items = listed.union(self.large_items.select("product_id"))
         return items.groupBy("product_id").agg(F.count("*").alias("orders"))
 
-    def frequent_pairs(self, at_least: int) -> DataFrame:
+    def frequent_pairs(self, at_least: int, least_balance: Fraction = Fraction(0)) -> DataFrame:
         """Each pair ``product_a < product_b`` with ``at_least`` that many ``shared_orders``.
 
-        ``orders_a`` and ``orders_b`` count all orders of either product.
+        ``orders_a`` and ``orders_b`` count all orders of either product. Pairs in which the
+        smaller count is below ``least_balance`` of the larger are left out.
         """
         held_back = materialize(_largest_orders(self.large_items, at_least - 1))
         held_items = held_back.select("product_id", F.explode("held").alias("order_id"))
         remaining = self.large_items.join(held_items, _ITEM, "left_anti")
-        meetings = _meetings_in_lists(self.lists).union(_meetings_in_blocks(remaining))
+        popularity = materialize(self.popularity())
+        banded = _with_bands(remaining, popularity, least_balance)
+        meetings = _meetings_in_lists(self.lists).union(_meetings_in_blocks(banded))
         pairs = _verify(meetings.groupBy(*PAIR).count(), held_back, self.large_items, at_least)
-        popularity = self.popularity()
         for product, orders in zip(PAIR, ("orders_a", "orders_b")):
             pairs = join_skewed(pairs, popularity.toDF(product, orders), product)
-        return pairs.select(*PAIR, "shared_orders", "orders_a", "orders_b")
+        fewer, more = F.least("orders_a", "orders_b"), F.greatest("orders_a", "orders_b")
+        balanced = fewer * least_balance.denominator >= more * least_balance.numerator
+        return pairs.where(balanced).select(*PAIR, "shared_orders", "orders_a", "orders_b")
+
+
+def _with_bands(items: DataFrame, popularity: DataFrame, least_balance: Fraction) -> DataFrame:
+    """Add each product's ``band`` of popularity, and the ``near_bands`` of any partner."""
+    if not least_balance:
+        return items.withColumns({"band": F.lit(0), "near_bands": F.lit([0])})
+    band = F.floor(F.log(float(1 + 1 / least_balance), "orders"))
+    counted = join_skewed(items, popularity, "product_id")
+    return counted.withColumns({"band": band, "near_bands": F.sequence(band - 1, band + 1)})
 
 
 def _largest_orders(items: DataFrame, how_many: int) -> DataFrame:
@@ -105,13 +156,15 @@ def _meetings_in_blocks(items: DataFrame) -> DataFrame:
     its partitions, either of which would leave that work to one task.
     """
     blocks = F.ceil(F.sqrt("size"))
-    visitors = items.select(
+    visitors = items.withColumn("band", F.explode("near_bands")).select(
         "order_id",
+        "band",
         F.col("product_id").alias("product_a"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
     residents = items.select(
         "order_id",
+        "band",
         F.col("product_id").alias("product_b"),
         F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
     )

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(contract(edges, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -42,7 +42,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct links that remain once each node of ``edges`` is replaced by its leader."""
     ends = ("leader_a", "leader_b")
     return (
         edges.join(leaders.toDF("a", "leader_a"), "a")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.ordering import busiest_first
 from duebook.operators.joins import join_skewed
 from duebook.periods import Period
 
@@ -47,7 +48,7 @@ def orders_per_customer(orders: DataFrame, before: date) -> DataFrame:
         orders.where(F.col("order_date") < before)
         .groupBy("customer_id")
         .agg(F.count("*").alias("order_count"))
-        .orderBy(F.desc("order_count"), "customer_id")
+        .orderBy(*busiest_first())
     )
 
 

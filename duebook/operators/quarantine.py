@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.customers import current_customers
-from duebook.operators.joins import with_match_flag
+from duebook.operators.joins import join_skewed, with_match_flag
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -56,4 +56,4 @@ def _screen_by_parent(rows: DataFrame, parents: DataFrame, key: str, noun: str)
     verdicts = parents.select(key, F.col("reason").isNull().alias("_sound"))
     sound = F.col("_sound")
     reason = F.when(sound.isNull(), f"missing_{noun}").when(~sound, f"rejected_{noun}")
-    return rows.join(verdicts, key, "left").select(*rows.columns, reason.alias("reason"))
+    return join_skewed(rows, verdicts, key, "left").select(*rows.columns, reason.alias("reason"))

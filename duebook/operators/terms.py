@@ -21,6 +21,7 @@ from duebook.functions.payments import (
     term_for,
 )
 from duebook.operators.calendar import BusinessCalendar, business_due_dates, nominal_date
+from duebook.operators.joins import join_skewed
 from duebook.operators.orders import distinct_orders
 from duebook.sources.schemas import LEDGER_COLUMNS
 
@@ -99,7 +100,7 @@ def prior_quarter_counts(orders: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("qualifying_orders"))
         .withColumn("quarter_start", add_quarters("quarter_start", 1))
     )
-    counted = orders.select("*", order_quarter()).join(counts, CUSTOMER_QUARTER, "left")
+    counted = join_skewed(orders.select("*", order_quarter()), counts, CUSTOMER_QUARTER, "left")
     return previous_quarter_bounds(counted.drop("quarter_start").fillna({"qualifying_orders": 0}))
 
 

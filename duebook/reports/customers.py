@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import add_quarters, quarter_start
 from duebook.functions.money import MONEY, WIDE_MONEY, divide_money, money_sum, money_sum_if
+from duebook.functions.ordering import customer_report_order
 from duebook.functions.payments import days_late, receivable_weight
+from duebook.operators.joins import join_skewed
 from duebook.operators.orders import lines_of, matured_orders, narrow_lines, product_names
 from duebook.periods import Period
+from duebook.sources.scratch import materialize
 
 
 def order_receivable_weights(ledger: DataFrame, period: Period) -> DataFrame:
@@ -54,24 +57,24 @@ def customer_product_quantities(
     ledger: DataFrame, lines: DataFrame, products: DataFrame, period: Period
 ) -> DataFrame:
     """The quantity of each listed product on each customer's orders that matured in ``period``."""
-    return (
+    quantities = (
         lines_of(matured_orders(ledger, period), narrow_lines(ledger, lines, period))
         .groupBy("customer_id", "product_id")
         .agg(F.sum("order_qty").alias("order_qty"))
-        .join(product_names(products), "product_id")
-        .select("customer_id", "product_id", "product_name", "order_qty")
     )
+    named = join_skewed(quantities, product_names(products), "product_id")
+    return named.select("customer_id", "product_id", "product_name", "order_qty")
 
 
 def customer_statistics(
     ledger: DataFrame, lines: DataFrame, products: DataFrame, period: Period, fanout: bool = False
 ) -> DataFrame:
     """The customer report: each customer's summary row, then their products, most bought first."""
-    summaries = customer_receivables(ledger, period, fanout)
-    details = customer_product_quantities(ledger, lines, products, period)
-    return summaries.unionByName(details, allowMissingColumns=True).orderBy(
-        "customer_id", F.col("product_id").isNotNull(), F.desc_nulls_last("order_qty"), "product_id"
-    )
+    matured = materialize(matured_orders(ledger, period).drop("territory_id", "term_days"))
+    summaries = customer_receivables(matured, period, fanout)
+    details = customer_product_quantities(matured, lines, products, period)
+    stacked = summaries.unionByName(details, allowMissingColumns=True)
+    return stacked.orderBy(*customer_report_order())
 
 
 def top_products_per_customer(

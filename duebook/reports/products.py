@@ -16,8 +16,9 @@ from duebook.functions.money import (
     money_sum,
     money_sum_if,
 )
+from duebook.functions.ordering import product_report_order
 from duebook.functions.payments import days_late
-from duebook.operators.baskets import PAIR, Baskets
+from duebook.operators.baskets import PAIR, Baskets, Twins
 from duebook.operators.components import connected_components
 from duebook.operators.joins import join_skewed
 from duebook.operators.orders import lines_in_period, lines_of, order_items, product_names
@@ -64,12 +65,7 @@ def product_statistics(
     return (
         _averages(totals, products)
         .unionByName(_listed_purchases(purchases, products), allowMissingColumns=True)
-        .orderBy(
-            "product_id",
-            F.col("customer_id").isNotNull(),
-            F.desc_nulls_last("order_qty"),
-            "customer_id",
-        )
+        .orderBy(*product_report_order())
     )
 
 
@@ -159,24 +155,24 @@ def product_groups(
     """Families of products, named by their smallest id, that chains of links hold together.
 
     Two products are linked if they share at least ``fewest_orders`` orders, and these are at
-    least ``least_share`` of the orders that hold either.
+    least ``least_share`` of the orders that hold either. Twins are paired only once, and
+    products whose numbers of orders are too far apart to reach that share are not paired at all.
     """
-    baskets = Baskets.of(materialize(order_items(lines)))
+    twins = Twins.of(materialize(order_items(lines)), fewest_orders)
     both = F.col("shared_orders")
     either = F.col("orders_a") + F.col("orders_b") - both
-    links = baskets.frequent_pairs(fewest_orders).where(
-        both * least_share.denominator >= either * least_share.numerator
+    pairs = Baskets.of(twins.items).frequent_pairs(fewest_orders, least_balance=least_share)
+    links = pairs.where(both * least_share.denominator >= either * least_share.numerator)
+    linked = materialize(connected_components(links.select(*PAIR)).toDF("first_twin", "component"))
+    names = linked.groupBy("component").agg(F.min("first_twin").alias("smallest"))
+    named = join_skewed(
+        twins.members, join_skewed(linked, names, "component"), "first_twin", "left"
     )
-    members = materialize(connected_components(links.select(*PAIR)).toDF("product_id", "component"))
-    groups = members.groupBy("component").agg(
-        F.min("product_id").alias("smallest"), F.count("*").alias("size")
-    )
-    sold = baskets.popularity()
-    return sold.join(join_skewed(members, groups, "component"), "product_id", "left").select(
-        "product_id",
-        F.coalesce("smallest", "product_id").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    members = materialize(
+        named.select("product_id", F.coalesce("smallest", "first_twin").alias("group_id"))
     )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return join_skewed(members, sizes, "group_id")
 
 
 def _purchases(orders: DataFrame, lines: DataFrame, period: Period) -> DataFrame:

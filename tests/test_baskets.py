@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from duebook.operators.baskets import Baskets
 from duebook.operators.components import connected_components
 from duebook.operators.orders import order_items
+from duebook.reports.products import product_groups
 from tests.support.compare import sorted_rows
 from tests.support.extracts import frame
 
@@ -44,3 +46,21 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     found = connected_components(frame(spark, chain + star + cycle, "a bigint, b bigint"))
     groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert sorted_rows(groups.drop("component")) == [(-3, -1, 3), (0, 300, 301), (1000, 1199, 200)]
+
+
+def test_leaving_out_lopsided_pairs_changes_no_other_count(spark):
+    pick = random.Random(1)
+    lines = [
+        (n, product) for n in range(90) for product in range(40) if pick.random() < 0.9**product
+    ]
+    baskets = Baskets.of(frame(spark, lines, LINES), small=8)
+    every_pair = sorted_rows(baskets.frequent_pairs(2))
+    balanced = [pair for pair in every_pair if 2 * min(pair[3:]) >= max(pair[3:])]
+    assert sorted_rows(baskets.frequent_pairs(2, Fraction(1, 2))) == balanced != every_pair
+
+
+def test_three_orders_of_the_same_fifty_thousand_products_make_one_group(spark):
+    catalogue = spark.range(150_000).selectExpr("id % 3 AS order_id", "id div 3 AS product_id")
+    lines = catalogue.union(frame(spark, [(3, 7), (3, -1), (3, -2)], LINES))
+    groups = product_groups(lines).groupBy("group_id", "group_size").count()
+    assert sorted_rows(groups) == [(-2, 1, 1), (-1, 1, 1), (0, 50_000, 50_000)]

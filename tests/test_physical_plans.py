@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from duebook.models.recommendations import best_sellers
+from duebook.operators.components import contract
 from duebook.operators.joins import join_skewed
-from duebook.operators.terms import build_ledger
+from duebook.operators.quarantine import screen_orders
+from duebook.operators.terms import build_ledger, prior_quarter_counts
 from duebook.periods import Period
 from duebook.queries import (
     customers,
@@ -17,6 +20,7 @@ from duebook.queries import (
     receivables,
     terms,
 )
+from duebook.reports.customers import customer_product_quantities
 from duebook.reports.products import product_totals
 from duebook.reports.terms import customer_term_history
 from tests.support.rules import ledger_frame
@@ -46,6 +50,7 @@ def skewed_orders(spark, configure):
             "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         }
     )
     return spark.range(60_000).selectExpr(
@@ -135,3 +140,41 @@ def test_a_join_between_two_aggregations_by_its_key_is_still_split(skewed_orders
     counts = skewed_orders.groupBy("customer_id").count()
     joined = join_skewed(skewed_orders, counts, "customer_id")
     assert "skew=true" in plan_of(joined.groupBy("customer_id").max("count", "order_id"))
+
+
+def test_the_customer_report_derives_its_orders_once(spark, awkward_folder, plan_of):
+    assert "sales_orders.parquet" not in plan_of(
+        customers.customer_statistics(spark, awkward_folder)
+    )
+
+
+def test_a_dominant_customer_is_split_when_orders_are_screened(spark, skewed_orders, plan_of):
+    screened = spark.range(900).selectExpr("id AS customer_id", "if(id = 5, 'bad', NULL) AS reason")
+    assert "skew=true" in plan_of(screen_orders(skewed_orders, screened))
+
+
+def test_a_dominant_customer_is_split_when_prior_quarters_are_counted(skewed_orders, plan_of):
+    history = skewed_orders.selectExpr("*", "order_date + 14 AS due_date")
+    assert "skew=true" in plan_of(prior_quarter_counts(skewed_orders, history))
+
+
+def test_a_dominant_product_is_split_when_names_are_joined(spark, skewed_orders, plan_of):
+    orders = skewed_orders.selectExpr(
+        "order_id", "order_id AS customer_id", "order_date", "order_date AS due_date"
+    )
+    lines = skewed_orders.selectExpr("order_id", "customer_id AS product_id", "1 AS order_qty")
+    names = spark.range(1000).selectExpr("id AS product_id", "string(id) AS product_name")
+    assert "skew=true" in plan_of(customer_product_quantities(orders, lines, names, Period()))
+
+
+def test_a_hub_is_split_when_links_are_contracted(spark, skewed_orders, plan_of):
+    edges = skewed_orders.selectExpr("customer_id AS a", "order_id AS b")
+    leaders = spark.range(60_000).selectExpr("id AS node", "id div 2 AS leader")
+    assert "skew=true" in plan_of(contract(edges, leaders))
+
+
+def test_the_top_ranks_are_split_when_best_sellers_fill_offers(skewed_orders, plan_of):
+    purchases = skewed_orders.selectExpr("order_id AS customer_id", "order_id % 900 AS product_id")
+    suggested = purchases.selectExpr("*", "1 AS offer_rank").where("customer_id = 1")
+    plan = plan_of(best_sellers(purchases, suggested, offers=2).groupBy().count())
+    assert re.search(r"skew=true\) \[~rank", plan)
