@@ -7,7 +7,6 @@ numbered from 0 for the first one forecast, so those that are known have negativ
 from __future__ import annotations
 
 from datetime import date, timedelta
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ from duebook.functions.money import money_sum_if
 from duebook.sources.scratch import materialize
 
 _RUN_RATE_WEEKS = 52
-# An order that is still open after this many weeks is not expected to be paid.
-_COLLECTION_WEEKS = 26
 
 
 def cash_receipts_forecast(orders: DataFrame, day: date, weeks: int = 13) -> DataFrame:
@@ -50,18 +47,27 @@ def cash_receipts_forecast(orders: DataFrame, day: date, weeks: int = 13) -> Dat
 
 
 def _collection_profile(cohorts: DataFrame) -> list[float]:
-    """For each age in weeks, the share paid by then among the orders that are already that old."""
-    ages = list(range(_COLLECTION_WEEKS + 1))
-    reached = F.col("sold") + F.col("age")
-    paid_by_then = F.when(F.col("paid") <= reached, F.col("orders")).otherwise(0)
-    shares = (
-        cohorts.withColumn("age", F.explode(F.lit(ages)))
-        .where(reached < 0)
-        .groupBy("age")
-        .agg(F.sum(paid_by_then) / F.sum("orders"))
+    """For every age in weeks at which a payment has been seen, the share of orders paid by then.
+
+    This is the Kaplan-Meier estimate: an order that is still open counts for the ages that it has
+    reached. The calendar bounds the number of ages.
+    """
+    sold, paid = F.col("sold"), F.col("paid")
+    last_age = F.when(paid < 0, F.greatest(paid - sold, F.lit(0))).otherwise(-sold - 1)
+    ages = (
+        cohorts.where(sold < 0)
+        .groupBy(last_age)
+        .agg(F.sum("orders"), F.sum(F.when(paid < 0, F.col("orders")).otherwise(0)))
     )
-    by_age = dict(shares.collect())
-    return list(accumulate((by_age.get(age, 0.0) for age in ages), max))
+    by_age = {age: (orders, payments) for age, orders, payments in ages.collect()}
+    oldest_payment = max((age for age, (_, payments) in by_age.items() if payments), default=0)
+    watched, still_open, profile = sum(orders for orders, _ in by_age.values()), 1.0, []
+    for age in range(oldest_payment + 1):
+        orders, payments = by_age.get(age, (0, 0))
+        still_open *= 1 - payments / max(watched, 1)
+        watched -= orders
+        profile.append(1 - still_open)
+    return profile
 
 
 def _expected_share(week: Column, profile: list[float]) -> Column:
@@ -73,7 +79,7 @@ def _expected_share(week: Column, profile: list[float]) -> Column:
     sold, paid, shares = F.col("sold"), F.col("paid"), F.lit(profile)
 
     def collected(age: Column) -> Column:
-        return F.get(shares, F.least(age, F.lit(_COLLECTION_WEEKS)).cast("int"))
+        return F.get(shares, F.least(age, F.lit(len(profile) - 1)).cast("int"))
 
     is_open = (sold < 0) & (paid.isNull() | (paid >= 0))
     comes_in = collected(week - sold) - collected(week - sold - 1)

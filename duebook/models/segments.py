@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.money import divide_whole
 from duebook.functions.payments import days_to_pay, is_late, is_unpaid
+from duebook.operators.lineup import Lineup, position
 from duebook.sources.scratch import materialize
 
 TRAITS = ["mean_days", "late_share", "unpaid_share"]
 
+Centres = dict[int, tuple[float, ...]]
+
 
 def payer_profiles(ledger: DataFrame, day: date, fewest_payments: int = 3) -> DataFrame:
     """How each customer with enough payments has paid the orders that fell due by ``day``."""
@@ -32,22 +34,67 @@ def payer_profiles(ledger: DataFrame, day: date, fewest_payments: int = 3) -> Da
     )
 
 
-def payer_segments(ledger: DataFrame, day: date, segments: int = 4, seed: int = 0) -> DataFrame:
+def payer_segments(
+    ledger: DataFrame,
+    day: date,
+    segments: int = 4,
+    tolerance: float = 0.002,
+    max_iterations: int = 200,
+) -> DataFrame:
     """Payer profiles clustered by k-means, with each trait scaled to unit variance.
 
-    ``segment`` 1 holds the quickest payers. There are fewer segments only if there are fewer
-    different profiles.
+    The clusters start as equal groups by ``mean_days``, and all sums are exact, so the outcome does
+    not depend on the size of the cluster. They have settled once an iteration moves at most the
+    share ``tolerance`` of the customers; the job fails if ``max_iterations`` do not get there.
+    ``segment`` 1 holds the quickest payers, and a segment that loses all its customers is dropped.
     """
-    profiles = materialize(payer_profiles(ledger, day).sortWithinPartitions("customer_id"))
-    if len(profiles.select(*TRAITS).distinct().take(2)) < 2:
+    profiles = materialize(payer_profiles(ledger, day))
+    customers, deviations = _spread(profiles)
+    if not deviations:
         return profiles.withColumn("segment", F.lit(1))
-    stages = [
-        VectorAssembler(inputCols=TRAITS, outputCol="traits"),
-        StandardScaler(inputCol="traits", outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster"),
-    ]
-    clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
-    speeds = clustered.groupBy("cluster").agg(F.avg("mean_days").alias("days"))
-    quickest_first = [row.cluster for row in speeds.orderBy("days").take(segments)]
-    segment = F.array_position(F.lit(quickest_first), F.col("cluster")).cast("int")
-    return clustered.select(*profiles.columns, segment.alias("segment"))
+    ranked = Lineup.of(profiles, ["mean_days", "customer_id"]).measure(place=position()).rows
+    equal_group = divide_whole((F.col("place") - 1) * segments, F.lit(customers))
+    cluster = F.lit(-1)
+    centres, _ = _regroup(ranked, cluster, equal_group)
+    for _ in range(max_iterations):
+        before, cluster = cluster, _nearest(centres, deviations)
+        centres, moved = _regroup(profiles, before, cluster)
+        if moved <= tolerance * customers:
+            quickest_first = F.lit(sorted(centres, key=centres.get))
+            segment = F.array_position(quickest_first, cluster).cast("int")
+            return profiles.withColumn("segment", segment)
+    raise ArithmeticError(f"the segments did not settle in {max_iterations} iterations")
+
+
+def _mean(value: Column) -> Column:
+    """A mean that, unlike one of doubles, is the same in whatever order rows are added."""
+    return F.sum(value.cast("decimal(28,12)")).cast("double") / F.nullifzero(F.count("*"))
+
+
+def _spread(profiles: DataFrame) -> tuple[int, dict[str, float]]:
+    """The number of customers, and the standard deviation of each trait that is not constant."""
+    customers, *means = profiles.agg(F.count("*"), *(_mean(F.col(one)) for one in TRAITS)).first()
+    squares = ((F.col(trait) - F.lit(mean)) ** 2 for trait, mean in zip(TRAITS, means))
+    variances = profiles.agg(*map(_mean, squares)).first()
+    return customers, {trait: math.sqrt(one) for trait, one in zip(TRAITS, variances) if one}
+
+
+def _regroup(profiles: DataFrame, before: Column, cluster: Column) -> tuple[Centres, int]:
+    """The mean traits of each ``cluster``, and how many customers were in another ``before``."""
+    rows = (
+        profiles.withColumn("cluster", cluster)
+        .groupBy("cluster")
+        .agg(F.count_if(F.col("cluster") != before), *(_mean(F.col(one)) for one in TRAITS))
+        .collect()
+    )
+    return {row[0]: row[2:] for row in sorted(rows)}, sum(row[1] for row in rows)
+
+
+def _nearest(centres: Centres, deviations: dict[str, float]) -> Column:
+    def distance(centre: tuple[float, ...]) -> Column:
+        means = dict(zip(TRAITS, centre))
+        return sum(((F.col(one) - means[one]) / scale) ** 2 for one, scale in deviations.items())
+
+    distances = F.array(*map(distance, centres.values()))
+    closest = F.array_position(distances, F.array_min(distances)).cast("int")
+    return F.element_at(F.lit(list(centres)), closest)

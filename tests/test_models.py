@@ -175,3 +175,44 @@ def test_models_cope_with_little_history_or_a_single_outcome(spark, history, del
     assert (chance, predicted) == pytest.approx((float(missed), delay) if history else (0.5, 14))
     segments = rows_of(payer_segments(ledger, TERM_PERIOD.end).select("segment"))
     assert segments == ([(1,)] if history > 1 else [])
+
+
+def test_an_order_open_for_forty_weeks_is_expected_if_others_took_as_long(spark):
+    today, delay = date(2014, 6, 29), timedelta(weeks=42)
+    settled = order(1, 1, date(2012, 1, 2), date(2012, 1, 2) + delay, territory=1)
+    waiting = order(2, 2, today - timedelta(weeks=40), None, territory=2)
+    forecast = cash_receipts_forecast(ledger_frame(spark, [settled, waiting]), today, weeks=3)
+    assert [row[-1] for row in sorted_rows(forecast.where("territory_id = 2"))] == [0, 100, 0]
+
+
+def test_a_customer_who_always_prepays_is_predicted_to(spark):
+    days = [date(2012, 1, 15) + timedelta(days=30 * step) for step in range(28)]
+    orders = [
+        order(100 * customer + number, customer, placed, placed + timedelta(delay))
+        for customer, delay in enumerate([-10, 5, 15, 30])
+        for number, placed in enumerate(days)
+    ]
+    predicted = sorted_rows(days_to_pay_model(ledger_frame(spark, orders), TERM_PERIOD))
+    assert [row[2] for row in predicted] == pytest.approx([-10, 5, 15, 30], abs=2)
+
+
+def test_segments_do_not_depend_on_the_number_of_partitions(spark, sample_folder, configure):
+    results = []
+    for partitions in (3, 7):
+        configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        configure({"spark.sql.shuffle.partitions": partitions})
+        results.append(sorted_rows(models.payer_segments(spark, sample_folder)))
+    assert results[0] == results[1]
+
+
+def test_segments_that_have_not_settled_raise(spark, awkward_folder):
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        payer_segments(inputs(spark, awkward_folder).ledger, TERM_PERIOD.end, max_iterations=1)
+
+
+def test_offers_from_three_orders_of_one_huge_catalogue(spark):
+    orders = [order(number, number // 3, "2014-01-01") for number in range(4)]
+    catalogue = spark.range(150_000).selectExpr("id % 3 AS order_id", "id div 3 AS product_id")
+    lines = catalogue.union(frame(spark, [(3, 2)], "order_id bigint, product_id bigint"))
+    offers = product_recommendations(ledger_frame(spark, orders), lines, date(2014, 3, 31))
+    assert sorted_rows(offers) == [(1, 1, 0), (1, 2, 1), (1, 3, 3), (1, 4, 4), (1, 5, 5)]
