@@ -61,20 +61,38 @@ def approx_overdue_quantiles(
 ) -> DataFrame:
     """Percentiles of days late and, independently, of late amounts, per quarter and term.
 
-    Each is a value that occurs in the group. Amounts keep fifteen significant digits.
+    Each is a value that occurs in the group. The sketch holds doubles, so a second aggregation
+    picks, by rank, one of the stored amounts that round to its estimate.
     """
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.arrays_zip(F.lit(list(percents)).alias("pct"), "overdue_days", "total_due")
-    return (
-        ledger.where(is_late())
-        .groupBy(order_quarter(), "term_days")
+    group, shares = ["quarter_start", "term_days"], [percent / 100 for percent in percents]
+    late = materialize(
+        ledger.where(is_late()).select(
+            order_quarter(), "term_days", days_late().alias("days"), "total_due"
+        )
+    )
+    rounded, estimate = F.col("total_due").cast("double"), F.col("estimate")
+    quantiles = F.arrays_zip(F.lit(list(percents)).alias("pct"), "overdue_days", "estimate")
+    estimates = (
+        late.groupBy(*group)
         .agg(
             F.count("*").alias("late_orders"),
-            F.percentile_approx(days_late(), shares, _QUANTILE_ACCURACY).alias("overdue_days"),
-            F.percentile_approx("total_due", shares, _QUANTILE_ACCURACY).alias("total_due"),
+            F.percentile_approx("days", shares, _QUANTILE_ACCURACY).alias("overdue_days"),
+            F.percentile_approx(rounded, shares, _QUANTILE_ACCURACY).alias("estimate"),
         )
-        .select("quarter_start", "term_days", "late_orders", F.inline(quantiles))
-        .select("quarter_start", "term_days", "pct", "late_orders", "overdue_days", "total_due")
+        .select(*group, "late_orders", F.inline(quantiles))
+    )
+    row = [*group, "pct", "late_orders", "overdue_days"]
+    rank = F.sum("count").over(Window.partitionBy(*row).orderBy("amount"))
+    reaching = F.when(F.col("rank") * 100 >= F.col("late_orders") * F.col("pct"), F.col("amount"))
+    # Quarters, terms and percents bound the broadcast. Smaller amounts are counted under a null.
+    return (
+        late.join(F.broadcast(estimates), group)
+        .where(rounded <= estimate)
+        .groupBy(*row, F.when(rounded == estimate, F.col("total_due")).alias("amount"))
+        .count()
+        .withColumn("rank", rank)
+        .groupBy(*row)
+        .agg(F.coalesce(F.min(reaching), F.max("amount")).alias("total_due"))
     )
 
 

@@ -10,9 +10,10 @@ from duebook.periods import first_of_quarter
 from duebook.queries import estimates
 from duebook.queries.standing import inputs
 from duebook.queries.statements import statement
-from duebook.reports.estimates import audit_sample_orders
+from duebook.reports.estimates import approx_overdue_quantiles, audit_sample_orders
 from tests.support.compare import rows_of, sorted_rows
 from tests.support.extracts import run_sql
+from tests.support.rules import ledger_frame, order
 
 
 @pytest.fixture(params=["awkward_folder", "large_sample_folder"])
@@ -106,3 +107,12 @@ def test_audit_sample_takes_a_fair_hundredth_of_every_stratum(spark, folder):
     assert abs(in_lower_half / len(sample) - 0.5) < 2.5 / math.sqrt(len(sample))
     reshuffled = inputs(spark, folder).ledger.repartition(3)
     assert sorted_rows(audit_sample_orders(reshuffled)) == sample
+
+
+def test_amounts_beyond_the_precision_of_doubles_come_back_as_stored(spark):
+    late = [
+        order(n, 1, "2012-01-02", "2012-02-01", 14, "2012-01-16", f"123456789012345.{6700 + n}")
+        for n in range(1, 101)
+    ]
+    amounts = approx_overdue_quantiles(ledger_frame(spark, late)).select("pct", "total_due")
+    assert sorted_rows(amounts) == [(pct, late[pct - 1].total_due) for pct in (50, 90, 99)]
