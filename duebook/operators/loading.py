@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.lineup import Lineup, position
-from duebook.sources.schemas import STORED_SCHEMAS
-
-_STAMPED_COLUMNS = ("modified_at", "order_date")
+from duebook.sources.schemas import EXTRACT_SCHEMAS, STAMPED_COLUMNS, STORED_SCHEMAS
 
 
 def load_table(name: str, source: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -21,9 +19,14 @@ def load_table(name: str, source: DataFrame, loaded_at: datetime | None = None)
     Ids, text and amounts are copied unchanged. Business dates lose their time of day, and orders
     start without a term or due date. A time stamp column that the source lacks gets ``loaded_at``.
     """
+    return stamp_omitted(name, source, loaded_at).to(StructType.fromDDL(STORED_SCHEMAS[name]))
+
+
+def stamp_omitted(name: str, source: DataFrame, loaded_at: datetime | None) -> DataFrame:
+    """Add, as ``loaded_at``, each time stamp column of table ``name`` that ``source`` lacks."""
     stamp = F.lit(loaded_at and loaded_at.isoformat()).cast("timestamp_ntz")
-    stamped = apply_defaults(source, dict.fromkeys(_STAMPED_COLUMNS, stamp))
-    return stamped.to(StructType.fromDDL(STORED_SCHEMAS[name]))
+    declared = StructType.fromDDL(EXTRACT_SCHEMAS[name]).names
+    return apply_defaults(source, {key: stamp for key in STAMPED_COLUMNS if key in declared})
 
 
 def load_orders(source: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from duebook.operators.integrity import Tables
 from duebook.operators.loading import as_days, load_orders
 from duebook.operators.orders import distinct_lines, distinct_orders
 from duebook.operators.terms import build_ledger
+from duebook.periods import Period
 from duebook.sources.extracts import Extracts
+from duebook.sources.schemas import SALES_TABLES
 from duebook.sources.warehouse import Warehouse
 
 
@@ -27,6 +29,11 @@ class Inputs:
         """The six sales tables as delivered."""
         return self.extracts.sales_tables()
 
+    @property
+    def given_tables(self) -> Tables:
+        """The same, without the time stamp columns that their files leave out."""
+        return {name: self.extracts.read_as_given(name) for name in SALES_TABLES}
+
     @property
     def delivered_orders(self) -> DataFrame:
         """Orders in the shape of the ledger, repeats included and terms not yet derived."""
@@ -58,6 +65,11 @@ class Inputs:
         """The holiday list as delivered."""
         return self.extracts.read("holidays")
 
+    @property
+    def holiday_changes(self) -> DataFrame:
+        """The feed of added and withdrawn holidays."""
+        return self.extracts.read("holiday_changes")
+
     @cached_property
     def calendar(self) -> BusinessCalendar:
         """Business days according to the holiday list."""
@@ -99,9 +111,19 @@ class Inputs:
 
 @dataclass(frozen=True)
 class StoredInputs(Inputs):
-    """The same, except that reports see the warehouse's tables, with all changes made to them."""
+    """The same, except that reports see the warehouse's tables, with all changes made to them.
+
+    Of the ledger, only the quarters that overlap ``ledger_span`` are opened.
+    """
 
     warehouse: Warehouse
+    ledger_span: Period = Period()
+
+    @cached_property
+    def calendar(self) -> BusinessCalendar:
+        """Business days according to the stored holiday list, or the delivered one without it."""
+        stored = self.warehouse.table("holidays")
+        return BusinessCalendar(stored.read() if stored.exists() else self.holidays)
 
     @property
     def orders(self) -> DataFrame:
@@ -111,7 +133,7 @@ class StoredInputs(Inputs):
     @property
     def ledger(self) -> DataFrame:
         """The stored ledger."""
-        return self.warehouse.ledger.read()
+        return self.warehouse.read_ledger(self.ledger_span)
 
     @property
     def lines(self) -> DataFrame:

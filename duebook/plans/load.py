@@ -2,32 +2,67 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.customers import current_customers
 from duebook.operators.integrity import Tables, stack, with_broken_rule
 from duebook.operators.joins import join_skewed
-from duebook.operators.loading import load_table
+from duebook.operators.loading import as_days, derive_paid_dates, load_table, stamp_omitted
 from duebook.operators.quarantine import quarantined_rows, sound_rows
-from duebook.plans.publishing import publish_tables
+from duebook.plans.publishing import for_each_table, publish_tables
 from duebook.sources.merges import insert_new, read_near, upsert
 from duebook.sources.schemas import SALES_TABLES
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.warehouse import Warehouse
 
 REJECTED_ROWS = "rejected_rows"
+ROW_ACCOUNT = "audits/load"
+
 
+class UnbalancedLoadError(RuntimeError):
+    """The rows stored, rejected and repeated do not add up to the rows read."""
 
-def load_sales_schema(warehouse: Warehouse, tables: Tables) -> DataFrame:
+
+def load_sales_schema(
+    warehouse: Warehouse,
+    given_tables: Tables,
+    loaded_at: datetime | None = None,
+    fill_paid_dates: bool = False,
+) -> DataFrame:
     """Replace the six stored tables from their sources, and account for every row read.
 
-    Repeated rows are stored once. Rows that break a column rule go to ``rejected_rows`` with their
-    reason. Keys are not checked here, and orders are stored without terms or due dates.
+    A ``modified_at`` or ``order_date`` column that a source leaves out gets ``loaded_at``, by
+    default the present time; an explicit null does not. Repeated rows are stored once. Rows that
+    break a column rule go to ``rejected_rows`` with their reason. Keys are not checked here, and
+    orders are stored without terms or due dates. With ``fill_paid_dates``, an unpaid order gets a
+    paid date near the source's due date.
+
+    The account is stored as ``audits/load``. Its four figures are counted independently, and the
+    job fails if they do not add up.
     """
-    accepted = {name: accepted_rows(name, tables[name]) for name in SALES_TABLES}
-    rejected = stack(rejected_rows(name, tables[name]) for name in SALES_TABLES)
-    stored = publish_tables(warehouse, {**accepted, REJECTED_ROWS: rejected})
-    return _row_account(tables, stored)
+    loaded_at = loaded_at or datetime.now()
+
+    def count_copies(name: str) -> DataFrame:
+        stamped = stamp_omitted(name, given_tables[name], loaded_at)
+        return materialize(with_broken_rule(name, stamped.groupBy(*stamped.columns).count()))
+
+    with scratch_scope(warehouse.spark):
+        counted = for_each_table(warehouse.spark, SALES_TABLES, count_copies)
+        sound = {name: sound_rows(rows) for name, rows in counted.items()}
+        if fill_paid_dates:
+            orders = as_days(sound["sales_orders"], "source_due_date", "paid_date")
+            sound["sales_orders"] = derive_paid_dates(orders)
+        accepted = {name: load_table(name, rows) for name, rows in sound.items()}
+        rejected = stack(quarantined_rows(name, counted[name].drop("count")) for name in counted)
+        stored = publish_tables(warehouse, {**accepted, REJECTED_ROWS: rejected})
+        account = warehouse.publish(ROW_ACCOUNT, _row_account(given_tables, counted, stored))
+    for row in account.collect():
+        if row.rows_read != row.rows_repeated + row.rows_rejected + row.rows_loaded:
+            raise UnbalancedLoadError(f"the load does not add up: {row.asDict()}")
+    return account
 
 
 def accepted_rows(name: str, source: DataFrame) -> DataFrame:
@@ -35,11 +70,6 @@ def accepted_rows(name: str, source: DataFrame) -> DataFrame:
     return load_table(name, sound_rows(with_broken_rule(name, source.distinct())))
 
 
-def rejected_rows(name: str, source: DataFrame) -> DataFrame:
-    """The other distinct rows of the source, as quarantine records."""
-    return quarantined_rows(name, with_broken_rule(name, source.distinct()))
-
-
 def upsert_customers(warehouse: Warehouse, customer_versions: DataFrame) -> DataFrame:
     """Merge delivered customer versions into ``current_customers``, and return that table.
 
@@ -55,26 +85,20 @@ def upsert_customers(warehouse: Warehouse, customer_versions: DataFrame) -> Data
     return current.read()
 
 
-def _row_account(sources: Tables, stored: Tables) -> DataFrame:
-    def tagged(rows: DataFrame, name: Column, stage: str) -> DataFrame:
-        return rows.select(name.alias("table_name"), F.lit(stage).alias("stage"), "count")
+def _row_account(sources: Tables, counted: Tables, stored: Tables) -> DataFrame:
+    def tally(rows: DataFrame, name: Column, figure: str, amount: Column) -> DataFrame:
+        return rows.select(name, F.lit(figure), amount).toDF("table_name", "figure", "amount")
 
-    rejections = stored[REJECTED_ROWS].groupBy("table_name").count()
-    counts = [tagged(rejections, F.col("table_name"), "rejected")]
+    one, copies = F.lit(1), F.col("count") - 1
+    tallies = [tally(stored[REJECTED_ROWS], F.col("table_name"), "rows_rejected", one)]
     for name in SALES_TABLES:
-        counts.append(tagged(sources[name].groupBy().count(), F.lit(name), "read"))
-        counts.append(tagged(stored[name].groupBy().count(), F.lit(name), "loaded"))
-    read, rejected, loaded = (
-        F.sum(F.when(F.col("stage") == stage, F.col("count")).otherwise(0))
-        for stage in ("read", "rejected", "loaded")
-    )
-    return (
-        stack(counts)
-        .groupBy("table_name")
-        .agg(
-            read.alias("rows_read"),
-            (read - rejected - loaded).alias("rows_repeated"),
-            rejected.alias("rows_rejected"),
-            loaded.alias("rows_loaded"),
-        )
+        tallies += [
+            tally(sources[name], F.lit(name), "rows_read", one),
+            tally(counted[name].where(copies > 0), F.lit(name), "rows_repeated", copies),
+            tally(stored[name].groupBy().count(), F.lit(name), "rows_loaded", F.col("count")),
+        ]
+    sums = (
+        F.sum(F.when(F.col("figure") == figure, F.col("amount")).otherwise(0)).alias(figure)
+        for figure in ("rows_read", "rows_repeated", "rows_rejected", "rows_loaded")
     )
+    return stack(tallies).groupBy("table_name").agg(*sums)

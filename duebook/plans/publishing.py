@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.warehouse import Warehouse
 
 
-def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace each of the named tables, and return them as stored.
-
-    The writes are submitted together, so the cluster does not idle through the small ones.
-    """
-    writes = {}
+def for_each_table(
+    spark: SparkSession, names: Iterable[str], write: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """``write`` for all names together, so that the cluster does not idle through small tables."""
     with ThreadPoolExecutor() as pool:
-        for name, rows in tables.items():
-            # Each thread gets its own copy of the caller's job group and tags.
-            publish = inheritable_thread_target(warehouse.spark)(warehouse.publish)
-            writes[name] = pool.submit(publish, name, rows)
-    return {name: write.result() for name, write in writes.items()}
+        # Each thread gets its own copy of the caller's job group, tags and scratch scope.
+        writes = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(write), name)
+            for name in names
+        }
+    return {name: written.result() for name, written in writes.items()}
+
+
+def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace each of the named tables, and return them as stored."""
+    return for_each_table(
+        warehouse.spark, tables, lambda name: warehouse.publish(name, tables[name])
+    )
 
 
 def scan_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """Read one whole stored table."""
-    return warehouse.read(name)
+    """Read one whole stored table; a sorted report comes in its order."""
+    return warehouse.read_in_order(name)
 
 
 def list_unused(warehouse: Warehouse, name: str) -> list[str]:

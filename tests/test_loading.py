@@ -4,13 +4,15 @@ import math
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.operators.integrity import check_columns, validate_constraints
 from duebook.operators.loading import assign_surrogate_keys, derive_paid_dates, load_table
 from duebook.plans.audits import quarantine_broken_keys
-from duebook.plans.load import load_sales_schema, upsert_customers
+from duebook.plans.load import UnbalancedLoadError, load_sales_schema, upsert_customers
 from duebook.plans.rebuild import rebuild_and_report, report_table
 from duebook.queries import standing
 from duebook.sources.schemas import PRIMARY_KEYS, SALES_TABLES
@@ -116,3 +118,22 @@ def test_rebuild_after_a_stop_writes_each_report_in_full(spark, awkward_folder,
     assert_matches_statement(warehouse.read_ledger(), "build_ledger", awkward_folder)
     orphans = warehouse.read("audits/foreign_keys")
     assert_matches_statement(orphans, "check_foreign_keys", awkward_folder)
+
+
+def test_a_row_lost_on_the_way_fails_the_load(spark, awkward_folder, warehouse, monkeypatch):
+    def lose_a_customer(name, rows):
+        return load_table(name, rows.where("customer_id != 7") if name == "customers" else rows)
+
+    monkeypatch.setattr("duebook.plans.load.load_table", lose_a_customer)
+    with pytest.raises(UnbalancedLoadError, match="customers"):
+        load_sales_schema(warehouse, standing.inputs(spark, awkward_folder).tables)
+
+
+def test_stored_lines_lie_in_files_with_separate_order_ids(
+    spark, sample_folder, warehouse, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = warehouse.publish("order_lines", standing.inputs(spark, sample_folder).lines)
+    files = lines.groupBy("_metadata.file_name").agg(F.min("order_id"), F.max("order_id"))
+    spans = sorted_rows(files.drop("file_name"))
+    assert len(spans) > 4 and all(one[1] <= other[0] for one, other in pairwise(spans))
