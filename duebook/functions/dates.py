@@ -18,6 +18,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def months_spanned(first: Column, last: Column) -> Column:
+    """The first day of every month from that of ``first`` through that of ``last``."""
+    return F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH"))
+
+
 def quarter_start(day: Column | str) -> Column:
     """First day of the calendar quarter of ``day``, which also serves as the quarter's name."""
     return F.trunc(day, "quarter")

@@ -37,3 +37,12 @@ def divide_money(amount: Column, divisor: Column) -> Column:
     the books show 0.2949.
     """
     return (divide_whole(amount * _UNITS_PER_WHOLE, divisor) * _SMALLEST_AMOUNT).cast(MONEY)
+
+
+def share_of(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` cut toward zero at four decimals; null if ``whole`` is 0."""
+    # In whole units, the product may use all 38 digits.
+    amount, part, whole = (
+        (value * _UNITS_PER_WHOLE).cast("decimal(38,0)") for value in (amount, part, whole)
+    )
+    return (divide_whole(amount * part, whole) * _SMALLEST_AMOUNT).cast(MONEY)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import join_skewed
+
 
 def current_customers(versions: DataFrame) -> DataFrame:
     """Each customer's latest of the distinct ``versions``, with their ``version_count``.
@@ -18,3 +20,26 @@ def current_customers(versions: DataFrame) -> DataFrame:
         latest["modified_at"].alias("modified_at"),
         F.count("*").alias("version_count"),
     )
+
+
+def with_home_territory(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add ``home_territory_id`` from the customer's last version made through the order's day.
+
+    An order older than all versions gets the earliest, and an unlisted customer's gets null. Ties
+    go to the greatest territory. A customer's history has at most one entry per calendar day.
+    """
+    made, territory = F.col("modified_at"), F.col("territory_id")
+    histories = (
+        versions.groupBy("customer_id", made)
+        .agg(F.max(territory).alias("territory_id"))
+        .groupBy("customer_id", made.cast("date").alias("day"))
+        .agg(F.min_by(territory, made).alias("first"), F.max_by(territory, made).alias("last"))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "first", "last"))).alias("_history"))
+    )
+    history = F.col("_history")
+    known = F.filter(history, lambda entry: entry["day"] <= F.col("order_date"))
+    home = F.when(history[0]["day"] > F.col("order_date"), history[0]["first"])
+    home = home.otherwise(F.try_element_at(known, F.lit(-1))["last"])
+    joined = join_skewed(orders, histories, "customer_id", "left")
+    return joined.withColumn("home_territory_id", home).drop("_history")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.plans import books
 from duebook.queries.standing import EXTRACT_DAY, PRODUCT_PERIOD, inputs
 from duebook.reports import products
+from duebook.sources.warehouse import Warehouse
 
 
 def product_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +64,11 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def product_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Families of products that are linked by being ordered together."""
     return products.product_groups(inputs(spark, folder).lines)
+
+
+def publish_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored wide table of order lines, each with its share of the order's bill."""
+    data = inputs(spark, folder)
+    return books.publish_sales_facts(
+        Warehouse.temporary(spark), data.ledger, data.lines, data.products, data.customers
+    )

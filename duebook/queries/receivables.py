@@ -7,8 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.periods import Period
-from duebook.queries.standing import EXTRACT_DAY, FIRST_DAY, REPORTING_DAY, inputs
-from duebook.reports import aging, receivables
+from duebook.plans import books
+from duebook.queries.standing import (
+    EXTRACT_DAY,
+    FIRST_DAY,
+    INTEREST_RATE,
+    LAST_FEED_DAY,
+    REPORTING_DAY,
+    inputs,
+)
+from duebook.reports import aging, dunning, receivables
+from duebook.sources.warehouse import Warehouse
 
 
 def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +65,21 @@ def peak_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def receivables_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by open balance on the reporting day, with cumulative shares."""
     return receivables.receivables_concentration(inputs(spark, folder).orders, REPORTING_DAY)
+
+
+def dunning_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices that are overdue on the reporting day, with their reminder levels."""
+    return dunning.dunning_worklist(inputs(spark, folder).ledger, REPORTING_DAY)
+
+
+def late_interest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's stored monthly interest on overdue invoices, up to the extract."""
+    ledger = inputs(spark, folder).ledger
+    return books.late_interest_run(Warehouse.temporary(spark), ledger, EXTRACT_DAY, INTEREST_RATE)
+
+
+def month_end_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Every territory's closed months, from opening to closing balance."""
+    data, months = inputs(spark, folder), Period(FIRST_DAY, LAST_FEED_DAY)
+    warehouse = Warehouse.temporary(spark)
+    return books.close_months(warehouse, data.entered_orders, data.corrections, months)

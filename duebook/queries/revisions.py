@@ -1,4 +1,4 @@
-"""Standing queries that apply corrections and order entries to the ledger, or preview that."""
+"""Standing queries that apply corrections, entries and holiday changes, or preview that."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from duebook.operators import corrections
 from duebook.operators.joins import with_match_flag
-from duebook.plans import revisions
+from duebook.plans import holidays, recurring, revisions
 from duebook.plans.ledger import refresh_stored_terms
-from duebook.queries.standing import BACKFILL_PERIOD, inputs, warehouse_with_ledger
+from duebook.queries.standing import BACKFILL_PERIOD, RUN_DATES, inputs, warehouse_with_ledger
 from duebook.reports import terms
+from duebook.sources.warehouse import Warehouse
 
 
 def correct_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,23 @@ def paid_date_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that each corrected order's paid date has had, and when."""
     data = inputs(spark, folder)
     return corrections.paid_date_history(data.orders, data.corrections)
+
+
+def apply_holiday_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger after holidays were added and withdrawn, with all that follows from it."""
+    data = inputs(spark, folder)
+    warehouse = warehouse_with_ledger(data)
+    warehouse.publish("holidays", data.holidays)
+    holidays.apply_holiday_changes(warehouse, data.holiday_changes)
+    return warehouse.read_ledger()
+
+
+def incremental_ledger_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of what four successive runs change in a ledger that starts empty."""
+    data, warehouse = inputs(spark, folder), Warehouse.temporary(spark)
+    warehouse.publish("holidays", data.holidays)
+    for run_date in RUN_DATES:
+        recurring.incremental_ledger_run(
+            warehouse, data.entered_orders, data.corrections, data.holiday_changes, run_date
+        )
+    return warehouse.read(recurring.LEDGER_CHANGES)

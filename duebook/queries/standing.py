@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,10 @@ EARLY_ORDERS_BEFORE = date(2011, 12, 31)
 REPORTING_DAY = date(2014, 6, 30)
 FIRST_DAY = date(2011, 1, 1)
 EXTRACT_DAY = date(2014, 9, 30)
+LAST_FEED_DAY = date(2014, 10, 31)
+
+RUN_DATES = (REPORTING_DAY, date(2014, 7, 31), EXTRACT_DAY, LAST_FEED_DAY)
+INTEREST_RATE = Fraction("0.08")
 
 
 def inputs(spark: SparkSession, folder: str) -> Inputs:
