@@ -11,13 +11,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.commands import JOBS, REPORTS
+from duebook.commands import JOBS, LEDGER_SPANS, REPORTS
 from duebook.periods import Period
 from duebook.plans.inputs import StoredInputs
 from duebook.plans.rebuild import report_table
@@ -28,6 +28,7 @@ from duebook.sources.warehouse import Warehouse
 _INPUTS = {*dir(StoredInputs), *(field.name for field in fields(StoredInputs))}
 _VALUE_SYNTAX = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
     Period: {"type": Period.parse, "metavar": "BEGIN..END"},
     bool: {"action": "store_true"},
 }
@@ -59,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command, then store, export and show what it returns."""
     function, warehouse = arguments.function, Warehouse(spark, arguments.warehouse)
-    inputs = StoredInputs(Extracts(spark, arguments.source, arguments.source_format), warehouse)
+    extracts = Extracts(spark, arguments.source, arguments.source_format)
+    span = LEDGER_SPANS[function](arguments.period) if function in LEDGER_SPANS else Period()
+    inputs = StoredInputs(extracts, warehouse, span)
     names = inspect.signature(function).parameters
     result = function(**{n: getattr(inputs if n in _INPUTS else arguments, n) for n in names})
 
@@ -69,7 +72,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options = FORMAT_OPTIONS[arguments.export_format]
         result.write.format(arguments.export_format).options(**options).save(arguments.export)
     elif function in REPORTS:
-        warehouse.publish(report_table(function.__name__), result).show(truncate=False)
+        warehouse.publish(report_table(function.__name__), result)
+        warehouse.read_in_order(report_table(function.__name__)).show(truncate=False)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result:

@@ -5,10 +5,22 @@ from __future__ import annotations
 from duebook.models import anomalies, cash, payments, recommendations, segments, term_mix
 from duebook.operators import calendar, corrections, integrity, orders
 from duebook.operators.terms import qualifying_orders
-from duebook.plans import audits, ledger, load, publishing, rebuild, revisions
+from duebook.periods import Period
+from duebook.plans import (
+    audits,
+    books,
+    holidays,
+    ledger,
+    load,
+    publishing,
+    rebuild,
+    recurring,
+    revisions,
+)
 from duebook.reports import (
     aging,
     customers,
+    dunning,
     estimates,
     lateness,
     policy,
@@ -34,6 +46,12 @@ JOBS = (
     revisions.store_corrections,
     revisions.correct_and_backfill,
     revisions.merge_order_entries,
+    revisions.complete_ledger,
+    holidays.apply_holiday_changes,
+    recurring.incremental_ledger_run,
+    books.close_months,
+    books.late_interest_run,
+    books.publish_sales_facts,
     audits.audit_constraints,
     audits.quarantine_broken_keys,
     publishing.scan_table,
@@ -89,6 +107,7 @@ REPORTS = (
     products.order_total_reconciliation,
     products.products_bought_together,
     products.product_groups,
+    dunning.dunning_worklist,
     aging.receivables_aging,
     aging.aging_roll_rates,
     aging.expected_credit_loss,
@@ -111,3 +130,25 @@ REPORTS = (
     recommendations.product_recommendations,
     anomalies.payment_anomalies,
 )
+
+# For reports that need only part of the ledger: which part, given their period.
+LEDGER_SPANS = {
+    terms.extended_term_customers: Period.with_history,
+    **dict.fromkeys(
+        (
+            orders.orders_in_period,
+            orders.matured_orders,
+            terms.stored_extended_term_customers,
+            terms.customers_on_term,
+            lateness.overdue_payments,
+            lateness.customer_overdue_summary,
+            customers.customer_statistics,
+            customers.order_receivable_weights,
+            customers.top_products_per_customer,
+            products.product_statistics,
+            products.product_totals,
+            products.top_customers_per_product,
+        ),
+        Period.whole_quarters,
+    ),
+}

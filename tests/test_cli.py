@@ -1,13 +1,21 @@
 """The command line, from a first load to an exported report."""
 
+import re
+from datetime import date, datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.cli import build_parser, main
 from duebook.commands import JOBS, REPORTS
 from duebook.periods import Period
 from duebook.queries.statements import statement
-from tests.support.compare import assert_matches_statement, assert_same_table
-from tests.support.extracts import run_sql
+from duebook.sources.schemas import EXTRACT_SCHEMAS
+from tests.support.compare import assert_matches_statement, assert_same_table, rows_of, sorted_rows
+from tests.support.extracts import arrow_table, frame, run_sql
+from tests.support.rules import ledger_frame
+from tests.support.worked_example import LEDGER
 
 FOLDERS = ["--source", "in", "--warehouse", "out"]
 
@@ -61,3 +69,69 @@ def test_load_backfill_report_stream_and_export(spark, awkward_folder, warehouse
     run(f"scan-table --name late_payments --export {tmp_path}/late --export-format orc")
     exported = spark.read.orc(f"{tmp_path}/late")
     assert_matches_statement(exported, "stream_overdue_payments", awkward_folder)
+
+
+def run_command(line, warehouse, source="unused"):
+    main([*line.split(), "--source", str(source), "--warehouse", warehouse.folder])
+
+
+def shown_rows(capsys):
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    return [re.findall(r"[^| ]+", line) for line in lines[1:]]
+
+
+def test_a_report_in_several_files_is_shown_and_exported_in_order(
+    spark, warehouse, capsys, tmp_path
+):
+    details = [(None, None), (7, 9), (3, 2), (5, 2), (1, None)]
+    rows = [(customer, *detail) for customer in range(4) for detail in details]
+    report = frame(spark, rows, "customer_id bigint, product_id bigint, order_qty bigint")
+    assert len(
+        warehouse.publish("reports/customer_statistics", report.repartition(5)).inputFiles()
+    ) > 1
+
+    run_command("scan-table --name reports/customer_statistics", warehouse)
+    assert shown_rows(capsys) == [[str(one).replace("None", "NULL") for one in row] for row in rows]
+    run_command(f"scan-table --name reports/customer_statistics --export {tmp_path}/out", warehouse)
+    files = sorted((tmp_path / "out").glob("*.parquet"))
+    assert [row for file in files for row in rows_of(pq.read_table(file))] == rows
+
+
+def test_a_fresh_report_is_shown_from_its_first_row(spark, warehouse, capsys, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse.ledger.replace(ledger_frame(spark, LEDGER))
+    run_command("orders-per-customer --before 2013-01-01", warehouse)
+    assert [row[0] for row in shown_rows(capsys)] == list("1234567")
+
+
+def test_a_period_command_opens_only_its_quarters(spark, warehouse):
+    warehouse.ledger.replace(ledger_frame(spark, LEDGER))
+    for file in Path(warehouse.ledger.path).rglob("*.parquet"):
+        if "2011-07-01" not in file.parent.name:
+            file.write_text("corrupted on purpose for this test")
+    run_command("overdue-payments --period 2011-07-01..2011-08-15", warehouse)
+    assert sorted_rows(warehouse.read("reports/overdue_payments")) == [(2, 6, 3)]
+
+
+def test_load_stamps_omitted_columns_rejects_nulls_and_fills_paid_dates(warehouse, tmp_path):
+    schemas = EXTRACT_SCHEMAS | {
+        "products": "product_id bigint, product_name string",
+        "sales_orders": EXTRACT_SCHEMAS["sales_orders"].replace("order_date timestamp_ntz, ", ""),
+    }
+    rows = {
+        "products": [(1, "bolt")],
+        "customers": [(1, 1, None), (2, 1, "2012-01-01")],
+        "sales_orders": [(1, 2, 1, 5, "2014-10-20", None, "2014-10-01")],
+    }
+    for name, schema in schemas.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), tmp_path / f"{name}.parquet")
+    options = "--loaded-at 2014-10-01T06:00:00 --fill-paid-dates"
+    run_command(f"load-sales-schema {options}", warehouse, tmp_path)
+
+    assert rows_of(warehouse.read("products")) == [(1, "bolt", datetime(2014, 10, 1, 6))]
+    assert rows_of(warehouse.read("customers")) == [(2, 1, datetime(2012, 1, 1))]
+    rejected = warehouse.read("rejected_rows").drop("record")
+    assert rows_of(rejected) == [("customers", 1, "modified_at:not_null")]
+    stored = warehouse.read_ledger().first()
+    assert stored.order_date == date(2014, 10, 1)
+    assert date(2014, 10, 11) <= stored.paid_date <= date(2014, 10, 29)
