@@ -17,28 +17,33 @@ ACCEPTED_CHANGES = "accepted_holiday_changes"
 REJECTED_CHANGES = "rejected_holiday_changes"
 
 
-def apply_holiday_changes(warehouse: Warehouse, holiday_changes: DataFrame) -> None:
+def apply_holiday_changes(
+    warehouse: Warehouse, holiday_changes: DataFrame, holidays: DataFrame | None = None
+) -> None:
     """Add and withdraw stored holidays, and repair the due dates and later terms that they move.
 
     Only the customers with a moved due date are derived again, and only quarters in which a row
     changes are rewritten. What needs repair is read from the ledger itself, so a run that stopped
     after changing the list is completed by the next.
     """
-    calendar = update_holiday_list(warehouse, holiday_changes)
+    calendar = update_holiday_list(warehouse, holiday_changes, holidays)
     warehouse = warehouse.pin_ledger()
     with scratch_scope(warehouse.spark):
         moved = materialize(misdated_orders(warehouse, calendar))
         upsert(warehouse.ledger, revisions_for(warehouse, moved, moved, calendar))
 
 
-def update_holiday_list(warehouse: Warehouse, holiday_changes: DataFrame) -> BusinessCalendar:
+def update_holiday_list(
+    warehouse: Warehouse, holiday_changes: DataFrame, first_list: DataFrame | None = None
+) -> BusinessCalendar:
     """Apply changes to the stored ``holidays``, and return the calendar of the list as stored.
 
     Invalid changes go to ``rejected_holiday_changes`` with their reason. Valid ones are kept, so
-    that a change which arrives after a newer one for the same date overrides nothing.
+    that a change which arrives after a newer one for the same date overrides nothing. A warehouse
+    without a list starts from ``first_list``.
     """
     holidays = warehouse.table("holidays").pinned()
-    listed = holidays.read()
+    listed = holidays.read() if holidays.exists() or first_list is None else first_list
     insert_new(warehouse.table(REJECTED_CHANGES), invalid_changes(holiday_changes))
     insert_new(warehouse.table(ACCEPTED_CHANGES), valid_changes(holiday_changes))
     holidays.replace(changed_holidays(listed, warehouse.read(ACCEPTED_CHANGES)))

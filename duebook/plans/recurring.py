@@ -27,6 +27,7 @@ def incremental_ledger_run(
     corrections: DataFrame,
     holiday_changes: DataFrame,
     run_date: date,
+    holidays: DataFrame | None = None,
 ) -> DataFrame:
     """Take in the orders, corrections and holiday changes made through ``run_date``.
 
@@ -34,7 +35,7 @@ def incremental_ledger_run(
     build would give. Rows are new if their id has not been taken in, so deliveries may overlap or
     come late, and a correction may come before its order. Each order that is inserted, or gets
     another term, due date or paid date, is logged in ``ledger_changes``; this run's part of the log
-    is returned.
+    is returned. ``holidays`` is used only by a first run, which finds no stored list.
 
     The log is written before the ledger, and corrections are marked as taken in after it. So a
     run that is repeated after a stop finds the same changes again, and logs each once.
@@ -43,7 +44,7 @@ def incremental_ledger_run(
     def known(rows: DataFrame, stamp: str) -> DataFrame:
         return rows.where(F.col(stamp).cast("date") <= run_date)
 
-    calendar = update_holiday_list(warehouse, known(holiday_changes, "changed_at"))
+    calendar = update_holiday_list(warehouse, known(holiday_changes, "changed_at"), holidays)
     warehouse.ledger.create_if_missing()
     warehouse = warehouse.pin_ledger()
     ledger, kept = warehouse.ledger, warehouse.table(

@@ -82,9 +82,7 @@ def apply_holiday_changes(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_ledger_run(spark: SparkSession, folder: str) -> DataFrame:
     """The log of what four successive runs change in a ledger that starts empty."""
     data, warehouse = inputs(spark, folder), Warehouse.temporary(spark)
-    warehouse.publish("holidays", data.holidays)
+    feeds = (data.entered_orders, data.corrections, data.holiday_changes)
     for run_date in RUN_DATES:
-        recurring.incremental_ledger_run(
-            warehouse, data.entered_orders, data.corrections, data.holiday_changes, run_date
-        )
+        recurring.incremental_ledger_run(warehouse, *feeds, run_date, data.holidays)
     return warehouse.read(recurring.LEDGER_CHANGES)
