@@ -7,6 +7,9 @@ the last return the columns that they were given. ``sf_dir`` is the folder of th
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from duebook.llm.pii import redact_personal_data
 from duebook.llm.queries import MIX, PACKING, SIMHASH, read_table, tokenizer_path, training_labels
 from duebook.llm.simhash import drop_near_duplicates
 from duebook.llm.toxicity import drop_toxic, train_toxicity
+from duebook.session import build_session
 from duebook.sources.scratch import materialize
 
 
@@ -81,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
