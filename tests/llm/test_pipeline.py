@@ -57,4 +57,5 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, "only this", None, None, None)]], ids=len)
 def test_run_on_tiny_corpora_without_labels(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(rows)
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").count() == len(rows)
