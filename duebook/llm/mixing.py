@@ -73,7 +73,7 @@ def mix_sources(
     held = [F.log1p("size")] if hold is None else hold
     features = F.array(*(F.zeroifnull(one.cast("double")) for one in held)).cast("array<double>")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    name = F.col("source").cast("string")
+    name = F.make_valid_utf8(F.col("source").cast("string"))
 
     with scratch_scope(docs.sparkSession):
         narrow = sized.select(name, "size", features, draw).toDF("name", "size", "features", "draw")
