@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.payments import (
-    days_to_pay,
-    earns_extension,
-    is_unpaid,
-    order_quarter,
-)
+from duebook.functions.payments import days_to_pay, earns_extension, is_unpaid, order_quarter
 from duebook.operators.corrections import changes_paid_date, line_up_corrections
 from duebook.operators.joins import join_skewed
 from duebook.operators.terms import CUSTOMER_QUARTER, qualifying_orders
@@ -112,5 +107,5 @@ def _reason(threshold: float) -> Column:
 
 
 def _log_days(days: Column) -> Column:
-    """A delay on the scale on which delays spread about evenly. Prepayments count as no delay."""
-    return F.log1p(F.when(days < 0, 0).otherwise(days))
+    """A delay of either sign, on the scale on which delays spread about evenly."""
+    return F.signum(days) * F.log1p(F.abs(days))
