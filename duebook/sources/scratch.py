@@ -26,7 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
+    local_folder = Folder(spark, f"file:{tempfile.gettempdir()}")
+    context.setCheckpointDir(local_folder.create_temporary_folder("duebook"))
     return context.getCheckpointDir()
 
 
