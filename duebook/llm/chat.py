@@ -23,7 +23,7 @@ from duebook.llm.batches import arrow_schema, ranges, slices_of, to_batches
 from duebook.llm.columns import text_or_empty
 
 FORMATTED_COLUMNS = (
-    "conv_id long, block long, part long, text string, "
+    "conv_id long, block long, part long, is_whole boolean, text string, "
     "loss_spans array<struct<start: long, end: long>>"
 )
 DIGEST_COLUMNS = (
@@ -86,10 +86,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    An ordinary conversation gives one row of ``FORMATTED_COLUMNS``. ``loss_spans`` are the ranges
-    of code points, end exclusive, that hold the texts of ``loss_roles``. A long conversation is
-    split between turns: every ``block_turns`` turn numbers start a ``block``, which may go to
-    another task, and about every ``part_bytes`` within it start a ``part``.
+    An ordinary conversation gives one row of ``FORMATTED_COLUMNS``, marked ``is_whole``.
+    ``loss_spans`` are the ranges of code points, end exclusive, that hold the texts of
+    ``loss_roles``. A long conversation is split between turns: every ``block_turns`` turn numbers
+    start a ``block``, which may go to another task, and about every ``part_bytes`` within it start
+    a ``part``.
 
     A null role or text is empty. Null turn numbers come last, in a null block. Rows that tie on
     the turn all stay, ordered by role and text. Null ids form one conversation.
@@ -101,21 +102,12 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    in_block = Window.partitionBy("conv_id", "block").orderBy(*order)
-    size = F.octet_length("role") + F.octet_length("text") + len("".join(astuple(template)))
-    through = F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prepared = (
-        rows.withColumn("part", F.floor((through - size) / part_bytes))
-        .withColumn("opens_part", F.lag("part", 1, -1).over(in_block) != F.col("part"))
-        .sortWithinPartitions("conv_id", "block", *order, "part", F.desc("opens_part"))
-        .withColumns(
-            {
-                "in_loss": F.col("role").isin(*loss_roles),
-                "role": template.escape(F.col("role")),
-                "text": template.escape(F.col("text")),
-            }
-        )
+    prepared = _cut_into_parts(rows, len("".join(astuple(template))), part_bytes).withColumns(
+        {
+            "in_loss": F.col("role").isin(*loss_roles),
+            "role": template.escape(F.col("role")),
+            "text": template.escape(F.col("text")),
+        }
     )
     schema = arrow_schema(FORMATTED_COLUMNS)
 
@@ -126,6 +118,26 @@ def format_conversations(
     return prepared.mapInArrow(format_partition, FORMATTED_COLUMNS)
 
 
+def _cut_into_parts(turns: DataFrame, marker_bytes: int, part_bytes: int) -> DataFrame:
+    """The turns, sorted within their blocks, with ``part``, ``opens_part`` and ``is_whole``."""
+    # A row without a text tells the first block that others exist, and needs no join to get there.
+    continued = turns.where(~F.col("block").eqNullSafe(0)).select("conv_id").distinct()
+    notes, is_note = continued.withColumn("block", F.lit(0)), F.col("text").isNull()
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    block = Window.partitionBy("conv_id", "block")
+    earlier = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    size = F.octet_length("role") + F.octet_length("text") + marker_bytes
+    is_cut = F.bool_or(is_note | (F.col("part") > 0)).over(block)
+    return (
+        turns.unionByName(notes, allowMissingColumns=True)
+        .withColumn("part", F.floor(F.zeroifnull(F.sum(size).over(earlier)) / part_bytes))
+        .withColumn("opens_part", F.lag("part", 1, -1).over(block.orderBy(*order)) != F.col("part"))
+        .withColumn("is_whole", F.col("block").eqNullSafe(0) & ~is_cut)
+        .where(~is_note)
+        .sortWithinPartitions("conv_id", "block", *order, "part", F.desc("opens_part"))
+    )
+
+
 def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same turns, in batches that end where a part ends."""
     held = []
@@ -162,7 +174,7 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> list[pa.Array]:
     )
     loss_spans = pa.ListArray.from_arrays(np.searchsorted(masked, bounds), spans)
 
-    keys = turns.select(["conv_id", "block", "part"]).take(bounds[:-1])
+    keys = turns.select(["conv_id", "block", "part", "is_whole"]).take(bounds[:-1])
     return [*keys.columns, formatted, loss_spans]
 
 
@@ -184,8 +196,9 @@ def digest_conversations(
     """Read formatted conversations back into ``DIGEST_COLUMNS``, to compare with their source.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn, and
-    ``loss_sha256`` the unescaped text under the mask. SHA-256 is sequential, so the parts of one
-    conversation stream through one task, which holds only a batch of them at a time.
+    ``loss_sha256`` the unescaped text under the mask. A whole conversation is hashed where it lies.
+    SHA-256 is sequential, so the parts of any other are read back in parallel but then stream
+    through one task, which holds only a batch of them at a time.
     """
     text, turns, newline = F.col("text"), F.col("turns"), F.lit("\n")
     masked = F.transform(
@@ -193,43 +206,47 @@ def digest_conversations(
         lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)),
     )
     lines = F.transform(turns, lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    parts = (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-        .withColumn("turns", template.parse(text))
-        .select(
-            "conv_id",
-            F.size(turns).alias("n_turns"),
-            F.concat_ws("", lines).alias("transcript"),
-            F.concat_ws("", masked).alias("loss"),
-            F.length(text).alias("chars"),
-        )
+    hashed = {"turns_sha256": F.concat_ws("", lines), "loss_sha256": F.col("loss")}
+    read_back = formatted.withColumns(
+        {"turns": template.parse(text), "loss": F.concat_ws("", masked)}
+    )
+    parts = read_back.select(
+        "conv_id",
+        "block",
+        "part",
+        "is_whole",
+        F.size(turns).alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.length(text).alias("formatted_chars"),
+        *(
+            F.when(F.col("is_whole"), F.sha2(content, 256)).otherwise(content).alias(name)
+            for name, content in hashed.items()
+        ),
     )
     schema = arrow_schema(DIGEST_COLUMNS)
 
     def digest_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = slices_of(batches, "transcript", _SLICE_BYTES)
+        slices = slices_of(batches, "turns_sha256", _SLICE_BYTES)
         rows = (row for batch in slices for row in batch.to_pylist())
-        digests = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+        digests = (_digest(own) for _, own in groupby(rows, itemgetter("conv_id")))
         return to_batches(digests, schema, 10_000)
 
-    return parts.mapInArrow(digest_partition, DIGEST_COLUMNS)
+    return (
+        parts.repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+        .mapInArrow(digest_partition, DIGEST_COLUMNS)
+    )
 
 
-def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
-    transcript, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+def _digest(parts: Iterable[dict]) -> dict:
+    """Unless a part is whole, its digest columns still hold the texts to be hashed."""
+    hashes = {name: hashlib.sha256() for name in ("turns_sha256", "loss_sha256")}
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
-        transcript.update(part["transcript"].encode())
-        loss.update(part["loss"].encode())
-        n_turns += part["n_turns"]
-        loss_chars += len(part["loss"])
-        formatted_chars += part["chars"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": transcript.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+        if part["is_whole"]:
+            return part
+        for name, running in hashes.items():
+            running.update(part[name].encode())
+        for name in counts:
+            counts[name] += part[name]
+    return part | counts | {name: running.hexdigest() for name, running in hashes.items()}

@@ -39,7 +39,7 @@ def test_text_and_mask_of_a_worked_example(spark):
         "<turn>assistant<text></turn>"
     )
     masked = [row["text"][span["start"] : span["end"]] for span in row["loss_spans"]]
-    assert masked == [r"é😀 <\/turn>\\", ""]
+    assert masked == [r"é😀 <\/turn>\\", ""] and row["is_whole"]
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("«(", "$1", "«.\n")])
