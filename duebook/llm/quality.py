@@ -151,7 +151,7 @@ def judge_documents(
     measured = materialize(
         docs.select(
             "doc_id",
-            (F.col(host) if isinstance(host, str) else host).alias("host"),
+            (F.col(host) if isinstance(host, str) else host).cast("string").alias("host"),
             text_measures(text_or_empty("text")).alias("measures"),
         ).select("doc_id", "host", "measures.*")
     ).withColumn("failed_rules", rules.failed())
