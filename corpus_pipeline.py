@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.columns import spare_name
 from duebook.llm.mixing import mix_sources, repeat_copies
 from duebook.llm.packing import pack_documents
 from duebook.llm.pii import redact_personal_data
@@ -41,11 +42,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data, and count ``n_chars`` anew.
+    """Put tags in place of personal data, and count ``n_chars`` anew where there was any.
 
     Every row stays, and a null text stays null.
     """
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    original = spare_name(docs)
+    redacted = redact_personal_data(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
