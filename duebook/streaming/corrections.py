@@ -10,6 +10,7 @@ from duebook.functions.payments import days_late, is_late
 from duebook.operators.corrections import correct_payments, distinct_corrections
 from duebook.sources.extracts import Extracts
 from duebook.sources.merges import combine, read_near
+from duebook.sources.tables import StoredTable
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.batches import count_once, start_job
 
@@ -85,15 +86,19 @@ class _LateList:
     def take_in_corrections(self, batch: DataFrame) -> None:
         """Keep the corrections of ``batch``, and append one entry for each known order in it."""
         combine(self._corrections, batch)
-        touched = read_near(self._orders, batch).join(
-            batch.select("order_id").distinct(), "order_id"
-        )
+        touched = _rows_of(self._orders, batch)
         self._listed.append(self._entries(touched, batch), self._listed.latest().progress)
 
     def _entries(self, orders: DataFrame, near: DataFrame) -> DataFrame:
-        return correct_payments(orders, read_near(self._corrections, near)).select(
+        return correct_payments(orders, _rows_of(self._corrections, near)).select(
             "customer_id",
             "order_id",
             F.when(is_late(), days_late()).alias("overdue_days"),
             F.lit(self._listed.latest().version + 1).cast("bigint").alias("revision"),
         )
+
+
+def _rows_of(table: StoredTable, orders: DataFrame) -> DataFrame:
+    """A table's rows for ``orders``. If these are few, Spark picks the rows before it folds."""
+    named = orders.select("order_id").distinct()
+    return read_near(table, orders).join(named, "order_id", "left_semi")
