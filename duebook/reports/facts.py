@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import MONEY, share_of
 from duebook.operators.customers import with_home_territory
 from duebook.operators.joins import join_skewed
-from duebook.operators.lineup import Lineup, position, running_total
-from duebook.operators.orders import lines_of, product_names
+from duebook.operators.orders import product_names
+
+# An order's lines are worked on in blocks of neighbouring ids. Most orders have a single block,
+# and the largest is spread over this many.
+_BLOCK_ID_BITS, _BLOCKS = 10, 4096
+_BLOCK = ["order_id", "block"]
 
 
 def sales_facts(
@@ -21,21 +25,27 @@ def sales_facts(
     absolute ``line_total``, or equally if none has a value. Shares are cut along the running total,
     so each is off by less than the smallest amount and together they are exact.
     """
-    weight = F.abs(F.zeroifnull("line_total"))
-    lineup = Lineup.of(lines, ["line_id"], group_by=["order_id"])
-    sums = lineup.rows.groupBy("order_id").agg(
-        F.sum(weight).alias("order_weight"), F.count("*").alias("order_lines")
+    measures = {"weight": F.abs(F.zeroifnull("line_total")), "count": F.lit(1)}
+    block = F.pmod(F.shiftright("line_id", _BLOCK_ID_BITS), F.lit(_BLOCKS))
+    blocked = lines.withColumn("block", block)
+    blocks = blocked.groupBy(*_BLOCK).agg(
+        *(F.sum(one).alias(name) for name, one in measures.items())
     )
-    orders = with_home_territory(ledger, customers).join(sums, "order_id")
-    measured = lineup.measure(through=running_total(weight), place=position()).rows
-
-    def step(through: Column, own: Column, whole: Column) -> Column:
-        total = F.col("total_due")
-        return share_of(total, through, whole) - share_of(total, through - own, whole)
-
-    by_value = step(F.col("through"), weight, F.col("order_weight"))
-    equally = step(F.col("place"), F.lit(1), F.col("order_lines"))
-    named = join_skewed(lines_of(orders, measured), product_names(products), "product_id", "left")
+    order = Window.partitionBy("order_id")
+    for name in measures:
+        before = F.sum(name).over(order.orderBy("block")) - F.col(name)
+        sums = F.struct(before.alias("before"), F.sum(name).over(order).alias("whole"))
+        blocks = blocks.withColumn(name, sums)
+
+    def share_by(name: str) -> Column:
+        own, sums, total = measures[name], F.col(name), F.col("total_due")
+        through = sums.before + F.sum(own).over(Window.partitionBy(*_BLOCK).orderBy("line_id"))
+        return share_of(total, through, sums.whole) - share_of(total, through - own, sums.whole)
+
+    orders = with_home_territory(ledger, customers).join(blocks, "order_id")
+    billed = F.coalesce(share_by("weight"), share_by("count")).cast(MONEY)
+    shared = blocked.join(orders, _BLOCK).withColumn("billed_value", billed)
+    named = join_skewed(shared, product_names(products), "product_id", "left")
     return named.select(
         "line_id",
         "order_id",
@@ -49,5 +59,5 @@ def sales_facts(
         "paid_date",
         "order_qty",
         "line_total",
-        F.coalesce(by_value, equally).cast(MONEY).alias("billed_value"),
+        "billed_value",
     )

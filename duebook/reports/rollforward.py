@@ -7,7 +7,7 @@ restatement if it was booked after its own month had closed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import months_spanned
@@ -28,8 +28,8 @@ def month_end_rollforward(
     orders = entered_orders.dropDuplicates(["order_id"])
     dated, booked, kind = F.col("dated"), F.col("booked"), F.col("kind")
     monthly = (
-        _entered_movements(orders)
-        .union(_corrected_movements(orders, corrections))
+        orders.join(_monthly_histories(corrections), "order_id", "left")
+        .select("territory_id", F.inline(_movements()))
         .where(dated.isNotNull())
         .groupBy(
             "territory_id",
@@ -54,38 +54,35 @@ def month_end_rollforward(
     )
 
 
-def _entered_movements(orders: DataFrame) -> DataFrame:
-    total = F.col("total_due")
-    return _movements(
-        orders, F.col("entered_at"), ("invoiced", "order_date", total), (
-            "collected", "paid_date", -total
-        )
+def _monthly_histories(corrections: DataFrame) -> DataFrame:
+    """Each order's ``history``: the last corrected paid date of each month, so a short list."""
+    return (
+        corrections.groupBy("order_id", F.last_day("corrected_at").alias("month"))
+        .agg(*latest_correction())
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(F.struct("month", "paid_date"))).alias("history"))
     )
 
 
-def _corrected_movements(orders: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The last correction of a month takes back the payment that held before, and books its own."""
-    monthly = corrections.groupBy("order_id", F.last_day("corrected_at").alias("month")).agg(
-        *latest_correction()
-    )
-    in_turn = Window.partitionBy("order_id").orderBy("month")
-    known = monthly.join(orders.withColumnRenamed("paid_date", "own_date"), "order_id")
-    is_first = F.row_number().over(in_turn) == 1
-    replaced = F.when(is_first, F.col("own_date")).otherwise(F.lag("paid_date").over(in_turn))
-    total = F.col("total_due")
-    return _movements(
-        known.withColumn("replaced", replaced),
-        F.greatest("corrected_at", "entered_at"),
-        ("collected", "replaced", total),
-        ("collected", "paid_date", -total),
-    )
+def _movements() -> Column:
+    """An order's invoice and payment. A correction takes a payment back and books its own."""
+    total, own_date, history = F.col("total_due"), F.col("paid_date"), F.col("history")
+    entered = F.last_day("entered_at")
+
+    def movement(kind: str, day: Column, booked: Column, change: Column) -> Column:
+        fields = {"kind": F.lit(kind), "dated": F.last_day(day), "booked": booked, "change": change}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    def correction(entry: Column, index: Column) -> Column:
+        replaced = F.when(index == 0, own_date).otherwise(F.get(history, index - 1)["paid_date"])
+        booked = F.greatest(entry["month"], entered)
+        return F.array(
+            movement("collected", replaced, booked, total),
+            movement("collected", entry["paid_date"], booked, -total),
+        )
 
-def _movements(rows: DataFrame, booked_at: Column, *each: tuple[str, str, Column]) -> DataFrame:
-    """For every row, one movement for ``each`` kind, date column and change of the balance."""
-    movements = (
-        F.struct(F.lit(kind).alias("kind"), F.last_day(day).alias("dated"), change.alias("change"))
-        for kind, day, change in each
+    own = F.array(
+        movement("invoiced", F.col("order_date"), entered, total),
+        movement("collected", own_date, entered, -total),
     )
-    booked = F.last_day(booked_at).alias("booked")
-    return rows.select("territory_id", booked, F.inline(F.array(*movements)))
+    return F.coalesce(F.concat(own, F.flatten(F.transform(history, correction))), own)
