@@ -9,30 +9,43 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from duebook.llm.columns import text_or_empty
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by size, unless the session has chosen a limit of its own.
+
+    A batch of texts is held several times outside the heap, so Spark's default of 64 MB would cost
+    each task a few hundred megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a Spark column list."""
     return pa.schema(to_arrow_type(DataType.fromDDL(columns)))
 
 
-def map_texts(function: Callable[[str], Any], text: str, result_type: str) -> Column:
-    """``function`` of each whole text of a column, a null being the empty text.
+def map_texts(docs: DataFrame, function: Callable[[str], Any], result_type: str) -> Column:
+    """``function`` of each whole ``text`` of ``docs``, a null being the empty text.
 
     Texts arrive in Arrow batches, and only one at a time becomes a Python string.
     """
+    prefer_small_batches(docs.sparkSession)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.array([function(one.as_py()) for one in texts], arrow_type)
 
-    return F.arrow_udf(over_batch, result_type)(text_or_empty(text))
+    return F.arrow_udf(over_batch, result_type)(text_or_empty("text"))
 
 
 def slices_of(batches: Iterable[pa.RecordBatch], text: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import arrow_schema, ranges, slices_of, to_batches
+from duebook.llm.batches import arrow_schema, prefer_small_batches, ranges, slices_of, to_batches
 from duebook.llm.columns import text_or_empty
 
 FORMATTED_COLUMNS = (
@@ -95,6 +95,7 @@ def format_conversations(
     A null role or text is empty. Null turn numbers come last, in a null block. Rows that tie on
     the turn all stay, ordered by role and text. Null ids form one conversation.
     """
+    prefer_small_batches(turns.sparkSession)
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.expr(f"turn div {block_turns:d}").alias("block"),

@@ -152,7 +152,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     A null or empty text has no words and no notices. Rows are scanned independently, so repeated
     rows stay, and other columns pass through.
     """
-    scanned = docs.withColumn("notices", map_texts(NoticeFinder(notices).find, "text", _RESULT))
+    scanned = docs.withColumn("notices", map_texts(docs, NoticeFinder(notices).find, _RESULT))
     return scanned.withColumns({name: F.col("notices")[name] for name in ("n_words", "notices")})
 
 

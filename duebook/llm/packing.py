@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import arrow_schema, to_batches
+from duebook.llm.batches import arrow_schema, prefer_small_batches, to_batches
 from duebook.llm.columns import text_or_empty
 from duebook.llm.tokens import ID_BYTES, id_bytes, text_encoder
 from duebook.sources.scratch import materialize
@@ -146,6 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> Da
     A null or empty text is the end id alone. Every row is packed, also one that repeats another
     or has a null id. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     staged_columns = f"{SEQUENCE_COLUMNS}, leftover boolean"

@@ -194,7 +194,7 @@ def find_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) ->
     none. Rows are scanned independently, so repeated rows stay, and other columns pass through.
     """
     spans = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn("spans", map_texts(PiiFinder(parsers).find, "text", spans))
+    return docs.withColumn("spans", map_texts(docs, PiiFinder(parsers).find, spans))
 
 
 def redact_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) -> DataFrame:
@@ -208,4 +208,4 @@ def redact_personal_data(docs: DataFrame, parsers: Sequence[Parser] = PARSERS) -
         redacted = finder.redact(text)
         return None if redacted == text else redacted
 
-    return docs.withColumn("text", F.coalesce(map_texts(changed, "text", "string"), "text"))
+    return docs.withColumn("text", F.coalesce(map_texts(docs, changed, "string"), "text"))

@@ -55,7 +55,7 @@ def near_duplicate_groups(
     Null and empty texts have the fingerprint zero, and are linked like any other. Repeated rows
     stay. A row with a null id links others but never names a group. Other columns are ignored.
     """
-    fingerprint = map_texts(partial(simhash, shingle_words=shingle_words), "text", "long")
+    fingerprint = map_texts(docs, partial(simhash, shingle_words=shingle_words), "long")
     signed = materialize(docs.select("doc_id", fingerprint.alias("fingerprint")))
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
 

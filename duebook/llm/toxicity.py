@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from duebook.llm.batches import map_texts
+from duebook.llm.batches import map_texts, prefer_small_batches
 from duebook.llm.columns import spare_name, text_or_empty
 from duebook.sources.scratch import materialize, scratch_scope
 
@@ -88,7 +89,10 @@ class Ftrl:
                 grown = np.sqrt(norm * norm + gradient * gradient)
                 pulls[features] = pull + gradient - (grown - norm) / self.alpha * weights
                 norms[features] = grown
-        return self._weights(pulls, norms)
+        active = (pulls > self.l1) | (pulls < -self.l1)
+        weights = np.zeros(len(pulls), np.float32)
+        weights[active] = self._weights(pulls[active], norms[active])
+        return weights
 
     def _weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         beyond_l1 = pull - np.clip(pull, -self.l1, self.l1)
@@ -140,23 +144,25 @@ def train_toxicity(
     )
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
 
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        features = [hashed_features(text.as_py()) for text in shard["text"]]
-        toxic = shard["toxic"].to_pylist()
+    def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        hashed = [(row["draw"], hashed_features(row["text"]), row["toxic"]) for row in rows]
+        _, features, toxic = zip(*sorted(hashed, key=itemgetter(0)))
         weights = optimiser.fit(features, toxic, toxic_boost)
         if 0 < sum(toxic) < len(toxic):
             odds = toxic_boost * toxic.count(1) / toxic.count(0)
             weights[_INTERCEPT] -= math.log(odds) / _INTERCEPT_VALUE
         active = np.flatnonzero(weights).astype(np.int32)
-        return pa.table({"feature": active, "weight": weights[active]})
+        yield pa.record_batch({"feature": active, "weight": weights[active]})
 
+    prefer_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         examples = materialize(texts.join(F.broadcast(drawn), "doc_id").distinct())
         total_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = total_bytes // shard_bytes + 1
         fitted = (
-            examples.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(shards)))
+            examples.withColumn("draw", F.xxhash64("text", "doc_id"))
+            .withColumn("shard", F.pmod("draw", F.lit(shards)))
             .groupBy("shard")
             .applyInArrow(fit_shard, "feature int, weight float")
         )
@@ -181,7 +187,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score")
         hits = at[inside][known[at[inside]] == features[inside]]
         return _logistic(contributions[hits].sum())
 
-    return docs.withColumn(output, map_texts(score, "text", "double"))
+    return docs.withColumn(output, map_texts(docs, score, "double"))
 
 
 def drop_toxic(
