@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import cycle, islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.balancing import Multipliers, solve_dual, sum_rows
@@ -22,8 +22,8 @@ from duebook.sources.scratch import materialize, scratch_scope
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# One unit of priority holds at most about a thousandth of a source's documents.
-_PRIORITY_SCALE = 1024
+# Ever finer bands of priority. A band holds at most about one in so many of a source's documents.
+_BAND_SCALES = (2**4, 2**11, 2**18)
 
 
 def capped_targets(limits: np.ndarray, weights: np.ndarray, total: float) -> np.ndarray:
@@ -192,40 +192,39 @@ def _by_source(values: np.ndarray, number: Column | str, data_type: str = "doubl
 
 def _priority(draw: Column, rate: Column) -> Column:
     """The order of sequential Poisson sampling (Ohlsson, 1998); null if the rate is whole."""
-    return (F.log(draw) - F.log(rate - F.floor(rate))) * _PRIORITY_SCALE
+    return F.log(draw) - F.log(rate - F.floor(rate))
 
 
 def _cutoffs(rated: DataFrame, targets: np.ndarray) -> np.ndarray:
     """For each source, the priority below which rounding up comes closest to the target.
 
-    Sizes are summed by whole priority first, so only the band that holds the cutoff is sorted.
+    The band that holds the cutoff is narrowed down by sums, so only a sliver of a source is sorted.
     """
-    ranked = rated.withColumn("priority", _priority(F.col("draw"), F.col("rate")))
-    ranked = ranked.withColumn("band", F.floor("priority"))
-    source, size = Window.partitionBy("source"), F.col("size")
-    certain = F.sum(F.floor("rate") * size).alias("certain")
-    bands = (
-        ranked.groupBy("source", "band")
-        .agg(F.sum(size).alias("size"), certain)
-        .withColumn("missing", _by_source(targets, "source") - F.sum("certain").over(source))
-        .where(F.col("band").isNotNull())
-        .withColumn("missing", F.col("missing") + size - F.sum(size).over(source.orderBy("band")))
-    )
-    deciding = (
-        bands.where(size > F.col("missing"))
-        .groupBy("source")
-        .agg(F.min("band").alias("band"), F.min_by("missing", "band").alias("missing"))
-    )
-    overshoots = F.sum(size).over(source.orderBy("priority")) - size / 2 > F.col("missing")
-    found = (
-        ranked.join(F.broadcast(deciding), ["source", "band"])
-        .groupBy("source", "band", "missing", "priority")
-        .agg(F.sum(size).alias("size"))
-        .withColumn("cutoff", F.when(overshoots, F.col("priority")).otherwise(F.col("band") + 1))
-        .groupBy("source")
-        .agg(F.min("cutoff"))
-    )
-    cutoffs = np.full(len(targets), np.finfo(float).max)
-    for number, cutoff in found.collect():
+    size, in_turn = F.col("size"), Window.partitionBy("source").orderBy("band")
+    missing, cutoffs = targets.copy(), np.full(len(targets), np.finfo(float).max)
+    for number, certain in rated.groupBy("source").agg(F.sum(F.floor("rate") * size)).collect():
+        missing[number] -= certain
+
+    def first_band(rows: DataFrame, band: Column, share: float) -> list[Row]:
+        """Each source's first band of which ``share`` is too much, and the tokens before it."""
+        bands = rows.groupBy("source", band.alias("band")).agg(F.sum(size).alias("size"))
+        return (
+            bands.withColumn("before", F.sum(size).over(in_turn) - size)
+            .where(F.col("before") + share * size > _by_source(missing, "source"))
+            .groupBy("source")
+            .agg(F.min("band"), F.min("before"))
+            .collect()
+        )
+
+    priority = F.col("priority")
+    rows = rated.withColumn("priority", _priority(F.col("draw"), F.col("rate")))
+    undecided = rows.where(priority.isNotNull())
+    for scale in _BAND_SCALES:
+        for number, band, before in first_band(undecided, F.floor(priority * scale), share=1):
+            missing[number] -= before
+            cutoffs[number] = (band + 1) / scale
+        upper = _by_source(cutoffs, "source")
+        undecided = rows.where((priority >= upper - 1 / scale) & (priority < upper))
+    for number, cutoff, _ in first_band(undecided, priority, share=0.5):
         cutoffs[number] = cutoff
     return cutoffs
