@@ -34,7 +34,7 @@ _COUNTER_BITS = 32
 _TASK_SHIFT = _COUNTER_BITS + 1
 
 # One task merges the leftovers of so many partitions.
-_MERGED_PARTITIONS = 64
+_MERGED_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
