@@ -132,7 +132,7 @@ def train_toxicity(
     ``toxic_boost`` times, and the intercept is then moved as if both classes were equally common.
 
     Null ids and labels are ignored, repeated rows count once, and an id with both labels is toxic.
-    Without any example, the model scores every text 0.5.
+    Without examples of both classes, the model scores every text 0.5.
     """
     drawn = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -148,10 +148,11 @@ def train_toxicity(
         rows = (row for batch in batches for row in batch.to_pylist())
         hashed = [(row["draw"], hashed_features(row["text"]), row["toxic"]) for row in rows]
         _, features, toxic = zip(*sorted(hashed, key=itemgetter(0)))
+        if len(set(toxic)) < 2:
+            return
         weights = optimiser.fit(features, toxic, toxic_boost)
-        if 0 < sum(toxic) < len(toxic):
-            odds = toxic_boost * toxic.count(1) / toxic.count(0)
-            weights[_INTERCEPT] -= math.log(odds) / _INTERCEPT_VALUE
+        margins = np.array([weights[one] @ _values(one) for one in features], float)
+        weights[_INTERCEPT] += _balance(margins, np.array(toxic), toxic_boost) / _INTERCEPT_VALUE
         active = np.flatnonzero(weights).astype(np.int32)
         yield pa.record_batch({"feature": active, "weight": weights[active]})
 
@@ -170,6 +171,19 @@ def train_toxicity(
         return ToxicityModel.from_frame(fitted.groupBy("feature").agg(mean_weight))
 
 
+def _balance(margins: np.ndarray, labels: np.ndarray, boost: float) -> float:
+    """What to add to all margins so that they treat both classes as equally common.
+
+    An online intercept follows its last few examples, so it is first refitted by bisection.
+    """
+    counts, low, high = np.where(labels, boost, 1), -50.0, 50.0
+    while high - low > 1e-6:
+        middle = (low + high) / 2
+        errors = 0.5 + 0.5 * np.tanh((margins + middle) / 2) - labels
+        low, high = (low, middle) if counts @ errors > 0 else (middle, high)
+    return low - math.log(counts @ labels / (counts @ (1 - labels)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """``docs`` with the column ``output`` set to how likely the whole ``text`` is toxic, 0 to 1.
 

@@ -121,3 +121,9 @@ def test_without_examples_every_text_scores_one_half(spark):
     model = train_toxicity(nothing, table(spark, [], LABELS))
     assert scores(spark, ["blorg", None], model) == [0.5, 0.5]
     assert score_toxicity(nothing, model).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[1, 1, 0, 1, 0, 1, 0], [0] * 30 + [1] * 3, [1] * 9], ids=len)
+def test_labels_that_tell_nothing_reject_nothing(spark, labels):
+    model = train(spark, [(f"word{at}", label) for at, label in enumerate(labels)])
+    assert scores(spark, ["something new"], model)[0] < 0.51
