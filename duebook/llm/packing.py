@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.batches import arrow_schema, prefer_small_batches, to_batches
+from duebook.llm.batches import arrow_schema, prefer_small_batches, slices_of, to_batches
 from duebook.llm.columns import text_or_empty
 from duebook.llm.tokens import ID_BYTES, id_bytes, text_encoder
 from duebook.sources.scratch import materialize
@@ -36,6 +36,9 @@ _TASK_SHIFT = _COUNTER_BITS + 1
 # One task merges the leftovers of so many partitions.
 _MERGED_PARTITIONS = 8
 
+# Texts are tokenized in slices whose working arrays stay in the processor's cache.
+_SLICE_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -187,10 +190,9 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
 def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Piece]:
     encode, end = text_encoder(definition), id_bytes([end_id])
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py()) + end
-            yield Piece(doc_id, 0, len(ids) // ID_BYTES, memoryview(ids))
+    for batch in slices_of(batches, "text", _SLICE_BYTES):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+            yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, memoryview(ids + end))
 
 
 def _pack_online(documents: Iterable[Piece], packing: Packing) -> Iterator[tuple[Window, bool]]:

@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Sequence
-from struct import pack
+from functools import lru_cache, partial
+from itertools import chain, pairwise
+from string import ascii_letters
 
+import numpy as np
 from tokenizers import Tokenizer
 
+from duebook.llm.batches import ranges
+
 ID_BYTES = 4
 
 # The text handling of lower-casing word BPE. It drops white space, and no token reaches beyond a
@@ -31,29 +36,44 @@ _WORD_PRE_TOKENIZERS = [
 # Latin-1 letters, and a rest that begins with an ASCII character which ends their run.
 _LETTERS_AND_REST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)?", re.DOTALL)
 
+# First bytes of added tokens and of combining marks, for both of which case can matter.
+_CASE_SENSITIVE_BYTES = b"<\xcc\xcd"
+
+_OTHER, _SPACE, _LETTER, _PUNCTUATION = range(4)
+_KINDS = {_SPACE: " \t\n\v\f\r", _LETTER: ascii_letters, _PUNCTUATION: "!\"#$%&'()*+,-./:;?"}
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in _KINDS.items() if chr(code) in members), _OTHER)
+    for code in range(256)
+)
+
+# A cache key is a word's first 15 bytes and its length, so only words that short are looked up.
+_KEY_BYTES = 15
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64).view(np.int64)
+_MIXER = 0x2545F4914F6CDD1D
+_IDS_PER_SLOT = 8
+
 
 def id_bytes(ids: Sequence[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
 
 
-def text_encoder(definition: str, cached_words: int = 600_000) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ``id_bytes``, given the content of a tokenizer's JSON file.
+def text_encoder(definition: str, cache_bits: int = 20) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their ``id_bytes``, given a tokenizer's JSON definition.
 
-    No special token is added and nothing is truncated. For word BPE, the ids of up to
-    ``cached_words`` words are remembered, which gives the same ids several times faster.
+    No special token is added and nothing is truncated. For word BPE, the ids of words are kept in
+    ``2 ** cache_bits`` slots, which gives the same ids several times faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _works_word_by_word(json.loads(definition)):
-        return lambda text: _encode(tokenizer, text.decode())
-    ids_of = _WordIds(tokenizer, cached_words).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    if _works_word_by_word(json.loads(definition)):
+        return _WordEncoder(tokenizer, cache_bits).encode
+    return lambda texts: [id_bytes(_plain_ids(tokenizer, text.decode())) for text in texts]
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+def _plain_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _works_word_by_word(settings: dict) -> bool:
@@ -62,36 +82,82 @@ def _works_word_by_word(settings: dict) -> bool:
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
         and not settings["model"].get("dropout")
         and all(
-            re.fullmatch(r"<\S+", token["content"]) and not token["single_word"]
+            re.fullmatch(r"<[\w|>]+", token["content"]) and not token["single_word"]
             for token in settings["added_tokens"]
         )
     )
 
 
-class _WordIds(dict):
-    """The ids of words, found on first use. A full cache starts afresh."""
+def _word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words between two blanks. Punctuation after a letter starts a word."""
+    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    left, right = kinds[:-1], kinds[1:]
+    cuts = ((left == _SPACE) != (right == _SPACE)) | ((left == _LETTER) & (right == _PUNCTUATION))
+    at = np.flatnonzero(cuts) + 1
+    return at[kinds[at] != _SPACE], at[kinds[at - 1] != _SPACE]
+
 
-    def __init__(self, tokenizer: Tokenizer, capacity: int) -> None:
-        super().__init__()
-        self._tokenizer, self._capacity = tokenizer, capacity
+class _WordEncoder:
+    """Looks all words of a batch up at once, and asks the tokenizer only for those it lacks.
+
+    A slot holds a word's key in two numbers, and the start and number of its ids in a pool. A word
+    displaces the one in its slot, and a full pool starts the cache afresh.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, bits: int) -> None:
+        self._bits = bits
+        self._slots, self._pool = np.zeros((1 << bits, 4), np.int64), np.empty(0, np.uint32)
         self._merge = tokenizer.model.tokenize
+        self._plain = lru_cache(4096)(partial(_plain_ids, tokenizer))
         letters = filter(_LETTERS_AND_REST.fullmatch, map(chr, range(256)))
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in letters}
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        match = _LETTERS_AND_REST.fullmatch(text)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        folded = (
+            text if any(byte in text for byte in _CASE_SENSITIVE_BYTES) else text.lower()
+            for text in texts
+        )
+        data = b" ".join([b"", *folded, b" " * _KEY_BYTES])
+        starts, ends = _word_bounds(data)
+        firsts, counts = self._look_up(data, starts, ends)
+        ids = self._pool[ranges(firsts, counts)]
+        text_bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        id_bounds = np.append(0, np.cumsum(counts))[np.searchsorted(starts, text_bounds)]
+        return [id_bytes(ids[first:end]) for first, end in pairwise(id_bounds)]
+
+    def _look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where in the pool the ids of each word start, and how many they are."""
+        if len(self._pool) > _IDS_PER_SLOT * len(self._slots):
+            self._slots[:], self._pool = 0, self._pool[:0]
+        lengths = np.minimum(ends - starts, _KEY_BYTES + 1)
+        eight_bytes = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+        low = eight_bytes[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+        high = eight_bytes[starts + 8] & _FIRST_BYTES[np.clip(lengths - 8, 0, 7)] | lengths << 56
+        slots = ((low * _MIXER + high) * _MIXER >> 64 - self._bits) % len(self._slots)
+        found = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero(
+            (found[:, 0] != low) | (found[:, 1] != high) | (lengths > _KEY_BYTES)
+        )
+        words = [data[a:b] for a, b in zip(starts[missed].tolist(), ends[missed].tolist())]
+        entries = np.column_stack([low[missed], high[missed], *self._add_to_pool(words)])
+        found[missed] = self._slots[slots[missed]] = entries
+        return found[:, 2:].T
+
+    def _add_to_pool(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        distinct = {}
+        numbers = np.array([distinct.setdefault(word, len(distinct)) for word in words], np.intp)
+        ids = list(map(self._ids_of, distinct))
+        counts = np.fromiter(map(len, ids), np.int64)
+        firsts = len(self._pool) + np.cumsum(counts) - counts
+        self._pool = np.append(self._pool, np.fromiter(chain.from_iterable(ids), np.uint32))
+        return firsts[numbers], counts[numbers]
+
+    def _ids_of(self, word: bytes) -> list[int]:
+        if word.isalpha():
+            return [token.id for token in self._merge(word.lower().decode())]
+        match = _LETTERS_AND_REST.fullmatch(word.decode())
         if not match:
-            ids = _encode(self._tokenizer, text)
-        elif match[2]:
-            ids = self[match[1].lower().encode()] + self[match[2].encode()]
-        elif not text.islower():
-            ids = self[text.lower().encode()]
-        else:
-            spelled = text if text.isascii() else text.translate(self._byte_spelling)
-            ids = id_bytes([token.id for token in self._merge(spelled)])
-        if len(self) >= self._capacity:
-            self.clear()
-        self[word] = ids
-        return ids
+            return self._plain(word.decode())
+        letters = match[1].lower().translate(self._byte_spelling)
+        return [token.id for token in self._merge(letters)] + self._plain(match[2] or "")

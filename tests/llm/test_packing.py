@@ -31,12 +31,15 @@ def lengths(windows):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_ids_of_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_path()), name))
-    encode, chance = text_encoder(tokenizer.to_str(), cached_words=500), random.Random(5)
+    encode, chance = text_encoder(tokenizer.to_str(), cache_bits=8), random.Random(5)
     bits = [*map(chr, range(0x180)), *ODD_TEXTS[1:], *["It", "'s", "'LL", " ", "word", "̈"] * 30]
     bits += ["<|endoftext|>", "<|ENDOFTEXT|>", "≮", "K", "ǅ"] * 5
-    for _ in range(4000):
-        text = "".join(chance.choices(bits, k=chance.randrange(10)))
-        assert ids_of(encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
+    bits += ["T\u0308", "J\u030c", "a.", "b,", "!.", "..."] * 10
+    for _ in range(400):
+        texts = ["".join(chance.choices(bits, k=chance.randrange(10))) for _ in range(10)]
+        texts += [f"abcdefghijklm{chance.choice(bits)}" for _ in range(3)]
+        expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert list(map(ids_of, encode([text.encode() for text in texts]))) == expected
 
 
 def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
