@@ -1,17 +1,34 @@
-"""A random forest that is fitted by MLlib and then applied as a plain SQL expression."""
+"""A random forest that is grown by DataFrame aggregates and applied as a plain SQL expression.
+
+Features are cut into bins at their quantiles. All trees then grow together, one level at a time:
+an aggregation sums the labels of each node by feature and bin, running sums over these histograms
+rate every possible split, and a join with the best splits moves the examples down (Panda et al.,
+VLDB 2009). Only whole numbers are summed, so the cluster's size changes nothing.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from duebook.sources.scratch import materialize, scratch_path, scratch_scope
+from duebook.llm.columns import constant
+from duebook.sources.scratch import materialize, scratch_scope
+
+_QUANTILES = [step / 32 for step in range(1, 32)]
+_SMALLEST_LEAF = 2
+
+# The share of the features among which a node chooses.
+_FEATURE_SHARE = 1 / 3
+
+# How likely a bootstrap sample holds an example at most 0, 1, 2 ... times (Poisson with mean one).
+_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(8)))
+
+_NODE = ["tree", "node"]
 
 
 @dataclass(frozen=True)
@@ -24,27 +41,32 @@ class Forest:
     def fit(
         cls, examples: DataFrame, features: Sequence[str], trees: int, depth: int, seed: int
     ) -> Forest:
-        """Fit a bounded number of ``examples`` with a ``label`` of 0 or 1. None give no trees.
+        """Fit ``examples`` with finite ``features`` and a ``label`` of 0 or 1. None give no trees.
 
-        On such labels regression trees choose the splits of Gini impurity, and a leaf holds the
-        share of ones. The rows are put in order first, so the cluster's size changes nothing.
+        Splits minimise Gini impurity, and a leaf holds the share of ones. Only the splits reach
+        the caller or are broadcast, and they are fewer than ``trees * 2 ** depth``.
         """
-        spark = examples.sparkSession
-        with scratch_scope(spark):
-            stored = materialize(examples.select(*features, "label"))
-            if stored.isEmpty():
+        with scratch_scope(examples.sparkSession):
+            keyed = materialize(_with_keys(examples, features, seed))
+            if keyed.isEmpty():
                 return cls(())
-            ordered = stored.coalesce(1).sortWithinPartitions(*stored.columns)
-            assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-            learner = RandomForestRegressor(
-                numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
-            )
-            path = scratch_path(spark)
-            learner.fit(assembler.transform(ordered)).save(path)
-            nodes = defaultdict(dict)
-            for tree, node in spark.read.parquet(f"{path}/data").collect():
-                nodes[tree][node.id] = node
-        return cls(tuple(_as_sql(nodes[tree], 0, features) for tree in sorted(nodes)))
+            binned = _with_bins(keyed, len(features))
+            spans = {(row.feature, row.bin): row for row in _bin_spans(binned).collect()}
+            drawn = materialize(_bootstrap(binned, trees))
+            roots = drawn.groupBy("tree").agg(F.sum("ones") / F.sum("weight")).collect()
+            splits = _grow(drawn, depth, math.ceil(_FEATURE_SHARE * len(features)), seed)
+
+        def as_sql(tree: int, node: int, share: float) -> str:
+            split = splits.get((tree, node))
+            if split is None:
+                return f"{share!r}D"
+            below, above = spans[split.feature, split.bin], spans[split.feature, split.next_bin]
+            left = as_sql(tree, 2 * node, split.left_share)
+            right = as_sql(tree, 2 * node + 1, split.right_share)
+            threshold = (below.highest + above.lowest) / 2
+            return f"if(`{features[split.feature]}` <= {threshold!r}D, {left}, {right})"
+
+        return cls(tuple(as_sql(tree, 1, share) for tree, share in sorted(roots)))
 
     def vote(self) -> Column:
         """The mean of the trees' leaves, from 0 to 1; null for a forest without trees."""
@@ -53,10 +75,94 @@ class Forest:
         return F.try_divide(total, F.lit(len(self.trees)))
 
 
-def _as_sql(nodes: Mapping[int, Row], at: int, features: Sequence[str]) -> str:
-    node = nodes[at]
-    if node.leftChild < 0:
-        return f"{node.prediction!r}D"
-    feature, threshold = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
-    left, right = (_as_sql(nodes, child, features) for child in (node.leftChild, node.rightChild))
-    return f"if(`{feature}` <= {threshold!r}D, {left}, {right})"
+def _with_keys(examples: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+    """``values``, ``label`` and a repeatable random ``key`` that differs even among equal rows."""
+    values = F.array(*features).cast("array<double>").alias("values")
+    counted = examples.groupBy(values, F.col("label").cast("int").alias("label")).count()
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    key = F.xxhash64(F.lit(seed), "values", "label", "copy")
+    return copies.select("values", "label", key.alias("key"))
+
+
+def _with_bins(keyed: DataFrame, width: int) -> DataFrame:
+    """Add ``bins``, which rise with the values. A quantile has a bin to itself."""
+    quantiles = (F.percentile(F.col("values")[at], _QUANTILES) for at in range(width))
+    cuts = constant(keyed.agg(F.array(*quantiles)).first()[0], "array<array<double>>")
+
+    def bin_of(value: Column, own_cuts: Column) -> Column:
+        return F.aggregate(own_cuts, F.lit(0), lambda at, cut: at + F.sign(value - cut).cast("int"))
+
+    return keyed.withColumn("bins", F.zip_with("values", cuts, bin_of))
+
+
+def _bin_spans(binned: DataFrame) -> DataFrame:
+    """The ``lowest`` and ``highest`` value in each ``bin`` of each ``feature``."""
+    cells = binned.select("values", F.posexplode("bins").alias("feature", "bin"))
+    value = F.col("values")[F.col("feature")]
+    return cells.groupBy("feature", "bin").agg(
+        F.min(value).alias("lowest"), F.max(value).alias("highest")
+    )
+
+
+def _bootstrap(binned: DataFrame, trees: int) -> DataFrame:
+    """Each tree's examples at its root, with how often they were drawn as their ``weight``."""
+    draw = F.shiftrightunsigned(F.xxhash64("key", "tree"), 11) / 2**53
+    weight = F.col("weight")
+    return (
+        binned.withColumn("tree", F.explode(constant(list(range(trees)), "array<int>")))
+        .withColumn("weight", sum((draw > bound).cast("int") for bound in _AT_MOST))
+        .where(weight > 0)
+        .withColumns({"node": F.lit(1).cast("long"), "ones": weight * F.col("label")})
+        .select(*_NODE, "bins", "weight", "ones")
+        .repartition("tree")
+    )
+
+
+def _grow(drawn: DataFrame, depth: int, choices: int, seed: int) -> dict[tuple[int, int], Row]:
+    """The splits by tree and node. The children of node ``n`` are ``2n`` and ``2n + 1``."""
+    splits = {}
+    goes_right = F.col("bins")[F.col("feature")] > F.col("bin")
+    share = F.when(goes_right, F.col("right_share")).otherwise(F.col("left_share"))
+    for level in range(1, depth + 1):
+        best = materialize(_best_splits(drawn, choices, seed))
+        found = {(split.tree, split.node): split for split in best.collect()}
+        splits |= found
+        if not found or level == depth:
+            break
+        impure = drawn.join(F.broadcast(best), _NODE).where((share > 0) & (share < 1))
+        moved = impure.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
+        drawn = materialize(moved.select(*drawn.columns))
+    return splits
+
+
+def _best_splits(drawn: DataFrame, choices: int, seed: int) -> DataFrame:
+    """Each node's best split, over ``choices`` features drawn from those that can improve it."""
+    histograms = (
+        drawn.select(*_NODE, "weight", "ones", F.posexplode("bins").alias("feature", "bin"))
+        .groupBy(*_NODE, "feature", "bin")
+        .agg(F.sum("weight").alias("weight"), F.sum("ones").alias("ones"))
+        .repartition(*_NODE)
+    )
+    whole = Window.partitionBy(*_NODE, "feature")
+    so_far = whole.orderBy("bin")
+    left, left_ones = F.sum("weight").over(so_far), F.sum("ones").over(so_far)
+    right, right_ones = F.sum("weight").over(whole) - left, F.sum("ones").over(whole) - left_ones
+    sides = {
+        "next_bin": F.lead("bin").over(so_far),
+        "left_share": left_ones / left,
+        "right_share": F.try_divide(right_ones, right),
+        "smaller_side": F.least(left, right),
+        "balance": left / (left + right) * right,
+    }
+    gain = F.col("balance") * (F.col("left_share") - F.col("right_share")) ** 2
+    shuffled = Window.partitionBy(*_NODE).orderBy(F.xxhash64(F.lit(seed), *_NODE, "feature"))
+    split = F.struct(gain.alias("gain"), "feature", "bin", "next_bin", "left_share", "right_share")
+    return (
+        histograms.withColumns(sides)
+        .where((F.col("smaller_side") >= _SMALLEST_LEAF) & (gain > 0))
+        .withColumn("turn", F.dense_rank().over(shuffled))
+        .where(F.col("turn") <= choices)
+        .groupBy(*_NODE)
+        .agg(F.max(split).alias("split"))
+        .select(*_NODE, "split.*")
+    )

@@ -113,6 +113,21 @@ def test_forest_as_sql_learns_an_interaction(spark):
     assert examples.where(F.round(forest.vote()) != F.col("label")).count() == 0
 
 
+def test_a_stump_splits_halfway_between_the_classes_on_the_telling_feature(spark):
+    rows = [(1.0, 7.0, 0.0)] * 990 + [(0.0, 7.0, 1.0)] * 20
+    examples = table(spark, rows, "count double, values double, label double")
+    forest = Forest.fit(examples, ["values", "count"], trees=4, depth=3, seed=0)
+    assert forest.trees == ("if(`count` <= 0.5D, 1.0D, 0.0D)",) * 4
+
+
+def test_without_a_useful_split_trees_hold_the_share_of_their_own_sample(spark):
+    rows = [(1.0, float(at % 4 == 0)) for at in range(800)]
+    examples = table(spark, rows, "x double, label double")
+    forest = Forest.fit(examples, ["x"], trees=16, depth=3, seed=0)
+    assert len(set(forest.trees)) > 8
+    assert examples.select(forest.vote()).first()[0] == pytest.approx(0.25, abs=0.02)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = [(None, SECRET_LINE, None, "x", "y")] * 2 + [(1, "ab" * 50_000, None, "x", "y")]
     docs = table(spark, rows, f"{FILES}, score string, length string")
