@@ -45,6 +45,11 @@ class Inputs:
         orders = self.extracts.read("sales_orders")
         return as_days(orders, "order_date", "source_due_date", "paid_date")
 
+    @property
+    def delivered_lines(self) -> DataFrame:
+        """Order lines, repeats included."""
+        return self.extracts.read("order_lines")
+
     @property
     def customer_versions(self) -> DataFrame:
         """Customer records as delivered."""
@@ -88,7 +93,7 @@ class Inputs:
     @property
     def lines(self) -> DataFrame:
         """Each order line once."""
-        return distinct_lines(self.extracts.read("order_lines"))
+        return distinct_lines(self.delivered_lines)
 
     @property
     def products(self) -> DataFrame:

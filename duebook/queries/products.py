@@ -70,5 +70,5 @@ def publish_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored wide table of order lines, each with its share of the order's bill."""
     data = inputs(spark, folder)
     return books.publish_sales_facts(
-        Warehouse.temporary(spark), data.ledger, data.lines, data.products, data.customers
+        Warehouse.temporary(spark), data.ledger, data.delivered_lines, data.products, data.customers
     )

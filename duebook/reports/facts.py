@@ -8,45 +8,61 @@ from pyspark.sql import functions as F
 from duebook.functions.money import MONEY, share_of
 from duebook.operators.customers import with_home_territory
 from duebook.operators.joins import join_skewed
-from duebook.operators.orders import product_names
+from duebook.operators.orders import distinct_lines, product_names
+from duebook.sources.scratch import materialize
 
-# An order's lines are worked on in blocks of neighbouring ids. Most orders have a single block,
-# and the largest is spread over this many.
+# A large order's lines are worked on in blocks of neighbouring ids, and the largest is spread over
+# this many. Any other order is a single block.
 _BLOCK_ID_BITS, _BLOCKS = 10, 4096
 _BLOCK = ["order_id", "block"]
+# Small and large orders take their lines in the same sequence, and so get the same shares.
+_IN_TURN = ["id_block", "line_id"]
 
 
 def sales_facts(
-    ledger: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame
+    ledger: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    small: int = 10_000,
 ) -> DataFrame:
-    """Each of the distinct ``lines`` of a ledger order, with its order, product and territory.
+    """Each line of a ledger order once, with its order, product and territory.
 
     ``billed_value`` spreads the order's total, tax and freight included, over its lines by their
     absolute ``line_total``, or equally if none has a value. Shares are cut along the running total,
     so each is off by less than the smallest amount and together they are exact.
+
+    ``lines`` may repeat rows. They meet their product first and their order last, so the wide rows
+    are never shuffled. An order with more than ``small`` rows counts as large, which only steers
+    how the work is divided.
     """
     measures = {"weight": F.abs(F.zeroifnull("line_total")), "count": F.lit(1)}
-    block = F.pmod(F.shiftright("line_id", _BLOCK_ID_BITS), F.lit(_BLOCKS))
-    blocked = lines.withColumn("block", block)
-    blocks = blocked.groupBy(*_BLOCK).agg(
-        *(F.sum(one).alias(name) for name, one in measures.items())
+    lines = lines.select("line_id", "order_id", "product_id", "order_qty", "line_total")
+    in_small, in_large = _in_blocks(lines, small)
+    blocks = materialize(_block_sums(in_large, measures))
+    orders = with_home_territory(ledger, customers).join(blocks, "order_id", "left")
+    orders = orders.withColumn("block", F.zeroifnull("block"))
+
+    blocked = in_small.unionByName(in_large)
+    named = join_skewed(blocked, product_names(products), "product_id", "left")
+    in_block = Window.partitionBy(*_BLOCK).orderBy(*_IN_TURN)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = named.repartition(*_BLOCK).withColumn("id_block", _id_block())
+    summed = _once_in_block(gathered).select(
+        "*",
+        *(F.sum(one).over(in_block).alias(f"{name}_so_far") for name, one in measures.items()),
+        *(F.sum(one).over(whole_block).alias(f"{name}_of_block") for name, one in measures.items()),
     )
-    order = Window.partitionBy("order_id")
-    for name in measures:
-        before = F.sum(name).over(order.orderBy("block")) - F.col(name)
-        sums = F.struct(before.alias("before"), F.sum(name).over(order).alias("whole"))
-        blocks = blocks.withColumn(name, sums)
 
     def share_by(name: str) -> Column:
         own, sums, total = measures[name], F.col(name), F.col("total_due")
-        through = sums.before + F.sum(own).over(Window.partitionBy(*_BLOCK).orderBy("line_id"))
-        return share_of(total, through, sums.whole) - share_of(total, through - own, sums.whole)
+        through = F.zeroifnull(sums.before) + F.col(f"{name}_so_far")
+        whole = F.coalesce(sums.whole, f"{name}_of_block")
+        return share_of(total, through, whole) - share_of(total, through - own, whole)
 
-    orders = with_home_territory(ledger, customers).join(blocks, "order_id")
     billed = F.coalesce(share_by("weight"), share_by("count")).cast(MONEY)
-    shared = blocked.join(orders, _BLOCK).withColumn("billed_value", billed)
-    named = join_skewed(shared, product_names(products), "product_id", "left")
-    return named.select(
+    shared = summed.join(orders, _BLOCK).withColumn("billed_value", billed)
+    return shared.select(
         "line_id",
         "order_id",
         "customer_id",
@@ -61,3 +77,39 @@ def sales_facts(
         "line_total",
         "billed_value",
     )
+
+
+def _in_blocks(lines: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
+    """The lines of small orders and the distinct lines of large ones, each with its ``block``.
+
+    A mass of copies makes its order large, and so collapses before any shuffle.
+    """
+    sizes = lines.groupBy("order_id").count()
+    large = materialize(sizes.where(F.col("count") > small).select("order_id"))
+    only_block = F.lit(0).cast("bigint")
+    in_small = join_skewed(lines, large, "order_id", "left_anti").withColumn("block", only_block)
+    in_large = distinct_lines(join_skewed(lines, large, "order_id"))
+    return in_small, materialize(in_large.withColumn("block", _id_block()))
+
+
+def _id_block() -> Column:
+    return F.pmod(F.shiftright("line_id", _BLOCK_ID_BITS), F.lit(_BLOCKS))
+
+
+def _block_sums(lines: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """For each block and measure, its sum ``before`` that block and over the ``whole`` order."""
+    blocks = lines.groupBy(*_BLOCK).agg(*(F.sum(one).alias(name) for name, one in measures.items()))
+    order = Window.partitionBy("order_id")
+    for name in measures:
+        before = F.sum(name).over(order.orderBy("block")) - F.col(name)
+        sums = F.struct(before.alias("before"), F.sum(name).over(order).alias("whole"))
+        blocks = blocks.withColumn(name, sums)
+    return blocks
+
+
+def _once_in_block(lines: DataFrame) -> DataFrame:
+    """Each line once. Copies are neighbours in their block, so this needs no shuffle of its own."""
+    key = (*_IN_TURN, "product_id")
+    previous = F.lag(F.struct(*key)).over(Window.partitionBy(*_BLOCK).orderBy(*key))
+    marked = lines.withColumn("_is_copy", F.struct(*key).eqNullSafe(previous))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")

@@ -102,6 +102,7 @@ LAYOUTS = {name: Layout(schema) for name, schema in STORED_SCHEMAS.items()} | {
         "paid_date date, order_qty int, line_total decimal(19,4), billed_value decimal(19,4)",
         ("line_id",),
         by_quarter("order_date"),
+        cluster_by=("order_id", "line_id"),
     ),
     # Customers
     "customer_versions": Layout(

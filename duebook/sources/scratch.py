@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sources.folders import Folder
+from duebook.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and later steps can prune columns and plan joins by the true size.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
+from duebook.sources.parquet import write_parquet
 
 # A partition that appends have spread over this many folders is rewritten with the next change.
 MOST_PIECES = 16
@@ -62,6 +63,8 @@ class StoredTable:
     ``partition_by`` must be a date or integer expression with a bounded number of values, none of
     them null. Without a ``schema``, the table has the columns it was last written with. A table
     without partitions is sorted across its files by ``cluster_by``, so that scans can skip files.
+    With partitions, ``cluster_by`` sorts each file instead, and every task writes the rows it has:
+    that spares a large table a shuffle, at the price of more files.
 
     A table with a ``fold`` is changed by appending partial rows, which that function reduces to
     one row per key whenever they are read or rewritten.
@@ -171,11 +174,15 @@ class StoredTable:
             if self.cluster_by:
                 ranged = rows.repartitionByRange(*self.cluster_by)
                 rows = ranged.sortWithinPartitions(*self.cluster_by)
-            rows.write.parquet(f"{self.path}/{folder}")
+            write_parquet(rows, f"{self.path}/{folder}")
             return [folder]
-        # Rebalancing merges small partitions into one file and splits large ones across tasks.
-        arranged = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        rows = rows.withColumn(_PARTITION, self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(_PARTITION, *self.cluster_by)
+        else:
+            # Rebalancing merges small partitions into one file and splits large ones across tasks.
+            rows = rows.hint("rebalance", _PARTITION)
+        write_parquet(rows, f"{self.path}/{folder}", _PARTITION)
         return [f"{folder}/{name}" for name in self._folder(folder).names()]
 
     def _publish(self, commit: Commit) -> None:
