@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import utf16_length
-from duebook.operators.joins import with_match_flag
+from duebook.operators.joins import join_skewed, with_match_flag
 from duebook.sources.schemas import FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS
+from duebook.sources.scratch import materialize
+from duebook.sources.sifting import sift
 
 Tables = Mapping[str, DataFrame]
 
@@ -82,8 +84,7 @@ def check_primary_keys(tables: Tables) -> DataFrame:
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """Each distinct reference to a parent row that does not exist. A null refers to nothing."""
-    children = dict.fromkeys(foreign_key.table for foreign_key in FOREIGN_KEYS)
-    return stack(_orphans(name, tables) for name in children).distinct()
+    return stack(_orphans(*foreign_key, tables) for foreign_key in FOREIGN_KEYS)
 
 
 def validate_constraints(tables: Tables) -> DataFrame:
@@ -117,27 +118,31 @@ def _check_columns_of(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(name: str, rows: DataFrame) -> DataFrame:
+    """Keys are counted on their own first, so that whole rows are compared only where needed."""
+    key = PRIMARY_KEYS[name]
+    violating = rows.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
     return (
-        rows.groupBy(*rows.columns)
+        sift(rows, violating, key)
+        .groupBy(*rows.columns)
         .count()
-        .groupBy(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("key_value"))
+        .groupBy(F.lit(name).alias("table_name"), F.col(key).alias("key_value"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where((F.col("row_count") > 1) | F.col("key_value").isNull())
     )
 
 
-def _orphans(name: str, tables: Tables) -> DataFrame:
-    parents = {key.column: key.parent for key in FOREIGN_KEYS if key.table == name}
-    rows = tables[name].select(F.col(PRIMARY_KEYS[name]).alias("row_id"), *parents).distinct()
-    # Every reference that resolves is blanked out, which leaves the broken ones.
-    for column, parent in parents.items():
-        flagged = with_match_flag(rows, tables[parent], column, "_resolves")
-        rows = flagged.withColumn(column, F.when(~F.col("_resolves"), F.col(column)))
-        rows = rows.drop("_resolves")
-    return (
-        rows.unpivot("row_id", list(parents), "column_name", "missing_id")
-        .where(F.col("missing_id").isNotNull())
-        .select(F.lit(name).alias("table_name"), "*")
+def _orphans(name: str, column: str, parent: str, tables: Tables) -> DataFrame:
+    """Each value is looked up once, and only the rows with a missing one are shuffled."""
+    rows = tables[name].select(F.col(PRIMARY_KEYS[name]).alias("row_id"), column)
+    rows = rows.where(F.col(column).isNotNull())
+    listed = tables[parent].select(column).distinct().withColumn("_listed", F.lit(True))
+    values = rows.select(column).distinct().join(listed, column, "left")
+    missing = materialize(values.where(F.col("_listed").isNull()).select(column))
+    return join_skewed(sift(rows, missing, column).distinct(), missing, column).select(
+        F.lit(name).alias("table_name"),
+        "row_id",
+        F.lit(column).alias("column_name"),
+        F.col(column).alias("missing_id"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -25,11 +25,18 @@ def for_each_table(
     return {name: written.result() for name, written in writes.items()}
 
 
-def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace each of the named tables, and return them as stored."""
-    return for_each_table(
-        warehouse.spark, tables, lambda name: warehouse.publish(name, tables[name])
-    )
+def publish_tables(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], distinct: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Replace each of the named tables, and return them as stored.
+
+    Those that are named in ``distinct`` lose their repeated rows as they are written.
+    """
+
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(name, tables[name], distinct=name in distinct)
+
+    return for_each_table(warehouse.spark, tables, publish)
 
 
 def scan_table(warehouse: Warehouse, name: str) -> DataFrame:

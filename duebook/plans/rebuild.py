@@ -37,10 +37,10 @@ def rebuild_and_report(
     Loading removes only repeated rows, and the audits remove nothing. Findings go to ``audits/``
     and reports to ``reports/``. Returns the number of rows in each report.
     """
-    loaded = {name: load_table(name, tables[name].distinct()) for name in SALES_TABLES}
+    loaded = {name: load_table(name, tables[name]) for name in SALES_TABLES}
     calendar = BusinessCalendar(tables["holidays"])
     loaded["sales_orders"] = build_ledger(load_orders(tables["sales_orders"]), calendar)
-    stored = publish_tables(warehouse, loaded)
+    stored = publish_tables(warehouse, loaded, distinct=loaded.keys() - {"sales_orders"})
 
     ledger, lines, products = warehouse.read_ledger, stored["order_lines"], stored["products"]
     reports = {

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from duebook.sources.folders import Folder
 from duebook.sources.parquet import write_parquet
+from duebook.sources.spreading import spread_tasks
 
 # A partition that appends have spread over this many folders is rewritten with the next change.
 MOST_PIECES = 16
@@ -130,9 +131,9 @@ class StoredTable:
         """The partitions that ``rows`` belong in: a short list, however many the rows."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self.latest(), [], rows, progress)
+    def replace(self, rows: DataFrame, progress: str | None = None, distinct: bool = False) -> None:
+        """Make ``rows`` the whole table; with ``distinct``, each of them once."""
+        self._commit(self.latest(), [], self._arrange(rows, distinct), progress)
 
     def append(self, rows: DataFrame, progress: str | None = None) -> None:
         """Add ``rows`` and keep all others."""
@@ -150,7 +151,7 @@ class StoredTable:
         if fragmented:
             rows = rows.unionByName(self.read(fragmented), allowMissingColumns=bool(self.fold))
         kept = set(base.folders).difference(base.folders_of([*partitions, *fragmented]))
-        self._commit(base, kept, rows, progress)
+        self._commit(base, kept, self._arrange(rows), progress)
 
     def unused_paths(self) -> list[str]:
         """Folders that are not part of the table: replaced, abandoned or still being written."""
@@ -169,19 +170,27 @@ class StoredTable:
         if not base.version or (folders, progress) != (base.folders, base.progress):
             self._publish(Commit(base.version + 1, folders, progress))
 
+    def _arrange(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        if self.partition_by is None and self.cluster_by:
+            if distinct:
+                # Copies fall in the same range, so one shuffle both sorts and removes them.
+                ranged = rows.repartitionByRange(spread_tasks(rows), *self.cluster_by).distinct()
+            else:
+                ranged = rows.repartitionByRange(*self.cluster_by)
+            return ranged.sortWithinPartitions(*self.cluster_by)
+        rows = rows.distinct() if distinct else rows
+        if self.partition_by is None:
+            return rows
+        rows = rows.withColumn(_PARTITION, self.partition_by)
+        if self.cluster_by:
+            return rows.sortWithinPartitions(_PARTITION, *self.cluster_by)
+        # Rebalancing merges small partitions into one file and splits large ones across tasks.
+        return rows.hint("rebalance", _PARTITION)
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         if self.partition_by is None:
-            if self.cluster_by:
-                ranged = rows.repartitionByRange(*self.cluster_by)
-                rows = ranged.sortWithinPartitions(*self.cluster_by)
             write_parquet(rows, f"{self.path}/{folder}")
             return [folder]
-        rows = rows.withColumn(_PARTITION, self.partition_by)
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(_PARTITION, *self.cluster_by)
-        else:
-            # Rebalancing merges small partitions into one file and splits large ones across tasks.
-            rows = rows.hint("rebalance", _PARTITION)
         write_parquet(rows, f"{self.path}/{folder}", _PARTITION)
         return [f"{folder}/{name}" for name in self._folder(folder).names()]
 

@@ -59,8 +59,8 @@ class Warehouse:
         quarters = period.whole_quarters()
         return [day for day in map(date.fromisoformat, self.ledger.partitions()) if day in quarters]
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace table ``name`` by ``rows`` and return them as stored."""
+    def publish(self, name: str, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """Replace table ``name`` by ``rows``, or the ``distinct`` ones; return it as stored."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, distinct=distinct)
         return table.read()
