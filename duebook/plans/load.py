@@ -16,6 +16,7 @@ from duebook.plans.publishing import for_each_table, publish_tables
 from duebook.sources.merges import insert_new, read_near, upsert
 from duebook.sources.schemas import SALES_TABLES
 from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.spreading import spread
 from duebook.sources.warehouse import Warehouse
 
 REJECTED_ROWS = "rejected_rows"
@@ -47,7 +48,8 @@ def load_sales_schema(
 
     def count_copies(name: str) -> DataFrame:
         stamped = stamp_omitted(name, given_tables[name], loaded_at)
-        return materialize(with_broken_rule(name, stamped.groupBy(*stamped.columns).count()))
+        copies = spread(stamped, *given_tables[name].columns).groupBy(*stamped.columns).count()
+        return materialize(with_broken_rule(name, copies))
 
     with scratch_scope(warehouse.spark):
         counted = for_each_table(warehouse.spark, SALES_TABLES, count_copies)
