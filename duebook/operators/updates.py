@@ -16,6 +16,7 @@ from duebook.operators.terms import assign_terms, derive_entitlements, with_term
 from duebook.periods import Period, first_of_quarter, last_of_quarter
 from duebook.sources.schemas import LEDGER_COLUMNS
 from duebook.sources.scratch import materialize
+from duebook.sources.sifting import without_keys
 
 
 def seed_terms(ledger: DataFrame, through: date, term: int = STANDARD_TERM) -> DataFrame:
@@ -78,11 +79,8 @@ def revised_rows(
     quarter on.
     """
     starts = touched.groupBy("customer_id").agg(quarter_start(F.min("order_date")).alias("_from"))
-    kept = (
-        join_skewed(ledger, starts, "customer_id")
-        .where(F.col("order_date") >= add_quarters("_from", -1))
-        .join(changes, "order_id", "left_anti")
-    )
+    unchanged = join_skewed(without_keys(ledger, changes, ["order_id"]), starts, "customer_id")
+    kept = unchanged.where(F.col("order_date") >= add_quarters("_from", -1))
     added = join_skewed(changes.drop("term_days", "due_date"), starts, "customer_id")
     history = materialize(kept.unionByName(added, allowMissingColumns=True))
 

@@ -14,6 +14,7 @@ from duebook.plans.holidays import misdated_orders, update_holiday_list
 from duebook.plans.revisions import revisions_for
 from duebook.sources.merges import read_near, replace_rows, upsert
 from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.sifting import sift
 from duebook.sources.warehouse import Warehouse
 
 LEDGER_CHANGES = "ledger_changes"
@@ -57,12 +58,10 @@ def incremental_ledger_run(
         fresh = materialize(
             distinct_corrections(made).join(read_near(kept, made), "correction_id", "left_anti")
         )
-        corrected = ledger.read().join(fresh.select("order_id").distinct(), "order_id")
-        affected = materialize(
-            distinct_orders(delivered)
-            .join(read_near(ledger, delivered), "order_id", "left_anti")
-            .unionByName(corrected.unionByName(misdated_orders(warehouse, calendar)).distinct())
-        )
+        named = fresh.select("order_id").distinct()
+        corrected = sift(ledger.read(), fresh, "order_id").join(named, "order_id")
+        outdated = corrected.unionByName(misdated_orders(warehouse, calendar)).distinct()
+        affected = materialize(_new_orders(warehouse, delivered).unionByName(outdated))
         applied = correct_payments(affected, read_near(kept, affected).unionByName(fresh))
         changes = materialize(applied.drop("was_corrected"))
         revised = _against_stored(warehouse, revisions_for(warehouse, changes, changes, calendar))
@@ -73,9 +72,20 @@ def incremental_ledger_run(
     return warehouse.table(LEDGER_CHANGES).read([run_date])
 
 
+def _new_orders(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """Each delivered order that is not stored, once. Of the others, only ids are shuffled."""
+    if not warehouse.ledger.partitions():
+        return distinct_orders(delivered)
+    stored = read_near(warehouse.ledger, delivered).select("order_id")
+    unseen = materialize(delivered.select("order_id").join(stored, "order_id", "left_anti"))
+    candidates = distinct_orders(sift(delivered, unseen, "order_id"))
+    return candidates.join(sift(stored, unseen, "order_id"), "order_id", "left_anti")
+
+
 def _against_stored(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The ``rows`` that are new or differ from the stored ones, with ``was_stored``."""
-    stored = read_near(warehouse.ledger, rows).select("order_id", F.struct(*_LOGGED).alias("old"))
+    nearby = sift(read_near(warehouse.ledger, rows), rows, "order_id")
+    stored = nearby.select("order_id", F.struct(*_LOGGED).alias("old"))
     return materialize(
         rows.join(stored, "order_id", "left")
         .where(~F.struct(*_LOGGED).eqNullSafe(F.col("old")))

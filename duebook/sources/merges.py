@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.sources.sifting import without_keys
 from duebook.sources.tables import StoredTable
 
 
@@ -42,7 +43,7 @@ def replace_rows(table: StoredTable, old: DataFrame, new: DataFrame) -> None:
     """
     table = table.pinned()
     partitions = table.partitions_of(old)
-    kept = table.read(partitions).join(old, list(table.key), "left_anti")
+    kept = without_keys(table.read(partitions), old, table.key)
     table.replace_partitions(kept.unionByName(new), partitions)
 
 
