@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.baskets import Baskets, Twins
@@ -15,6 +15,8 @@ from duebook.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
 _RANKS_PER_ROW = 1024
+_RULES_PER_ROW = 256
+_PURCHASES_PER_TASK = 200_000
 
 
 def product_recommendations(
@@ -71,10 +73,11 @@ def _suggest(purchases: DataFrame, twins: DataFrame, rules: DataFrame, offers: i
     a suggested one's twins, which all score alike, only the smallest ids can reach the list.
     """
     firsts = twins.where(F.col("product_id") == F.col("first_twin"))
-    voters = join_skewed(purchases, firsts, "product_id").select(
-        *_PURCHASE, (F.col("times") * F.col("twin_count")).alias("times")
+    voters = firsts.select(F.col("product_id").alias("given"), "twin_count")
+    weighted = join_skewed(rules, voters, "given").select(
+        "given", "product_id", (F.col("per_million") * F.col("twin_count")).alias("per_million")
     )
-    chosen = _best(_score_new_products(voters, rules), offers).select(
+    chosen = best_new_products(purchases, weighted, offers).select(
         "customer_id", F.col("product_id").alias("first_twin"), "score"
     )
     place = F.row_number().over(Window.partitionBy("first_twin").orderBy("product_id"))
@@ -82,15 +85,48 @@ def _suggest(purchases: DataFrame, twins: DataFrame, rules: DataFrame, offers: i
     return _best(join_skewed(chosen, smallest, "first_twin").select(*_PURCHASE, "score"), offers)
 
 
-def _score_new_products(purchases: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each product that a customer's purchases point to and that is not among them."""
-    votes = join_skewed(purchases.withColumnRenamed("product_id", "given"), rules, "given").select(
-        *_PURCHASE, (F.col("times") * F.col("per_million")).alias("vote")
+def best_new_products(
+    purchases: DataFrame, rules: DataFrame, offers: int, small: int = 10_000
+) -> DataFrame:
+    """Each customer's best products that their purchases point to and that are not among them.
+
+    A purchase travels to its customer's task with its rules as lists, and only there turns into
+    votes, which are many times as numerous. The votes of a customer with more than ``small``
+    purchases are dealt over all tasks instead; that limit has no effect on results.
+    """
+    place = F.row_number().over(Window.partitionBy("given").orderBy("product_id"))
+    lists = materialize(
+        rules.withColumn("piece", F.floor(place / _RULES_PER_ROW))
+        .groupBy("given", "piece")
+        .agg(F.collect_list(F.struct("product_id", "per_million")).alias("rules"))
+        .select("given", "rules.product_id", "rules.per_million")
     )
+    sizes = purchases.groupBy("customer_id").count()
+    large = materialize(sizes.where(F.col("count") > small).select("customer_id"))
+    bought = purchases.withColumnRenamed("product_id", "given")
+    of_small, of_large = (
+        join_skewed(join_skewed(bought, large, "customer_id", how), lists, "given", "left")
+        for how in ("left_anti", "inner")
+    )
+    cores = purchases.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, purchases.count() // _PURCHASES_PER_TASK)
+    gathered = _best(_score_new_products(of_small.repartition(tasks, "customer_id")), offers)
+    return gathered.unionByName(_best(_score_new_products(of_large), offers))
+
+
+def _score_new_products(purchases: DataFrame) -> DataFrame:
+    """Add up the votes of ``purchases``, which carry the lists of their rules."""
+
+    def starting_with(first: Column, name: str) -> Column:
+        return F.coalesce(F.concat(F.array(first), name), F.array(first)).alias(name)
+
     # A purchase vetoes its product within the same aggregation, which spares a large join.
-    vetoes = purchases.select(*_PURCHASE, F.lit(-1).alias("vote"))
-    score = F.when(F.min("vote") >= 0, F.sum("vote"))
-    return votes.union(vetoes).groupBy(*_PURCHASE).agg(score.alias("score")).dropna()
+    rules = F.arrays_zip(
+        starting_with(F.col("given"), "product_id"), starting_with(F.lit(-1), "per_million")
+    )
+    votes = purchases.select("customer_id", "times", F.inline(rules).alias("product_id", "weight"))
+    score = F.when(F.min("weight") >= 0, F.sum(F.col("times") * F.col("weight")))
+    return votes.groupBy(*_PURCHASE).agg(score.alias("score")).dropna()
 
 
 def _best(candidates: DataFrame, offers: int) -> DataFrame:

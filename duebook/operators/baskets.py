@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.joins import join_skewed
 from duebook.sources.scratch import materialize
+from duebook.sources.sifting import without_keys
 
 PAIR = ["product_a", "product_b"]
 
@@ -53,12 +54,17 @@ class Twins:
         )
         members = join_skewed(products, classes, signature, "left").select(
             "product_id",
+            "orders",
             F.coalesce("first_twin", "product_id").alias("first_twin"),
             F.coalesce("twin_count", F.lit(1)).alias("twin_count"),
         )
-        firsts = classes.select(F.col("first_twin").alias("product_id"))
-        paired = join_skewed(items.select(*_ITEM), firsts, "product_id")
-        return cls(materialize(members), materialize(paired))
+        members = materialize(members)
+        is_first = F.col("product_id") == F.col("first_twin")
+        is_paired = is_first & (F.col("orders") >= fewest_orders)
+        # Most items stay where they are, so those of an order are still together when gathered.
+        named = items.select(*_ITEM).where(F.col("product_id").isNotNull())
+        paired = without_keys(named, members.where(~is_paired), ["product_id"])
+        return cls(members.drop("orders"), materialize(paired.select(*_ITEM)))
 
 
 @dataclass(frozen=True)
