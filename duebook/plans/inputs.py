@@ -15,6 +15,7 @@ from duebook.operators.terms import build_ledger
 from duebook.periods import Period
 from duebook.sources.extracts import Extracts
 from duebook.sources.schemas import SALES_TABLES
+from duebook.sources.spreading import spread
 from duebook.sources.warehouse import Warehouse
 
 
@@ -95,6 +96,11 @@ class Inputs:
         """Each order line once."""
         return distinct_lines(self.delivered_lines)
 
+    @property
+    def spread_lines(self) -> DataFrame:
+        """The same rows, with repeats removed in tasks that each hold a fraction of a split."""
+        return distinct_lines(spread(self.delivered_lines, "line_id"))
+
     @property
     def products(self) -> DataFrame:
         """The catalogue."""
@@ -145,5 +151,10 @@ class StoredInputs(Inputs):
         """The stored order lines, from which the load has removed repeats."""
         return self.warehouse.read("order_lines")
 
+    @property
+    def spread_lines(self) -> DataFrame:
+        """The stored order lines."""
+        return self.lines
+
     def _read(self, name: str) -> DataFrame:
         return self.warehouse.read(name)

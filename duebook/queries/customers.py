@@ -11,14 +11,16 @@ from duebook.reports import customers
 def customer_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report: value, orders and receivable index, then the products bought."""
     data = inputs(spark, folder)
-    return customers.customer_statistics(data.ledger, data.lines, data.products, CUSTOMER_PERIOD)
+    return customers.customer_statistics(
+        data.ledger, data.spread_lines, data.products, CUSTOMER_PERIOD
+    )
 
 
 def customer_statistics_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report with the inflated value and order count of older reports."""
     data = inputs(spark, folder)
     return customers.customer_statistics(
-        data.ledger, data.lines, data.products, CUSTOMER_PERIOD, fanout=True
+        data.ledger, data.spread_lines, data.products, CUSTOMER_PERIOD, fanout=True
     )
 
 
@@ -31,7 +33,7 @@ def customer_product_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """The detail rows of the customer report."""
     data = inputs(spark, folder)
     return customers.customer_product_quantities(
-        data.ledger, data.lines, data.products, CUSTOMER_PERIOD
+        data.ledger, data.spread_lines, data.products, CUSTOMER_PERIOD
     )
 
 
@@ -44,7 +46,7 @@ def top_products_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's three most bought products, ties included."""
     data = inputs(spark, folder)
     return customers.top_products_per_customer(
-        data.ledger, data.lines, data.products, CUSTOMER_PERIOD
+        data.ledger, data.spread_lines, data.products, CUSTOMER_PERIOD
     )
 
 

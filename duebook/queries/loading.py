@@ -58,7 +58,7 @@ def load_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The largest table, the order lines, published without repeats and read back whole."""
     warehouse = Warehouse.temporary(spark)
-    publishing.publish_tables(warehouse, {"order_lines": inputs(spark, folder).lines})
+    publishing.publish_tables(warehouse, {"order_lines": inputs(spark, folder).spread_lines})
     return publishing.scan_table(warehouse, "order_lines")
 
 

@@ -19,14 +19,14 @@ def product_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def product_averages(spark: SparkSession, folder: str) -> DataFrame:
     """The summary rows of the product report."""
     data = inputs(spark, folder)
-    return products.product_averages(data.orders, data.lines, data.products, PRODUCT_PERIOD)
+    return products.product_averages(data.orders, data.spread_lines, data.products, PRODUCT_PERIOD)
 
 
 def product_customer_quantities(spark: SparkSession, folder: str) -> DataFrame:
     """The detail rows of the product report."""
     data = inputs(spark, folder)
     return products.product_customer_quantities(
-        data.orders, data.lines, data.products, PRODUCT_PERIOD
+        data.orders, data.spread_lines, data.products, PRODUCT_PERIOD
     )
 
 
@@ -53,7 +53,7 @@ def product_late_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's total beside the sum of its lines."""
     data = inputs(spark, folder)
-    return products.order_total_reconciliation(data.orders, data.lines)
+    return products.order_total_reconciliation(data.orders, data.spread_lines)
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
