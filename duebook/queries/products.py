@@ -33,7 +33,7 @@ def product_customer_quantities(spark: SparkSession, folder: str) -> DataFrame:
 def product_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, quantity and value of each product in the product report's period."""
     data = inputs(spark, folder)
-    return products.product_totals(data.orders, data.lines, PRODUCT_PERIOD)
+    return products.product_totals(data.orders, data.spread_lines, PRODUCT_PERIOD)
 
 
 def top_customers_per_product(spark: SparkSession, folder: str) -> DataFrame:
