@@ -13,7 +13,9 @@ from duebook.sources.warehouse import Warehouse
 def product_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The product report: averages per line, then quantity and lines for each buyer."""
     data = inputs(spark, folder)
-    return products.product_statistics(data.orders, data.lines, data.products, PRODUCT_PERIOD)
+    return products.product_statistics(
+        data.orders, data.spread_lines, data.products, PRODUCT_PERIOD
+    )
 
 
 def product_averages(spark: SparkSession, folder: str) -> DataFrame:
